@@ -61,22 +61,30 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     return out.withColumn("event_time", logs.event_time(F.col("time_text")))
 
 
-def rollup(df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMOUS_USER) -> DataFrame:
-    """Request count and 64-bit byte total per (ip, user, request); every row counts.
+def rollup_keys(df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMOUS_USER) -> DataFrame:
+    """Each row's roll-up key (ip, user, request) and its byte contribution ``b``.
 
-    Unparsed lines and lines whose user is ``anonymous`` share the all-null key.  Bytes of
-    ``-`` (or too large for 64 bits) count 0, and unparsed lines add 0.  The hot all-null
-    key is pre-aggregated in every map task before the shuffle.
+    Unparsed lines and lines whose user is ``anonymous`` get the all-null key.  Bytes of
+    ``-`` (or too large for 64 bits) count 0, and unparsed lines add 0.
     """
-    p = parse_lines(df.select(line), line)
+    p = parse_lines(df, line)
     parsed = F.col("parsed")
     user = F.col("user")
-    keyed = p.select(
+    return p.select(
         logs.rollup_key(parsed, F.col("ip"), user, anonymous).alias("ip"),
         logs.rollup_key(parsed, user, user, anonymous).alias("user"),
         logs.rollup_key(parsed, F.col("request"), user, anonymous).alias("request"),
         F.when(parsed, F.coalesce(F.col("bytes"), F.lit(0).cast("bigint"))).otherwise(F.lit(0).cast("bigint")).alias("b"),
     )
+
+
+def rollup(df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMOUS_USER) -> DataFrame:
+    """Request count and 64-bit byte total per (ip, user, request); every row counts.
+
+    The hot all-null key (anonymous and unparsed lines) is pre-aggregated in every map
+    task before the shuffle, so it costs one row per task.
+    """
+    keyed = rollup_keys(df.select(line), line, anonymous)
     return keyed.groupBy("ip", "user", "request").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("b").cast("bigint").alias("bytes")
     )
