@@ -8,9 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The whole name must match: any text, ", ", the title (shortest), ".", any text.  The greedy
-# prefix makes the title follow the last ", " that has a "." after it.  "." excludes line
-# breaks, so names spanning lines do not match.
-TITLE_PATTERN = r"\A.*, (.*?)\..*\z"
+# prefix makes the title follow the last ", " that has a "." after it.  "Any text" excludes
+# line breaks (spelled out so Java and RE2 agree), so names spanning lines do not match.
+_NO_BREAK = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+TITLE_PATTERN = rf"\A{_NO_BREAK}*, ({_NO_BREAK}*?)\.{_NO_BREAK}*\z"
 
 # Canonical title for each recognised raw title (case-sensitive).
 TITLE_MAP = {

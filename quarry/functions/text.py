@@ -38,6 +38,11 @@ def whitespace_tokens(text: Column) -> Column:
     )
 
 
+# Unicode White_Space characters, spelled out so Java and RE2 regex engines agree.
+UNICODE_WHITESPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+BLANK_LINE = rf"\A{UNICODE_WHITESPACE_CLASS}*\z"
+
+
 def is_blank(line: Column) -> Column:
     """True for empty lines and lines made only of white space (Unicode white space included)."""
-    return line.rlike(r"\A(?U)\s*\z")
+    return line.rlike(BLANK_LINE)

@@ -279,3 +279,120 @@ access_log_heavy_hitters_approx = _on_table(heavy_hitter_ips)
 access_log_user_activity = _on_table(user_activity)
 access_log_host_quality = _on_table(host_quality)
 access_log_arrival_delay = _on_table(arrival_delay)
+
+
+# ---------------------------------------------------------------------------------------
+# SQL restatements (DuckDB) of the jobs above, over a view named ``access_lines``; the
+# tests compare each job with its statement.
+# ---------------------------------------------------------------------------------------
+
+_P = logs.LOG_PATTERN.replace("'", "''")
+
+# One row per distinct line_id with the parse flag, typed fields and UTC event time.
+PARSED_LINES_SQL = f"""
+SELECT line_id, source_host, received_at, ok AS parsed,
+  CASE WHEN ok THEN regexp_extract(line, '{_P}', 1) END AS ip,
+  CASE WHEN ok THEN regexp_extract(line, '{_P}', 2) END AS ident,
+  CASE WHEN ok THEN regexp_extract(line, '{_P}', 3) END AS "user",
+  CASE WHEN ok THEN regexp_extract(line, '{_P}', 4) END AS time_text,
+  CASE WHEN ok THEN regexp_extract(line, '{_P}', 5) END AS request,
+  CASE WHEN ok THEN CAST(regexp_extract(line, '{_P}', 6) AS INTEGER) END AS status,
+  CASE WHEN ok THEN TRY_CAST(regexp_extract(line, '{_P}', 7) AS BIGINT) END AS bytes,
+  CASE WHEN ok THEN regexp_extract(line, '{_P}', 8) END AS referer,
+  CASE WHEN ok THEN regexp_extract(line, '{_P}', 9) END AS agent,
+  CASE WHEN ok THEN (try_strptime(substr(regexp_extract(line, '{_P}', 4), 1, 20), '%d/%b/%Y:%H:%M:%S')
+      - (CASE WHEN substr(regexp_extract(line, '{_P}', 4), 22, 1) = '-' THEN -1 ELSE 1 END)
+        * (CAST(substr(regexp_extract(line, '{_P}', 4), 23, 2) AS INTEGER) * INTERVAL 1 HOUR
+           + CAST(substr(regexp_extract(line, '{_P}', 4), 25, 2) AS INTEGER) * INTERVAL 1 MINUTE)
+    ) AT TIME ZONE 'UTC' END AS event_time
+FROM (
+  SELECT *, regexp_matches(line, '{_P}') AS ok
+  FROM (SELECT * FROM access_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at) = 1)
+)
+"""
+
+# Roll-up over every delivered row, anonymous and unparsed lines under the null key.
+ROLLUP_SQL = f"""
+WITH p AS (SELECT line, regexp_matches(line, '{_P}') AS ok, regexp_extract(line, '{_P}', 3) AS u FROM access_lines)
+SELECT CASE WHEN ok AND u <> '"-"' THEN regexp_extract(line, '{_P}', 1) END AS ip,
+       CASE WHEN ok AND u <> '"-"' THEN u END AS "user",
+       CASE WHEN ok AND u <> '"-"' THEN regexp_extract(line, '{_P}', 5) END AS request,
+       count(*) AS requests,
+       CAST(sum(CASE WHEN ok THEN coalesce(TRY_CAST(regexp_extract(line, '{_P}', 7) AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS bytes
+FROM p GROUP BY ALL
+"""
+
+# The same roll-up over one row per distinct line_id (streaming and merged roll-ups).
+DISTINCT_ROLLUP_SQL = ROLLUP_SQL.replace(
+    "FROM access_lines)", "FROM (SELECT * FROM access_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at) = 1))"
+)
+
+PARSE_SQL = f"""
+SELECT line_id, received_at, parsed, ip, ident, "user", time_text, request, status, bytes, referer, agent, event_time
+FROM ({PARSED_LINES_SQL})
+"""
+
+QUARANTINE_SQL = f"""
+SELECT line_id, source_host, received_at, line
+FROM (SELECT * FROM access_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at) = 1)
+WHERE NOT regexp_matches(line, '{_P}')
+"""
+
+STATUS_SUMMARY_SQL = f"""
+SELECT status, count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes,
+       count(*) / sum(count(*)) OVER () AS share
+FROM ({PARSED_LINES_SQL}) WHERE parsed GROUP BY status
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start, count(*) AS requests,
+       CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes, count(DISTINCT ip) AS distinct_ips
+FROM ({PARSED_LINES_SQL}) WHERE parsed AND event_time IS NOT NULL GROUP BY 1
+"""
+
+STREAM_HOURLY_SQL = f"""
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       (date_trunc('hour', event_time AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes
+FROM ({PARSED_LINES_SQL}) WHERE parsed AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_REQUESTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, request) AS INTEGER) AS rank, request, requests, bytes
+FROM (SELECT request, count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes
+      FROM ({PARSED_LINES_SQL}) WHERE parsed GROUP BY request)
+ORDER BY bytes DESC, request LIMIT 10
+"""
+
+DISTINCT_IPS_SQL = f"""
+SELECT request, CAST(count(DISTINCT ip) AS DOUBLE) AS distinct_ips
+FROM ({PARSED_LINES_SQL}) WHERE parsed GROUP BY request
+"""
+
+USER_ACTIVITY_SQL = f"""
+SELECT "user", count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes,
+       count(DISTINCT request) AS distinct_requests, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM ({PARSED_LINES_SQL}) WHERE parsed AND "user" <> '"-"' GROUP BY "user"
+"""
+
+HOST_QUALITY_SQL = f"""
+SELECT source_host, count(*) AS "rows", count(DISTINCT line_id) AS lines,
+       count(*) - count(DISTINCT line_id) AS redelivered,
+       count(DISTINCT CASE WHEN NOT regexp_matches(line, '{_P}') THEN line_id END) AS unparsed,
+       count(DISTINCT CASE WHEN NOT regexp_matches(line, '{_P}') THEN line_id END) / count(DISTINCT line_id) AS unparsed_share
+FROM access_lines GROUP BY source_host
+"""
+
+ARRIVAL_DELAY_SQL = f"""
+SELECT source_host, count(*) AS lines, min(d) AS min_delay, max(d) AS max_delay,
+       count(*) FILTER (WHERE d > 60) AS over_1m, count(*) FILTER (WHERE d > 3600) AS over_1h,
+       count(*) FILTER (WHERE d > 86400) AS over_1d
+FROM (SELECT source_host, CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS d
+      FROM ({PARSED_LINES_SQL}) WHERE parsed AND event_time IS NOT NULL)
+GROUP BY source_host
+"""
+
+DEDUP_MERGE_SQL = """
+SELECT line_id, source_host, received_at, line
+FROM access_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at) = 1
+"""

@@ -75,3 +75,31 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Ingest check: row count, distinct ids and repeated rows of every input table."""
     parts = [row_counts(read_table(spark, root, name), name, col) for name, col in INGEST_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------------------
+# SQL restatements (DuckDB) over the tables as views; the tests compare each job with its
+# statement.
+# ---------------------------------------------------------------------------------------
+
+SUM_BY_KEY_SQL = """
+SELECT key, CAST(coalesce(sum(value), 0) AS BIGINT) AS total FROM keyed_pairs GROUP BY key
+"""
+
+TREE_SUM_SQL = """
+SELECT CAST(coalesce(sum(value), 0) AS BIGINT) AS total FROM keyed_pairs
+"""
+
+FOLD_STATS_BY_KEY_SQL = """
+SELECT key, count(*) AS "rows", count(value) AS value_count, CAST(coalesce(sum(value), 0) AS BIGINT) AS total,
+       min(value) AS min_value, max(value) AS max_value,
+       CASE WHEN count(value) > 0 THEN CAST(coalesce(sum(value), 0) AS DOUBLE) / count(value) END AS mean
+FROM keyed_pairs GROUP BY key
+"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS "rows",
+       (SELECT count(DISTINCT {col}) FROM {name}) AS distinct_ids,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows"""
+    for name, col in INGEST_TABLES
+)

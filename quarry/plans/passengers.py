@@ -327,3 +327,120 @@ def passenger_null_profile(spark: SparkSession, root: str, output: str | None =
     output = output or f"{run_dir(spark, 'passenger_null_profile')}/report"
     write_table(report, output)
     return spark.read.parquet(output)
+
+
+# ---------------------------------------------------------------------------------------
+# SQL restatements (DuckDB) over views ``passenger_train`` and ``passenger_test``; the
+# tests compare each job with its statement.
+# ---------------------------------------------------------------------------------------
+
+_TP = pf.TITLE_PATTERN.replace("'", "''")
+
+_PEOPLE_SQL = """
+SELECT PassengerId, 'train' AS dataset, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Fare, Embarked
+FROM passenger_train QUALIFY row_number() OVER (PARTITION BY PassengerId ORDER BY PassengerId) = 1
+UNION ALL
+SELECT PassengerId, 'test' AS dataset, CAST(NULL AS INTEGER), Pclass, Name, Sex, Age, SibSp, Parch, Fare, Embarked
+FROM passenger_test QUALIFY row_number() OVER (PARTITION BY PassengerId ORDER BY PassengerId) = 1
+"""
+
+_TITLE_CASES = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in pf.TITLE_MAP.items())
+
+RAW_TITLE_SQL = f"CASE WHEN regexp_matches(Name, '{_TP}') THEN regexp_extract(Name, '{_TP}', 1) END"
+
+TITLE_SQL = (
+    f"CASE WHEN Name IS NULL OR NOT regexp_matches(Name, '{_TP}') THEN 'Mr' "
+    f"ELSE coalesce(CASE regexp_extract(Name, '{_TP}', 1) {_TITLE_CASES} END, "
+    "CASE WHEN Sex = 'male' THEN 'Mr' ELSE 'Mrs' END) END"
+)
+
+_CLEAN_SQL = f"""
+SELECT *, CASE WHEN isnan(CAST(Age AS DOUBLE)) THEN NULL ELSE CAST(Age AS DOUBLE) END AS age_d,
+          CASE WHEN isnan(CAST(Fare AS DOUBLE)) THEN NULL ELSE CAST(Fare AS DOUBLE) END AS fare_d
+FROM ({_PEOPLE_SQL})
+"""
+
+PASSENGER_FEATURE_TABLE_SQL = f"""
+SELECT PassengerId, dataset, Survived, Pclass, Sex, coalesce(age_d, am) AS Age, SibSp, Parch,
+       coalesce(fare_d, fm) AS Fare,
+       CASE WHEN Embarked IS NULL OR Embarked = '' THEN 'S' ELSE Embarked END AS Embarked,
+       SibSp + Parch + 1 AS FamilySize, {TITLE_SQL} AS Title
+FROM ({_CLEAN_SQL}) c, (SELECT coalesce(avg(age_d), 0) AS am, coalesce(avg(fare_d), 0) AS fm FROM ({_CLEAN_SQL}))
+"""
+
+PASSENGER_TITLE_SQL = f"""
+SELECT PassengerId, {RAW_TITLE_SQL} AS raw_title, {TITLE_SQL} AS Title FROM ({_PEOPLE_SQL})
+"""
+
+PASSENGER_IMPUTE_VALUES_SQL = f"""
+SELECT coalesce(avg(age_d), 0) AS age_mean, coalesce(avg(fare_d), 0) AS fare_mean,
+       count(*) FILTER (WHERE age_d IS NULL) AS age_filled, count(*) FILTER (WHERE fare_d IS NULL) AS fare_filled,
+       count(*) FILTER (WHERE Embarked IS NULL OR Embarked = '') AS embarked_filled
+FROM ({_CLEAN_SQL})
+"""
+
+PASSENGER_CATEGORY_INDEX_SQL = f"""
+WITH f AS ({PASSENGER_FEATURE_TABLE_SQL}),
+vals AS (
+  SELECT 'Pclass' AS feature, CAST(Pclass AS VARCHAR) AS value FROM f
+  UNION ALL SELECT 'Sex', Sex FROM f
+  UNION ALL SELECT 'Embarked', Embarked FROM f
+  UNION ALL SELECT 'Title', Title FROM f
+  UNION ALL SELECT 'Survived', CAST(Survived AS VARCHAR) FROM f WHERE dataset = 'train'
+)
+SELECT feature, value, count(*) AS frequency,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value IS NULL, count(*) DESC, value) - 1 AS INTEGER) AS idx
+FROM vals GROUP BY feature, value
+"""
+
+PASSENGER_SURVIVAL_RATES_SQL = """
+SELECT Pclass, Sex, count(*) AS passengers, count(*) FILTER (WHERE Survived = 1) AS survivors,
+       count(*) FILTER (WHERE Survived = 1) / count(*) AS rate
+FROM (SELECT * FROM passenger_train QUALIFY row_number() OVER (PARTITION BY PassengerId ORDER BY PassengerId) = 1)
+GROUP BY Pclass, Sex
+"""
+
+
+def _null_profile_sql(table: str, schema) -> str:
+    parts = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            empty = f"count(*) FILTER (WHERE \"{f.name}\" = '')"
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            empty = f"count(*) FILTER (WHERE isnan(\"{f.name}\"))"
+        else:
+            empty = "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS \"rows\", "
+            f"count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS nulls, CAST({empty} AS BIGINT) AS empty FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _schemas():
+    from quarry.sources.tables import PASSENGER_TEST_SCHEMA, PASSENGER_TRAIN_SCHEMA
+
+    return PASSENGER_TRAIN_SCHEMA, PASSENGER_TEST_SCHEMA
+
+
+PASSENGER_NULL_PROFILE_SQL = (
+    _null_profile_sql("passenger_train", _schemas()[0]) + "\nUNION ALL\n" + _null_profile_sql("passenger_test", _schemas()[1])
+)
+
+
+def _auc_sql(feature: str) -> str:
+    return f"""
+SELECT '{feature}' AS feature, positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN (pos_rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc
+FROM (
+  SELECT count(*) FILTER (WHERE y = 1) AS positives, count(*) FILTER (WHERE y <> 1) AS negatives,
+         sum(CASE WHEN y = 1 THEN r END) AS pos_rank_sum
+  FROM (SELECT y, rank() OVER (ORDER BY v) + (count(*) OVER (PARTITION BY v) - 1) / 2.0 AS r
+        FROM (SELECT CAST("{feature}" AS DOUBLE) AS v, Survived AS y FROM f
+              WHERE dataset = 'train' AND "{feature}" IS NOT NULL AND Survived IS NOT NULL))
+)"""
+
+
+FEATURE_AUC_SCREEN_SQL = f"WITH f AS ({PASSENGER_FEATURE_TABLE_SQL})\n" + "\nUNION ALL\n".join(
+    _auc_sql(c) for c in ["Pclass", "Age", "SibSp", "Parch", "Fare", "FamilySize"]
+)

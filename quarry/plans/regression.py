@@ -92,3 +92,58 @@ def regression_min_max_scale(spark: SparkSession, root: str) -> DataFrame:
 def regression_squared_error(spark: SparkSession, root: str, w1: float = 3.0, w2: float = 4.0, intercept: float = 0.0) -> DataFrame:
     """Sum, mean and largest absolute residual of the model y = intercept + w1 x1 + w2 x2."""
     return regress.squared_error(_points(spark, root), ["x1", "x2"], "y", [w1, w2], intercept)
+
+
+# ---------------------------------------------------------------------------------------
+# SQL restatements (DuckDB) over a view named ``regression_points``; the tests compare each
+# job with its statement.
+# ---------------------------------------------------------------------------------------
+
+REGRESSION_MIN_MAX_SCALE_SQL = """
+SELECT point_id,
+  CASE WHEN x1 IS NULL THEN NULL WHEN lo1 = hi1 THEN 0.5 ELSE (x1 - lo1) / (hi1 - lo1) END AS x1_scaled,
+  CASE WHEN x2 IS NULL THEN NULL WHEN lo2 = hi2 THEN 0.5 ELSE (x2 - lo2) / (hi2 - lo2) END AS x2_scaled,
+  y, lo1 AS x1_min, hi1 AS x1_max, lo2 AS x2_min, hi2 AS x2_max
+FROM regression_points,
+  (SELECT min(x1) FILTER (WHERE NOT isnan(x1)) AS lo1, max(x1) FILTER (WHERE NOT isnan(x1)) AS hi1,
+          min(x2) FILTER (WHERE NOT isnan(x2)) AS lo2, max(x2) FILTER (WHERE NOT isnan(x2)) AS hi2 FROM regression_points)
+"""
+
+REGRESSION_SQUARED_ERROR_SQL = """
+SELECT count(*) AS n, coalesce(sum(r * r), 0) AS sse, CASE WHEN count(*) > 0 THEN sum(r * r) / count(*) END AS mse,
+       max(abs(r)) AS max_abs
+FROM (SELECT 3 * x1 + 4 * x2 - y AS r FROM regression_points WHERE x1 IS NOT NULL AND x2 IS NOT NULL AND y IS NOT NULL)
+"""
+
+LINEAR_FIT_LEAST_SQUARES_SQL = """
+WITH r AS (SELECT x1, x2, y FROM regression_points WHERE x1 IS NOT NULL AND x2 IS NOT NULL AND y IS NOT NULL),
+mu AS (SELECT count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my FROM r),
+s AS (SELECT sum((x1 - m1) * (x1 - m1)) AS s11, sum((x1 - m1) * (x2 - m2)) AS s12, sum((x2 - m2) * (x2 - m2)) AS s22,
+             sum((x1 - m1) * (y - my)) AS s1y, sum((x2 - m2) * (y - my)) AS s2y, sum((y - my) * (y - my)) AS syy
+      FROM r, mu),
+w AS (SELECT (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS w1, (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS w2 FROM s),
+fit AS (SELECT n, my - w1 * m1 - w2 * m2 AS intercept, w1, w2 FROM mu, w)
+SELECT fit.n, intercept, w1, w2, sse, 1 - sse / syy AS r2
+FROM fit, s, (SELECT sum((intercept + w1 * x1 + w2 * x2 - y) * (intercept + w1 * x1 + w2 * x2 - y)) AS sse FROM r, fit)
+"""
+
+_BATCH_GD_SQL = """
+WITH RECURSIVE rows_ AS (SELECT x1, y FROM regression_points WHERE x1 IS NOT NULL AND y IS NOT NULL),
+ext AS (SELECT min(x1) AS lo, max(x1) AS hi, count(*) AS n FROM rows_),
+m AS (SELECT avg(xs) AS mx, avg(xs * xs) AS mxx, avg(y) AS my, avg(xs * y) AS mxy
+      FROM (SELECT CASE WHEN hi = lo THEN 0.5 ELSE (x1 - lo) / (hi - lo) END AS xs, y FROM rows_, ext)),
+g(step, t0, t1) AS (
+  SELECT 0, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE)
+  UNION ALL
+  SELECT step + 1, t0 - 0.1 * (t0 + t1 * mx - my), t1 - 0.1 * (t0 * mx + t1 * mxx - mxy) FROM g, m WHERE step < 1500
+)
+"""
+
+LINEAR_FIT_BATCH_GD_SQL = _BATCH_GD_SQL + """
+SELECT t0 AS intercept, t1 AS slope, lo AS x_min, hi AS x_max, n FROM g, ext WHERE step = 1500
+"""
+
+LINEAR_PREDICT_SQL = _BATCH_GD_SQL + """
+SELECT point_id, x1, t0 + t1 * (CASE WHEN hi = lo THEN 0.5 ELSE (x1 - lo) / (hi - lo) END) AS prediction
+FROM regression_points, g, ext WHERE step = 1500 AND x1 IS NOT NULL
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import is_blank, space_tokens, whitespace_tokens
+from quarry.functions.text import BLANK_LINE, is_blank, space_tokens, whitespace_tokens
 from quarry.operators.ordering import top_k
 from quarry.operators.sketches import heavy_hitters
 from quarry.sources.tables import read_table
@@ -140,3 +140,31 @@ def split_lines_60_40(spark: SparkSession, root: str, seed: int = 42) -> DataFra
 def repeated_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     """Corpus lines occurring verbatim in two or more documents."""
     return repeated_lines(_corpus(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# SQL restatements (DuckDB) over a view named ``corpus_lines``; the tests compare each job
+# with its statement.
+# ---------------------------------------------------------------------------------------
+
+# Space tokens of every line: trailing spaces removed, all-space lines give none.
+_SPACE_TOKENS_SQL = """
+SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word
+FROM corpus_lines WHERE line = '' OR rtrim(line, ' ') <> ''
+"""
+
+WEIGHTED_WORD_COUNT_SQL = f"""
+SELECT word, CAST(2 * count(*) AS BIGINT) AS total FROM ({_SPACE_TOKENS_SQL}) GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS rank, word, occurrences
+FROM (SELECT word, count(*) AS occurrences FROM ({_SPACE_TOKENS_SQL}) WHERE word <> '' GROUP BY word)
+ORDER BY occurrences DESC, word LIMIT 20
+"""
+
+REPEATED_LINES_SQL = f"""
+SELECT line, count(DISTINCT doc_id) AS docs, count(*) AS occurrences
+FROM corpus_lines WHERE NOT regexp_matches(line, '{BLANK_LINE}')
+GROUP BY line HAVING count(DISTINCT doc_id) >= 2
+"""
