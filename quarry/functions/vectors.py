@@ -17,13 +17,14 @@ _LIBSVM_LINE = rf"^{DECIMAL}(?: \d+:{DECIMAL})*\z"
 _TRAILING_WS = r"[ \t\n\x0B\f\r]+\z"
 
 
-def libsvm_columns(line: Column) -> dict[str, Column]:
+def libsvm_columns(line: Column, checked: Column | None = None) -> dict[str, Column]:
     """``valid``, ``label``, ``indices`` (one-based, as written) and ``values`` of a LibSVM line.
 
     After trailing white space is removed, a valid line is a decimal label followed by zero
     or more ``index:value`` tokens separated by single spaces, each index a positive
     integer, indices strictly ascending, each value a decimal number.  Invalid lines give
-    ``valid = false`` and nulls.
+    ``valid = false`` and nulls.  Pass ``checked``, a column already holding the validity
+    flag, to reuse it instead of re-evaluating the checks.
     """
     text = F.regexp_replace(line, _TRAILING_WS, "")
     shape_ok = text.rlike(_LIBSVM_LINE)
@@ -32,17 +33,17 @@ def libsvm_columns(line: Column) -> dict[str, Column]:
     indices = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
     values = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
     label = F.element_at(tokens, 1).try_cast("double")
-    n = F.size(indices)
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i == 1) | (F.element_at(indices, i) > F.element_at(indices, i - 1)),
-    )
-    valid = (
-        F.coalesce(shape_ok, F.lit(False))
+    if checked is not None:
+        return {"valid": checked, "label": F.when(checked, label), "indices": F.when(checked, indices), "values": F.when(checked, values)}
+    # Strictly ascending <=> already sorted and without repeats; native array functions, no lambda.
+    ascending = (F.sort_array(indices) == indices) & (F.size(F.array_distinct(indices)) == F.size(indices))
+    valid = F.coalesce(
+        shape_ok
         & label.isNotNull()
         & F.forall(indices, lambda i: i.isNotNull() & (i > 0))
         & F.forall(values, lambda v: v.isNotNull())
-        & ascending
+        & ascending,
+        F.lit(False),
     )
     return {
         "valid": valid,

@@ -8,29 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_feature_vector(df: DataFrame, size: int, indices: str = "indices", values: str = "values", out: str = "features") -> DataFrame:
-    """Add ``out``, a ``VectorUDT`` of ``size`` built from one-based ascending ``indices`` and ``values``.
+def dense_from_entries(entries: Column, size: int) -> Column:
+    """A dense array of ``size`` doubles from an array of (``i``, ``v``) structs with one-based,
+    strictly ascending ``i`` no greater than ``size``.
 
-    Entries with an index above ``size`` are dropped (features the model never saw).  The
-    array is assembled in the JVM as runs of zeros between the entries
-    (``array_repeat`` + ``flatten``), so each row costs one lambda call per non-zero entry
-    plus a native copy, and ``array_to_vector`` turns it into a vector.  Spark has no
-    built-in sparse constructor; for tree learners the width is paid anyway, since
-    training bins every feature of every row.
+    Built as runs of zeros between the entries (``array_repeat`` + ``flatten``): one lambda
+    call per entry plus a native copy.  ``entries`` should be a column reference, not a
+    computed expression, so the lambda does not recompute it per element.
     """
-    kept = F.filter(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")), lambda e: e["i"] <= size)
-    staged = df.withColumn("_kept", kept)
-    ent = F.col("_kept")
     pieces = F.transform(
-        ent,
+        entries,
         lambda e, p: F.concat(
-            F.array_repeat(F.lit(0.0), e["i"] - F.when(p == 0, F.lit(0)).otherwise(F.element_at(ent, p)["i"]) - 1),
+            F.array_repeat(F.lit(0.0), e["i"] - F.when(p == 0, F.lit(0)).otherwise(F.element_at(entries, p)["i"]) - 1),
             F.array(e["v"].cast("double")),
         ),
     )
-    last = F.coalesce(F.element_at(ent, -1)["i"], F.lit(0))
-    dense = F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), F.lit(size) - last))
-    return staged.withColumn(out, array_to_vector(dense)).drop("_kept")
+    last = F.coalesce(F.try_element_at(entries, F.lit(-1))["i"], F.lit(0))
+    return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), F.lit(size) - last))
+
+
+def with_feature_vector(df: DataFrame, size: int, indices: str = "indices", values: str = "values", out: str = "features") -> DataFrame:
+    """Add ``out``, a ``VectorUDT`` of ``size`` built from one-based ascending ``indices`` and ``values``.
+
+    Entries with an index above ``size`` are dropped (features the model never saw), and
+    ``array_to_vector`` turns the dense array into a vector.  Spark has no built-in sparse
+    constructor; for tree learners the width is paid anyway, since training bins every
+    feature of every row.
+    """
+    kept = F.filter(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")), lambda e: e["i"] <= size)
+    staged = df.withColumn("_kept", kept)
+    return staged.withColumn(out, array_to_vector(dense_from_entries(F.col("_kept"), size))).drop("_kept")
 
 
 def fit_forest(
@@ -101,18 +108,18 @@ def naive_bayes_fit(lines: DataFrame, width: int, smoothing: float = 1.0) -> Dat
         lines.select("label", F.explode(F.arrays_zip(F.col("indices").alias("i"), F.col("values").alias("v"))).alias("e"))
         .where(F.col("e.i") <= width)
         .groupBy("label", F.col("e.i").alias("i"))
-        .agg(F.sum("e.v").alias("s"))
+        .agg(F.sum("e.v").alias("v"))
         .groupBy("label")
-        .agg(F.map_from_entries(F.collect_list(F.struct("i", "s"))).alias("sums"))
+        .agg(F.sort_array(F.collect_list(F.struct("i", "v"))).alias("_entries"))
     )
     totals = per_class.agg(F.sum("lines").alias("N"), F.count(F.lit(1)).alias("K")).first()
     n_all, k = int(totals["N"] or 0), int(totals["K"] or 0)
-    model = per_class.join(entries, "label", "left")
-    s_c = F.aggregate(F.coalesce(F.map_values("sums"), F.array().cast("array<double>")), F.lit(0.0), lambda acc, x: acc + x)
-    likelihood = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda j: F.log((F.coalesce(F.try_element_at(F.col("sums"), j), F.lit(0.0)) + lam) / (s_c + width * lam)),
-    ) if width > 0 else F.array().cast("array<double>")
+    model = per_class.join(entries, "label", "left").withColumn(
+        "_entries", F.coalesce(F.col("_entries"), F.array().cast("array<struct<i:int,v:double>>"))
+    )
+    model = model.withColumn("_sums", dense_from_entries(F.col("_entries"), width))
+    model = model.withColumn("_total", F.aggregate("_sums", F.lit(0.0), lambda acc, x: acc + x))
+    likelihood = F.transform("_sums", lambda x: F.log((x + lam) / (F.col("_total") + width * lam)))
     return model.select(
         F.col("label").cast("double").alias("label"),
         F.col("lines").cast("bigint").alias("lines"),

@@ -21,10 +21,16 @@ from quarry.plans.text import side_of
 
 
 def parse(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """``valid``, ``label``, ``indices`` and ``values`` of every LibSVM line, beside the ``keep`` columns."""
+    """``valid``, ``label``, ``indices`` and ``values`` of every LibSVM line, beside the ``keep`` columns.
+
+    The validity flag is computed in its own projection, so the regex and array checks run
+    once per line rather than once per output column.
+    """
     keep = keep if keep is not None else ["line_id"]
     cols = libsvm_columns(F.col(line))
-    return df.select(*keep, *[v.alias(k) for k, v in cols.items()])
+    staged = df.select(*keep, F.col(line).alias("_line"), cols["valid"].alias("valid"))
+    raw = libsvm_columns(F.col("_line"), checked=F.col("valid"))
+    return staged.select(*keep, "valid", *[raw[k].alias(k) for k in ("label", "indices", "values")])
 
 
 def valid_lines(df: DataFrame, line: str = "line") -> DataFrame:
@@ -70,8 +76,11 @@ def forest_train_score(train: DataFrame, score: DataFrame, num_trees: int = 3, m
 
 
 def naive_bayes_model(train: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Log priors and log likelihoods of multinomial Naive Bayes over valid training lines."""
-    lines = valid_lines(train)
+    """Log priors and log likelihoods of multinomial Naive Bayes over valid training lines.
+
+    The parsed lines are persisted for the fit's passes (width, class counts, feature sums).
+    """
+    lines = valid_lines(train).persist(StorageLevel.MEMORY_AND_DISK)
     return classify.naive_bayes_fit(lines, model_width(lines), smoothing)
 
 
