@@ -31,11 +31,15 @@ def with_feature_vector(df: DataFrame, size: int, indices: str = "indices", valu
     """Add ``out``, a ``VectorUDT`` of ``size`` built from one-based ascending ``indices`` and ``values``.
 
     Entries with an index above ``size`` are dropped (features the model never saw), and
-    ``array_to_vector`` turns the dense array into a vector.  Spark has no built-in sparse
+    ``array_to_vector`` turns the dense array into a vector (all zeros for rows without
+    entries, including rows a later filter will drop).  Spark has no built-in sparse
     constructor; for tree learners the width is paid anyway, since training bins every
     feature of every row.
     """
     kept = F.filter(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")), lambda e: e["i"] <= size)
+    # Never null: Catalyst may evaluate pushed-down predicates on this column before the
+    # caller's own row filters, and the vector and model functions reject nulls.
+    kept = F.coalesce(kept, F.array().cast("array<struct<i:int,v:double>>"))
     staged = df.withColumn("_kept", kept)
     return staged.withColumn(out, array_to_vector(dense_from_entries(F.col("_kept"), size))).drop("_kept")
 

@@ -149,7 +149,8 @@ def with_nominal_metadata(df: DataFrame, maps: dict, max_bins: int, array_col: s
     if nominal:
         attrs["nominal"] = nominal
     meta = {"ml_attr": {"attrs": attrs, "num_attrs": len(NUMERIC_FEATURES) + len(CATEGORICAL_FEATURES)}}
-    return df.withColumn(out, array_to_vector(F.col(array_col)).alias(out, metadata=meta))
+    col = F.col(array_col)
+    return df.withColumn(out, F.when(col.isNotNull(), array_to_vector(col)).alias(out, metadata=meta))
 
 
 def _survived_index(maps: dict) -> tuple[int | None, int | None]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.vectors import dense_columns
 from quarry.operators import cluster
 from quarry.plans import access_logs, dense, text, text_classifier
 from quarry.session import run_dir, table_path
@@ -54,7 +55,9 @@ def _start(df: DataFrame, checkpoint: str, once: bool, **sink) -> StreamingQuery
     return writer.format("parquet").option("path", sink.pop("path")).start()
 
 
-def start_rollup(spark: SparkSession, source: str, output: str, checkpoint: str, once: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
+def start_rollup(
+    spark: SparkSession, source: str, output: str, checkpoint: str, once: bool = True, dedup_horizon: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Keep the access-log roll-up current while lines stream in, counting each line id once.
 
     Redelivered line ids are dropped by streaming deduplication (state: the ids seen so
@@ -65,7 +68,7 @@ def start_rollup(spark: SparkSession, source: str, output: str, checkpoint: str,
     """
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
-    lines = read_stream(spark, source, schema)
+    lines = read_stream(spark, source, schema, files_per_batch)
     if dedup_horizon:
         lines = lines.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["line_id"])
     else:
@@ -76,7 +79,8 @@ def start_rollup(spark: SparkSession, source: str, output: str, checkpoint: str,
 
 
 def start_hourly(
-    spark: SparkSession, source: str, control: str, output: str, checkpoint: str, once: bool = True, lateness: str = "49 hours"
+    spark: SparkSession, source: str, control: str, output: str, checkpoint: str, once: bool = True, lateness: str = "49 hours",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Requests and bytes per UTC hour of event time, appending each window once it is final.
 
@@ -88,7 +92,7 @@ def start_hourly(
     """
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
-    parsed = access_logs.parse_lines(read_stream(spark, source, schema))
+    parsed = access_logs.parse_lines(read_stream(spark, source, schema, files_per_batch))
     lines = parsed.where(F.col("parsed") & F.col("event_time").isNotNull()).select(
         "line_id", "event_time", F.coalesce(F.col("bytes"), F.lit(0).cast("bigint")).alias("b"), F.lit(False).alias("marker")
     )
@@ -108,15 +112,19 @@ def close_hourly(spark: SparkSession, control: str, at: dt.datetime = END_OF_INP
     spark.createDataFrame([(None, at, 0, True)], MARKER_SCHEMA).coalesce(1).write.mode("append").json(control)
 
 
-def start_word_count(spark: SparkSession, source: str, output: str, checkpoint: str, once: bool = True, weight: int = 2) -> StreamingQuery:
+def start_word_count(
+    spark: SparkSession, source: str, output: str, checkpoint: str, once: bool = True, weight: int = 2, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Weighted word counts of streamed text lines; every micro-batch stores complete counts."""
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
-    counts = text.word_count(read_stream(spark, source, schema), "line", weight)
+    counts = text.word_count(read_stream(spark, source, schema, files_per_batch), "line", weight)
     return _start(counts, checkpoint, once, mode="complete", foreach_batch=snapshot_writer(output))
 
 
-def start_kmeans_assign(spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_kmeans_assign(
+    spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Assign streamed dense vectors to the clusters of a saved k-means model.
 
     Clusters are numbered by ascending first coordinate of their centre, as in the batch
@@ -125,8 +133,7 @@ def start_kmeans_assign(spark: SparkSession, source: str, model_path: str, outpu
     """
     centres = cluster.ordered_centres(KMeansModel.load(model_path))
     schema = spark.read.parquet(source).schema
-    raw = read_stream(spark, source, schema)
-    from quarry.functions.vectors import dense_columns
+    raw = read_stream(spark, source, schema, files_per_batch)
 
     cols = dense_columns(F.col("line"), dense.WIDTH)
     tagged = raw.select("point_id", "line", cols["valid"].alias("valid"), cols["vector"].alias("vector"))
@@ -139,11 +146,13 @@ def start_kmeans_assign(spark: SparkSession, source: str, model_path: str, outpu
     return _start(tagged, checkpoint, once, foreach_batch=epoch_writer(output, split))
 
 
-def start_text_scoring(spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_text_scoring(
+    spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Score streamed texts with a saved text-classifier pipeline, appending to ``output``."""
     model = PipelineModel.load(model_path)
     schema = spark.read.parquet(source).schema
-    scored = model.transform(read_stream(spark, source, schema)).select(
+    scored = model.transform(read_stream(spark, source, schema, files_per_batch)).select(
         "id", vector_to_array("probability").alias("probability"), F.col("prediction").cast("double").alias("prediction")
     )
     return _start(scored, checkpoint, once, mode="append", path=output)
