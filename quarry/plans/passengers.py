@@ -230,7 +230,7 @@ def survival_cv(
     max_depth: tuple[int, ...] = (4, 6, 8),
     impurity: tuple[str, ...] = ("entropy", "gini"),
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Tune a 20-tree forest by ``folds``-fold cross-validated ROC AUC and predict test survival.
 

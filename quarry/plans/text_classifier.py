@@ -39,7 +39,7 @@ def grid(tf: HashingTF, lr: LogisticRegression, buckets=BUCKETS, reg_params=REG_
     return ParamGridBuilder().addGrid(tf.numFeatures, list(buckets)).addGrid(lr.regParam, list(reg_params)).build()
 
 
-def tune(train: DataFrame, folds: int = 2, seed: int = 42, parallelism: int = 3) -> tuple[CrossValidatorModel, list]:
+def tune(train: DataFrame, folds: int = 2, seed: int = 42, parallelism: int = 6) -> tuple[CrossValidatorModel, list]:
     """Cross-validate the grid by mean ROC AUC over ``folds`` folds and refit the best setting."""
     pipe, tf, lr = pipeline()
     settings = grid(tf, lr)
