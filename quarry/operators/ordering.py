@@ -13,14 +13,16 @@ def sort_by_key(df: DataFrame, key: str, partitions: int = 4, position: str | No
     """All rows in ascending ``key`` order (binary string order, nulls first) over ``partitions`` range partitions.
 
     Partition ``i`` holds only keys not greater than those of partition ``i + 1``, and each
-    partition is sorted.  When ``position`` is given, each row also gets its 1-based place
-    in the total order.  Positions are computed without funnelling rows through one task:
+    partition is sorted.  Rows with equal keys are ordered by a hash of the whole row, so
+    the range boundaries can fall inside a block of equal keys: a key holding a third of
+    the rows is spread over several partitions instead of filling one.  When ``position``
+    is given, each row also gets its 1-based place in the total order.  Positions are computed without funnelling rows through one task:
     the range-partitioned data is persisted, its per-partition row counts (one number per
     partition) give each partition's starting offset, and each row adds its index inside
     its partition (the low bits of ``monotonically_increasing_id``).
     """
-    order = F.col(key).asc_nulls_first()
-    ranged = df.repartitionByRange(partitions, order).sortWithinPartitions(order)
+    order = [F.col(key).asc_nulls_first(), F.xxhash64(*[F.col(c) for c in df.columns]).asc()]
+    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     if position is None:
         return ranged
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
