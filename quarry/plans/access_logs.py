@@ -93,13 +93,14 @@ def rollup(df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMOUS_US
 def distinct_parsed(raw: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
     """One row per ``line_id`` with the requested parsed/raw columns (copies share every column).
 
-    ``where`` (over parsed columns) is applied before the deduplication shuffle: copies of a
-    line agree on every column, so filtering first keeps the same lines and moves fewer rows.
+    ``where`` (over those columns) is applied after the deduplication aggregate.  Applied
+    before it, Catalyst would push the predicate through the parsing projections and inline
+    the regex rewrite into the filter, evaluating it again per referenced field; the
+    aggregate is a barrier, and the rows it filters (unparsed lines) are a small share.
     """
     p = parse_lines(raw)
-    if where is not None:
-        p = p.where(where)
-    return dedupe_by_key(p.select("line_id", *columns), "line_id")
+    out = dedupe_by_key(p.select("line_id", *columns), "line_id")
+    return out if where is None else out.where(where)
 
 
 def _b0(c: str = "bytes") -> Column:
@@ -162,7 +163,7 @@ def access_log_quarantine(spark: SparkSession, root: str, out: str | None = None
 
 def status_summary(raw: DataFrame) -> DataFrame:
     """Requests, bytes and share of parsed lines per status code (shares sum to 1)."""
-    lines = distinct_parsed(raw, ["status", "bytes"], F.col("parsed"))
+    lines = distinct_parsed(raw, ["parsed", "status", "bytes"], F.col("parsed"))
     per = lines.groupBy("status").agg(F.count(F.lit(1)).alias("requests"), F.sum(_b0()).cast("bigint").alias("bytes"))
     # At most 1000 status codes, so the grand total over the aggregated rows is cheap.
     total = F.sum("requests").over(Window.partitionBy())
@@ -171,7 +172,7 @@ def status_summary(raw: DataFrame) -> DataFrame:
 
 def hourly_traffic(raw: DataFrame) -> DataFrame:
     """Requests, bytes and distinct client addresses per UTC hour of event time."""
-    lines = distinct_parsed(raw, ["event_time", "bytes", "ip"], F.col("parsed") & F.col("event_time").isNotNull())
+    lines = distinct_parsed(raw, ["parsed", "event_time", "bytes", "ip"], F.col("parsed") & F.col("event_time").isNotNull())
     return lines.groupBy(_hour_start(F.col("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(_b0()).cast("bigint").alias("bytes"),
@@ -181,7 +182,7 @@ def hourly_traffic(raw: DataFrame) -> DataFrame:
 
 def top_requests(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` request strings that moved the most bytes (ties by request), ranked 1..k."""
-    lines = distinct_parsed(raw, ["request", "bytes"], F.col("parsed"))
+    lines = distinct_parsed(raw, ["parsed", "request", "bytes"], F.col("parsed"))
     per = lines.groupBy("request").agg(F.count(F.lit(1)).alias("requests"), F.sum(_b0()).cast("bigint").alias("bytes"))
     ranked = top_k(per, k, [F.col("bytes").desc(), F.col("request").asc()])
     return ranked.select("rank", "request", "requests", "bytes")
@@ -195,13 +196,13 @@ def distinct_ips_per_request(raw: DataFrame) -> DataFrame:
     error bound.  A per-group HyperLogLog small enough to be cheaper cannot promise 5% on
     every group.
     """
-    lines = distinct_parsed(raw, ["request", "ip"], F.col("parsed"))
+    lines = distinct_parsed(raw, ["parsed", "request", "ip"], F.col("parsed"))
     return lines.groupBy("request").agg(F.count_distinct("ip").cast("double").alias("distinct_ips"))
 
 
 def bytes_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of bytes per status (rank error 1/accuracy)."""
-    lines = distinct_parsed(raw, ["status", "bytes"], F.col("parsed") & F.col("bytes").isNotNull())
+    lines = distinct_parsed(raw, ["parsed", "status", "bytes"], F.col("parsed") & F.col("bytes").isNotNull())
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     return lines.groupBy("status").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(
         "status", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
@@ -210,13 +211,13 @@ def bytes_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def heavy_hitter_ips(raw: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Client addresses sending at least ``support`` of parsed lines, with estimated counts."""
-    lines = distinct_parsed(raw, ["ip"], F.col("parsed"))
+    lines = distinct_parsed(raw, ["parsed", "ip"], F.col("parsed"))
     return heavy_hitters(lines, "ip", support, error).withColumnRenamed("count", "requests")
 
 
 def user_activity(raw: DataFrame, anonymous: str = logs.ANONYMOUS_USER) -> DataFrame:
     """Per named user: requests, bytes, distinct requests, first and last event time."""
-    lines = distinct_parsed(raw, ["user", "request", "bytes", "event_time"], F.col("parsed") & (F.col("user") != F.lit(anonymous)))
+    lines = distinct_parsed(raw, ["parsed", "user", "request", "bytes", "event_time"], F.col("parsed") & (F.col("user") != F.lit(anonymous)))
     return lines.groupBy("user").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(_b0()).cast("bigint").alias("bytes"),
@@ -249,7 +250,7 @@ def host_quality(raw: DataFrame) -> DataFrame:
 
 def arrival_delay(raw: DataFrame) -> DataFrame:
     """Per server: lines with a valid event time, min/max delay in whole seconds (rounded down), late counts."""
-    lines = distinct_parsed(raw, ["source_host", "received_at", "event_time"], F.col("parsed") & F.col("event_time").isNotNull())
+    lines = distinct_parsed(raw, ["parsed", "source_host", "received_at", "event_time"], F.col("parsed") & F.col("event_time").isNotNull())
     micros = F.unix_micros("received_at") - F.unix_micros("event_time")
     delay = ((micros - F.pmod(micros, F.lit(1000000))) / F.lit(1000000)).cast("bigint")
     d = lines.select("source_host", delay.alias("d"))

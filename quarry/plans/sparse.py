@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import libsvm_columns
 from quarry.operators import classify
 from quarry.operators.evaluate import accuracy, confusion
-from quarry.session import run_dir
+from quarry.session import run_dir, spread_for_training
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 from quarry.plans.text import side_of
@@ -34,7 +34,15 @@ def parse(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> D
 
 
 def valid_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    return parse(df, line).where("valid").drop("valid")
+    """``line_id``, ``label``, ``indices`` and ``values`` of the valid lines only.
+
+    The rows come out of a generator over an array that is null for invalid lines, so the
+    validity checks run once per line (a plain filter on the flag would be pushed below the
+    parsing projection and evaluate them a second time).
+    """
+    parsed = parse(df, line)
+    row = F.struct(F.col("label"), F.col("indices"), F.col("values"))
+    return parsed.select("line_id", F.inline(F.when(F.col("valid"), F.array(row))))
 
 
 def quarantine(df: DataFrame, path: str, line: str = "line") -> None:
@@ -65,7 +73,7 @@ def forest_train_score(train: DataFrame, score: DataFrame, num_trees: int = 3, m
     to_index = F.create_map(*[F.lit(x) for i, v in enumerate(labels) for x in (float(v), float(i))])
     to_label = F.array(*[F.lit(float(v)) for v in labels])
     train_vec = classify.with_feature_vector(tr.select(to_index[F.col("label")].alias("label"), "indices", "values"), width)
-    train_vec = train_vec.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train_vec = spread_for_training(train_vec.select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
     model = classify.fit_forest(train_vec, num_trees, max_depth, 32, "gini", "sqrt", seed)
     train_vec.unpersist()
     sc = classify.with_feature_vector(valid_lines(score), width).select("line_id", "label", "features")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +37,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def spread_for_training(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned over the cluster's task slots when it has fewer partitions.
+
+    Multi-pass fits (forests, k-means, mixtures, cross-validation) read their input once per
+    iteration, so an input that arrives as one or two splits would keep most cores idle for
+    every pass.  Inputs that already have enough partitions are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
