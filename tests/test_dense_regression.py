@@ -95,7 +95,7 @@ def brute_sgd(rows, threshold=0.01, rate=0.001, steps=1000):
         s += 1
 
 
-def test_sgd_fixture_and_trace(spark):
+def test_sgd_four_points_and_trace(spark):
     rows = [(1, 1.0, 4.0, 19.0), (2, 2.0, 5.0, 26.0), (3, 5.0, 1.0, 19.0), (4, 4.0, 2.0, 20.0)]
     df = spark.createDataFrame(rows, "point_id bigint, x1 double, x2 double, y double")
     ours = regress.sgd_trace(df, ["x1", "x2"], "y", "point_id")
@@ -118,7 +118,7 @@ def test_sgd_on_table_matches_brute_force(spark, sf001):
     assert len(trace) == len(want) and trace[-1]["w1"] == got["w1"]
 
 
-def test_batch_gd_line_fixture(spark):
+def test_batch_gd_three_points(spark):
     df = spark.createDataFrame([(34.9, 534.0), (24.9, 334.0), (12.9, 134.0)], "x double, y double")
     line = regress.fit_line_batch_gd(df, "x", "y")
     xs = np.array([(x - 12.9) / 22.0 for x in (34.9, 24.9, 12.9)])

@@ -6,7 +6,7 @@ from quarry.plans import keyed
 from quarry.sources.tables import integer_range, values_table
 
 
-def test_sum_by_key_fixture(spark):
+def test_sum_by_key_small_input(spark):
     df = values_table(spark, [(1, 3), (1, 2), (1, 4), (2, 3)], "key int, value int", partitions=2)
     assert {(r[0], r[1]) for r in aggregate.sum_by_key(df, "key", "value").collect()} == {(1, 9), (2, 3)}
 
@@ -32,7 +32,7 @@ def test_tree_sum_agrees_with_sum_by_key(spark, data_root, dataset):
     assert keyed.tree_sum(spark, root).first()[0] == per_key
 
 
-def test_sort_fixture_from_shuffled_input(spark):
+def test_sort_small_shuffled_input(spark):
     rows = list(zip("abcdefgh", [0, 0, 3, 6, 0, 0, 3, 6]))
     df = values_table(spark, list(reversed(rows)), "key string, value int", partitions=2)
     out = ordering.sort_by_key(df, "key", 4)

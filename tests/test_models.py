@@ -21,7 +21,7 @@ def _row(pid, name, sex, age=None, fare=None, embarked="S", survived=None, test=
     return tuple(base) if test else tuple([pid, survived] + base[1:])
 
 
-def test_titles_and_imputation_fixtures(spark):
+def test_titles_and_imputation_small_inputs(spark):
     # Made-up passengers for the test.
     train = [
         _row(1, "Doe, Mlle. Ann", "female", 10.0, 5.0, "", 1),
@@ -44,7 +44,7 @@ def test_titles_and_imputation_fixtures(spark):
     assert v["age_mean"] == 0.0 and v["age_filled"] == 1
 
 
-def test_category_index_fixture(spark):
+def test_category_index_small_input(spark):
     df = spark.createDataFrame([("train", v, 1) for v in ["z", "b", "a", "z", None]], "dataset string, Sex string, Survived int")
     for c in ["Pclass", "Embarked", "Title"]:
         df = df.withColumn(c, F.lit("x"))
