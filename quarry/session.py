@@ -14,18 +14,27 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that write tables, models, quarantine files or streaming checkpoints put them
     under this folder, so every executor (and a restarted driver) sees them.
     """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
     if not path:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster "
                 "(for example an HDFS or object-store path)"
             )
         # A single-machine session (tests, local runs) gets a fresh folder of its own.
         path = tempfile.mkdtemp(prefix="quarry-")
-        sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir() or path
+        if sc is not None:
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir() or path
+        else:
+            spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
@@ -46,7 +55,9 @@ def spread_for_training(df: DataFrame) -> DataFrame:
     iteration, so an input that arrives as one or two splits would keep most cores idle for
     every pass.  Inputs that already have enough partitions are left as they are.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if parts < slots else df

@@ -130,3 +130,11 @@ def test_batch_gd_three_points(spark):
     assert math.isclose(line.intercept, t0, rel_tol=1e-9) and math.isclose(line.slope, t1, rel_tol=1e-9)
     pred = df.select(line.predict(F.lit(20.0)).alias("p")).first()["p"]
     assert math.isclose(pred, t0 + t1 * (20.0 - 12.9) / 22.0, rel_tol=1e-9)
+
+
+def test_kmeans_elbow_laws(spark, odd):
+    rows = sorted(dense.kmeans_cost_elbow(spark, odd, max_k=5).collect(), key=lambda r: r["k"])
+    assert [r["k"] for r in rows] == [1, 2, 3, 4, 5]
+    pts = np.array([r["vector"] for r in dense.valid_points(read_table(spark, odd, "dense_points")).collect()])
+    assert math.isclose(rows[0]["cost"], float(((pts - pts.mean(axis=0)) ** 2).sum()), rel_tol=1e-9)
+    assert all(r["cost"] <= rows[0]["cost"] + 1e-6 for r in rows)
