@@ -54,12 +54,13 @@ def _summarise(capacity: int):
     return run
 
 
-def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame, int]:
+def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[list[tuple], int]:
     """Misra-Gries estimates of the most frequent non-null values of ``column``.
 
-    Returns ``(estimates, n)``: a DataFrame of ``item`` and ``count`` (undercounts by at most
-    ``n / (capacity + 1)``), and ``n``, the number of non-null values summarised.  Only the
-    final summary (at most ``capacity`` rows) and two scalars reach the driver.
+    Returns ``(estimates, n)``: at most ``capacity`` pairs ``(item, count)``, each count an
+    undercount by at most ``n / (capacity + 1)``, and ``n``, the number of non-null values
+    summarised.  Only this final summary (bounded by ``capacity``, not by the data) and
+    two scalars reach the driver.
     """
     item_type = df.schema[column].dataType
     schema = T.StructType([T.StructField("item", item_type, True), T.StructField("count", T.LongType(), False)])
@@ -67,13 +68,14 @@ def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame
         _summarise(capacity), schema
     )
     merged = local.groupBy("item").agg(F.sum("count").alias("count")).persist()
-    n_row = merged.where(F.col("item").isNull()).select("count").first()
-    n = int(n_row[0]) if n_row else 0
-    items = merged.where(F.col("item").isNotNull())
-    cut_row = items.orderBy(F.col("count").desc()).offset(capacity).limit(1).select("count").first()
-    cut = int(cut_row[0]) if cut_row else 0
-    estimates = items.where(F.col("count") > cut).select("item", (F.col("count") - F.lit(cut)).alias("count"))
-    return estimates, n
+    try:
+        n_row = merged.where(F.col("item").isNull()).select("count").first()
+        n = int(n_row[0]) if n_row else 0
+        top = merged.where(F.col("item").isNotNull()).orderBy(F.col("count").desc()).limit(capacity + 1).collect()
+    finally:
+        merged.unpersist()
+    cut = int(top[capacity]["count"]) if len(top) > capacity else 0
+    return [(r["item"], int(r["count"]) - cut) for r in top[:capacity] if int(r["count"]) > cut], n
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
@@ -90,6 +92,6 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     capacity = int(math.ceil(2.0 / error))
     estimates, n = frequent_items(df, column, capacity)
     threshold = (support - error / 2.0) * n
-    return estimates.where(F.col("count") >= F.lit(threshold)).select(
-        F.col("item").alias(column), F.col("count").cast("double").alias("count")
-    )
+    rows = [(item, float(count)) for item, count in estimates if count >= threshold]
+    item_type = df.schema[column].dataType.simpleString()
+    return df.sparkSession.createDataFrame(rows, f"`{column}` {item_type}, count double")

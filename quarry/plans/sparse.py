@@ -86,10 +86,17 @@ def forest_train_score(train: DataFrame, score: DataFrame, num_trees: int = 3, m
 def naive_bayes_model(train: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Log priors and log likelihoods of multinomial Naive Bayes over valid training lines.
 
-    The parsed lines are persisted for the fit's passes (width, class counts, feature sums).
+    The parsed lines are persisted for the fit's passes (width, class counts, feature sums);
+    the model itself (one row of ``width`` numbers per class) is materialised so the cached
+    lines can be released.
     """
     lines = valid_lines(train).persist(StorageLevel.MEMORY_AND_DISK)
-    return classify.naive_bayes_fit(lines, model_width(lines), smoothing)
+    try:
+        model = classify.naive_bayes_fit(lines, model_width(lines), smoothing)
+        rows = model.collect()
+    finally:
+        lines.unpersist()
+    return train.sparkSession.createDataFrame(rows, model.schema)
 
 
 def naive_bayes_scores(train: DataFrame, score: DataFrame, smoothing: float = 1.0) -> DataFrame:
