@@ -16,7 +16,7 @@ from quarry.functions import logs
 from quarry.operators.aggregate import dedupe_by_key
 from quarry.operators.ordering import top_k
 from quarry.operators.sketches import heavy_hitters
-from quarry.session import run_dir
+from quarry.session import run_dir, spread_over_slots
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table, values_table
 
@@ -117,9 +117,14 @@ def _hour_start(ts: Column) -> Column:
 # ---------------------------------------------------------------------------------------
 
 
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw ``access_lines`` table, spread over the task slots if it arrives in few splits."""
+    return spread_over_slots(read_table(spark, root, "access_lines"))
+
+
 def access_log_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Roll-up of every delivered access-log line by (ip, user, request)."""
-    return rollup(read_table(spark, root, "access_lines"))
+    return rollup(read_lines(spark, root))
 
 
 def rollup_from_path(spark: SparkSession, path: str | None = None) -> DataFrame:
@@ -140,7 +145,7 @@ def parse_table(raw: DataFrame) -> DataFrame:
 def access_log_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse each distinct line and write the parsed table; returns the written table."""
     out = out or f"{run_dir(spark, 'access_log_parse')}/parsed"
-    write_table(parse_table(read_table(spark, root, "access_lines")), out)
+    write_table(parse_table(read_lines(spark, root)), out)
     return spark.read.parquet(out)
 
 
@@ -157,7 +162,7 @@ def quarantine_table(raw: DataFrame) -> DataFrame:
 def access_log_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write rejected lines to a quarantine table; returns the written table."""
     out = out or f"{run_dir(spark, 'access_log_quarantine')}/quarantine"
-    write_table(quarantine_table(read_table(spark, root, "access_lines")), out)
+    write_table(quarantine_table(read_lines(spark, root)), out)
     return spark.read.parquet(out)
 
 
@@ -266,7 +271,7 @@ def arrival_delay(raw: DataFrame) -> DataFrame:
 
 def _on_table(fn):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return fn(read_table(spark, root, "access_lines"))
+        return fn(read_lines(spark, root))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.aggregate import dedupe_by_key
-from quarry.plans.access_logs import rollup
+from quarry.plans.access_logs import read_lines, rollup
 from quarry.session import run_dir
-from quarry.sources.tables import read_table
 
 LINE_COLUMNS = ["line_id", "source_host", "received_at", "line"]
 ROLLUP_KEYS = ["ip", "user", "request"]
@@ -151,10 +150,10 @@ def _latest_rollup(spark: SparkSession, target: str, done: dict[str, int]) -> Da
 def access_log_dedup_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge every day of access lines into a target table keyed by line id."""
     target = target or f"{run_dir(spark, 'access_log_dedup_merge')}/target"
-    return dedup_merge(spark, read_table(spark, root, "access_lines"), target)
+    return dedup_merge(spark, read_lines(spark, root), target)
 
 
 def access_log_rollup_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge every day of access lines into a persistent roll-up table."""
     target = target or f"{run_dir(spark, 'access_log_rollup_merge')}/target"
-    return rollup_merge(spark, read_table(spark, root, "access_lines"), target)
+    return rollup_merge(spark, read_lines(spark, root), target)

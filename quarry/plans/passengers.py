@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import passengers as pf
 from quarry.operators.evaluate import area_under_roc
-from quarry.session import run_dir, spread_for_training, table_path
+from quarry.session import run_dir, spread_over_slots, table_path
 from quarry.sources.sinks import write_single_csv, write_table
 from quarry.sources.tables import read_passengers
 
@@ -243,7 +243,7 @@ def survival_cv(
     feats = feature_table(train, test)
     vectors, maps = feature_vectors(feats, category_index(feats))
     data = with_nominal_metadata(vectors, maps, max_bins=min(max_bins)).withColumn("fold", _fold(F.col("PassengerId"), folds, seed))
-    training = spread_for_training(data.where(F.col("dataset") == "train")).persist()
+    training = spread_over_slots(data.where(F.col("dataset") == "train")).persist()
     forest = RandomForestClassifier(numTrees=20, seed=seed, featuresCol="vec", labelCol="label")
     grid = (
         ParamGridBuilder()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import libsvm_columns
 from quarry.operators import classify
 from quarry.operators.evaluate import accuracy, confusion
-from quarry.session import run_dir, spread_for_training
+from quarry.session import run_dir, spread_over_slots
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 from quarry.plans.text import side_of
@@ -73,7 +73,7 @@ def forest_train_score(train: DataFrame, score: DataFrame, num_trees: int = 3, m
     to_index = F.create_map(*[F.lit(x) for i, v in enumerate(labels) for x in (float(v), float(i))])
     to_label = F.array(*[F.lit(float(v)) for v in labels])
     train_vec = classify.with_feature_vector(tr.select(to_index[F.col("label")].alias("label"), "indices", "values"), width)
-    train_vec = spread_for_training(train_vec.select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    train_vec = spread_over_slots(train_vec.select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
     model = classify.fit_forest(train_vec, num_trees, max_depth, 32, "gini", "sqrt", seed)
     train_vec.unpersist()
     sc = classify.with_feature_vector(valid_lines(score), width).select("line_id", "label", "features")
@@ -146,9 +146,13 @@ def feature_totals(train: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spread_over_slots(read_table(spark, root, name))
+
+
 def libsvm_parse(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Parsed and validated lines of both LibSVM tables; invalid lines are also quarantined."""
-    tr, sc = read_table(spark, root, "sparse_train"), read_table(spark, root, "sparse_score")
+    tr, sc = _table(spark, root, "sparse_train"), _table(spark, root, "sparse_score")
     quarantine_path = quarantine_path or f"{run_dir(spark, 'libsvm_parse')}/quarantine"
     quarantine(tr, f"{quarantine_path}/train")
     quarantine(sc, f"{quarantine_path}/score")
@@ -160,23 +164,23 @@ def libsvm_parse(spark: SparkSession, root: str, quarantine_path: str | None = N
 def sparse_forest_train_score(spark: SparkSession, root: str) -> DataFrame:
     """Three-tree hard-voting forest trained on one LibSVM table and applied to the other."""
     q = f"{run_dir(spark, 'forest_train_score')}/quarantine"
-    return forest_train_score(read_table(spark, root, "sparse_train"), read_table(spark, root, "sparse_score"), quarantine_path=q)
+    return forest_train_score(_table(spark, root, "sparse_train"), _table(spark, root, "sparse_score"), quarantine_path=q)
 
 
 def sparse_naive_bayes_holdout(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """60/40 holdout accuracy of Naive Bayes, with a saved and reloaded model."""
     model_path = model_path or f"{run_dir(spark, 'naive_bayes_holdout')}/model"
-    return naive_bayes_holdout(read_table(spark, root, "sparse_train"), model_path)
+    return naive_bayes_holdout(_table(spark, root, "sparse_train"), model_path)
 
 
 def sparse_naive_bayes_model(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes log priors and log likelihoods fitted on all valid training lines."""
-    return naive_bayes_model(read_table(spark, root, "sparse_train"))
+    return naive_bayes_model(_table(spark, root, "sparse_train"))
 
 
 def sparse_naive_bayes_predict(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes predictions for every valid scoring line."""
-    return naive_bayes_scores(read_table(spark, root, "sparse_train"), read_table(spark, root, "sparse_score"))
+    return naive_bayes_scores(_table(spark, root, "sparse_train"), _table(spark, root, "sparse_score"))
 
 
 def sparse_naive_bayes_confusion(spark: SparkSession, root: str) -> DataFrame:
@@ -186,4 +190,4 @@ def sparse_naive_bayes_confusion(spark: SparkSession, root: str) -> DataFrame:
 
 def sparse_feature_totals(spark: SparkSession, root: str) -> DataFrame:
     """Usage and totals of each feature index over valid training lines."""
-    return feature_totals(read_table(spark, root, "sparse_train"))
+    return feature_totals(_table(spark, root, "sparse_train"))

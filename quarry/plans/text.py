@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import BLANK_LINE, is_blank, space_tokens, whitespace_tokens
 from quarry.operators.ordering import top_k
 from quarry.operators.sketches import heavy_hitters
+from quarry.session import spread_over_slots
 from quarry.sources.tables import read_table
 
 
@@ -96,7 +97,7 @@ def split_sides(df: DataFrame, keys: list[str], weight: float = 0.6, seed: int =
 
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "corpus_lines")
+    return spread_over_slots(read_table(spark, root, "corpus_lines"))
 
 
 def weighted_word_count(spark: SparkSession, root: str) -> DataFrame:

@@ -48,12 +48,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned over the cluster's task slots when it has fewer partitions.
+def spread_over_slots(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin over the cluster's task slots when it has fewer partitions.
 
-    Multi-pass fits (forests, k-means, mixtures, cross-validation) read their input once per
-    iteration, so an input that arrives as one or two splits would keep most cores idle for
-    every pass.  Inputs that already have enough partitions are left as they are.
+    CPU-heavy per-row work (regex parsing of raw lines) and multi-pass fits (forests,
+    k-means, mixtures, cross-validation) would otherwise run on as many cores as the input
+    has splits; a small file read as one or two splits keeps most cores idle.  Inputs that
+    already have at least one partition per slot (any large table) are left untouched, so
+    this never adds a shuffle at scale.
     """
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism
