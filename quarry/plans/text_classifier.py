@@ -70,7 +70,7 @@ def text_classifier_cv(spark: SparkSession, root: str, model_path: str | None =
     """
     model, _ = tune(read_table(spark, root, "text_train"))
     if model_path:
-        model.bestModel.write().overwrite().save(model_path)
+        model.bestModel.write().save(model_path)
     return score(model.bestModel, read_table(spark, root, "text_score"), keep_text=True)
 
 
@@ -109,7 +109,7 @@ def saved_classifier(spark: SparkSession, root: str, model_path: str) -> Pipelin
         return PipelineModel.load(model_path)
     except Exception:
         model, _ = tune(read_table(spark, root, "text_train"))
-        model.bestModel.write().overwrite().save(model_path)
+        model.bestModel.write().save(model_path)
         return PipelineModel.load(model_path)
 
 

@@ -195,7 +195,7 @@ def kmeans_stream_assign(spark: SparkSession, root: str, model_path: str | None
     if model_path is None:
         model_path = f"{work}/model"
         points = dense.valid_points(spark.read.parquet(table_path(root, "dense_points")))
-        dense.fit_kmeans_model(points, 4, 30, 42).write().overwrite().save(model_path)
+        dense.fit_kmeans_model(points, 4, 30, 42).write().save(model_path)
     run_to_end(start_kmeans_assign(spark, table_path(root, "dense_points"), model_path, f"{work}/out", f"{work}/checkpoint"))
     return read_epochs(spark, f"{work}/out/assignments", "point_id bigint, cluster int, distance double")
 
