@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import passengers as pf
 from quarry.operators.evaluate import area_under_roc
-from quarry.session import run_dir, spread_over_slots, table_path
+from quarry.session import run_dir, table_path
 from quarry.sources.sinks import write_single_csv, write_table
 from quarry.sources.tables import read_passengers
 
@@ -27,6 +27,9 @@ NUMERIC_FEATURES = ["Age", "SibSp", "Parch", "Fare", "FamilySize"]
 CATEGORICAL_FEATURES = ["Pclass", "Sex", "Embarked", "Title"]
 LABEL = "Survived"
 
+# Training sets up to this many rows are tuned from a single partition (see survival_cv).
+SMALL_TRAINING_ROWS = 200_000
+
 
 def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Both passenger tables under ``root`` with their declared schemas."""
@@ -243,7 +246,12 @@ def survival_cv(
     feats = feature_table(train, test)
     vectors, maps = feature_vectors(feats, category_index(feats))
     data = with_nominal_metadata(vectors, maps, max_bins=min(max_bins)).withColumn("fold", _fold(F.col("PassengerId"), folds, seed))
-    training = spread_over_slots(data.where(F.col("dataset") == "train")).persist()
+    cached = data.where(F.col("dataset") == "train").persist()
+    training = cached
+    if cached.count() <= SMALL_TRAINING_ROWS:
+        # Many small fits run side by side: task start-up dominates, so each fit reads one
+        # partition; large training sets keep their partitioning.
+        training = training.coalesce(1)
     forest = RandomForestClassifier(numTrees=20, seed=seed, featuresCol="vec", labelCol="label")
     grid = (
         ParamGridBuilder()
@@ -255,7 +263,7 @@ def survival_cv(
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed)
     model = cv.fit(training)
-    training.unpersist()
+    cached.unpersist()
     labels = {v: k for k, v in maps.get(LABEL, {}).items()}
     to_label = F.create_map(*[F.lit(x) for kv in ((float(i), s) for i, s in labels.items() if s is not None) for x in kv])
     preds = model.transform(data.where(F.col("dataset") == "test")).select(
