@@ -28,9 +28,6 @@ SAMPLE_LINES = [
     '"https://portal.example/home" "Mozilla/5.0 (X11; Linux x86_64)"',
 ]
 
-PARSED_COLUMNS = ["parsed", *logs.FIELDS]
-
-
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``parsed``, the nine log fields, typed ``status``/``bytes`` and ``event_time`` to every row.
 

@@ -32,10 +32,6 @@ def word_count_from_path(spark: SparkSession, path: str, weight: int = 2) -> Dat
     return word_count(spark.read.text(path), "value", weight)
 
 
-def token_lists(df: DataFrame, text: str = "line") -> Column:
-    return whitespace_tokens(F.col(text))
-
-
 def tokenize(df: DataFrame, keys: list[str], text: str = "line") -> DataFrame:
     """Lower-cased white-space tokens of each row, keyed by ``keys``."""
     return df.select(*keys, whitespace_tokens(F.col(text)).alias("tokens"))

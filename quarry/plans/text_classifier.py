@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
-from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 BUCKETS = (10, 100, 1000)
@@ -111,7 +110,3 @@ def saved_classifier(spark: SparkSession, root: str, model_path: str) -> Pipelin
         model, _ = tune(read_table(spark, root, "text_train"))
         model.bestModel.write().save(model_path)
         return PipelineModel.load(model_path)
-
-
-def default_model_path(spark: SparkSession) -> str:
-    return f"{run_dir(spark, 'text_classifier')}/model"
