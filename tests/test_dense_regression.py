@@ -138,3 +138,21 @@ def test_kmeans_elbow_laws(spark, odd):
     pts = np.array([r["vector"] for r in dense.valid_points(read_table(spark, odd, "dense_points")).collect()])
     assert math.isclose(rows[0]["cost"], float(((pts - pts.mean(axis=0)) ** 2).sum()), rel_tol=1e-9)
     assert all(r["cost"] <= rows[0]["cost"] + 1e-6 for r in rows)
+
+
+def test_mixture_log_likelihood_matches_numpy(spark, odd):
+    from quarry.operators import cluster
+
+    points = dense.valid_points(read_table(spark, odd, "dense_points"))
+    comps = cluster.mixture_components(cluster.fit_gaussian_mixture(cluster.as_vectors(points, "vector"), 2, 42))
+    pts = np.array([r["vector"] for r in points.collect()])
+    dens = np.zeros(len(pts))
+    for c in comps:
+        diff = pts - c["mean"]
+        q = np.einsum("ij,jk,ik->i", diff, np.linalg.inv(c["cov"]), diff)
+        dens += c["weight"] * np.exp(-0.5 * q) / np.sqrt((2 * np.pi) ** 6 * np.linalg.det(c["cov"]))
+    assert math.isclose(cluster.mixture_log_likelihood(points, "vector", comps), float(np.log(dens).sum()), rel_tol=1e-9)
+    rows = {r["k"]: r for r in dense.gaussian_mixture_log_likelihood(spark, odd, ks=(2, 3)).collect()}
+    for k, r in rows.items():
+        p = (k - 1) + 6 * k + 21 * k
+        assert r["points"] == len(pts) and math.isclose(r["bic"], -2 * r["log_likelihood"] + p * math.log(len(pts)))
