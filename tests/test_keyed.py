@@ -55,3 +55,18 @@ def test_sort_by_key_total_order(spark, data_root, dataset):
     assert all(a["hi"] < b["lo"] for a, b in zip(parts, parts[1:]))
     src = spark.read.parquet(f"{data_root}/{dataset}/keyed_pairs.parquet")
     assert out.select("pair_id", "key", "value").exceptAll(src.select("pair_id", "key", "value")).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3, 17])
+def test_results_do_not_depend_on_partitioning(spark, odd, parts):
+    from quarry.plans import access_logs
+
+    pairs = spark.read.parquet(f"{odd}/keyed_pairs.parquet")
+    base = aggregate.sum_by_key(pairs, "key", "value")
+    moved = aggregate.sum_by_key(pairs.repartition(parts), "key", "value")
+    assert base.exceptAll(moved).count() == 0 and moved.exceptAll(base).count() == 0
+    assert aggregate.tree_sum(pairs.repartition(parts), "value", depth=2, fanout=2).first()[0] == aggregate.tree_sum(pairs, "value", depth=1).first()[0]
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet")
+    a = access_logs.rollup(lines)
+    b = access_logs.rollup(lines.repartition(parts))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
