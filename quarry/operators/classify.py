@@ -55,7 +55,12 @@ def fit_forest(
     features: str = "features",
     label: str = "label",
 ) -> RandomForestClassificationModel:
-    """Fit a random forest classifier."""
+    """Fit a random forest classifier.
+
+    Node ids are cached with the training rows and checkpointed every ten levels (into the
+    session's checkpoint folder), so deep trees neither ship the growing trees to every
+    task nor build an ever longer lineage that a lost executor would have to replay.
+    """
     return RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
@@ -65,6 +70,8 @@ def fit_forest(
         seed=seed,
         featuresCol=features,
         labelCol=label,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     ).fit(train)
 
 

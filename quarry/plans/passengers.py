@@ -215,7 +215,8 @@ def passenger_forest_fit_score(spark: SparkSession, root: str, seed: int = 42) -
     data = with_nominal_metadata(vectors, maps, max_bins=32)
     train = data.where(F.col("dataset") == "train")
     model = RandomForestClassifier(
-        numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=seed, featuresCol="vec", labelCol="label"
+        numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=seed, featuresCol="vec", labelCol="label",
+        cacheNodeIds=True, checkpointInterval=10,
     ).fit(train)
     scored = model.transform(data.where(F.col("dataset") == "test"))
     pair = _probability_pair(maps)
@@ -252,7 +253,7 @@ def survival_cv(
         # Many small fits run side by side: task start-up dominates, so each fit reads one
         # partition; large training sets keep their partitioning.
         training = training.coalesce(1)
-    forest = RandomForestClassifier(numTrees=20, seed=seed, featuresCol="vec", labelCol="label")
+    forest = RandomForestClassifier(numTrees=20, seed=seed, featuresCol="vec", labelCol="label", cacheNodeIds=True, checkpointInterval=10)
     grid = (
         ParamGridBuilder()
         .addGrid(forest.maxBins, list(max_bins))
