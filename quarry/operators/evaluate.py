@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,14 +16,15 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
 
 
 def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Rows per (label, prediction) pair that occurs, with the overall accuracy on every row."""
+    """Rows per (label, prediction) pair that occurs, with the overall accuracy on every row.
+
+    The accuracy is a window total over the aggregated pairs (at most classes² rows), so the
+    predictions are computed once.
+    """
     pairs = df.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("lines"))
-    totals = pairs.agg(
-        F.sum("lines").alias("_all"),
-        F.sum(F.when(F.col(label) == F.col(prediction), F.col("lines")).otherwise(0)).alias("_hit"),
-    ).first()
-    acc = (totals["_hit"] / totals["_all"]) if totals["_all"] else None
-    return pairs.withColumn("accuracy", F.lit(acc).cast("double"))
+    everything = Window.partitionBy()
+    hits = F.sum(F.when(F.col(label) == F.col(prediction), F.col("lines")).otherwise(0)).over(everything)
+    return pairs.withColumn("accuracy", (hits / F.sum("lines").over(everything)).cast("double"))
 
 
 def area_under_roc(df: DataFrame, score: str, label: str) -> float | None:
