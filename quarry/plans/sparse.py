@@ -183,6 +183,19 @@ def sparse_naive_bayes_predict(spark: SparkSession, root: str) -> DataFrame:
     return naive_bayes_scores(_table(spark, root, "sparse_train"), _table(spark, root, "sparse_score"))
 
 
+def sparse_naive_bayes_saved_model_scores(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Naive Bayes predictions for the valid scoring lines from a saved and reloaded model.
+
+    The model fitted on all valid training lines is written as a table (one row per class),
+    read back, and applied; predictions equal those of the model before saving.
+    """
+    model_path = model_path or f"{run_dir(spark, 'naive_bayes_saved_model')}/model"
+    write_table(naive_bayes_model(_table(spark, root, "sparse_train")), model_path)
+    reloaded = spark.read.parquet(model_path).collect()
+    lines = valid_lines(_table(spark, root, "sparse_score"))
+    return classify.naive_bayes_predict(lines, reloaded).select("line_id", "label", "prediction")
+
+
 def sparse_naive_bayes_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts and accuracy of the Naive Bayes predictions on the scoring lines."""
     return confusion(sparse_naive_bayes_predict(spark, root))

@@ -106,3 +106,10 @@ def test_forest_beats_majority(spark, sf001):
     majority = train.groupBy("label").count().agg(F.max("count")).first()[0] / train.count()
     assert acc > majority + 0.05
     assert n == sparse.valid_lines(read_table(spark, sf001, "sparse_score")).count()
+
+
+def test_saved_model_scores_equal_fitted_model(spark, odd, workdir):
+    saved = sparse.sparse_naive_bayes_saved_model_scores(spark, odd, model_path=f"{workdir}/nb")
+    direct = sparse.sparse_naive_bayes_predict(spark, odd)
+    assert saved.count() == direct.count()
+    assert saved.exceptAll(direct).count() == 0
