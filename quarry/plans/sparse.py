@@ -57,12 +57,16 @@ def model_width(lines: DataFrame) -> int:
     return int(row[0] or 0)
 
 
-def forest_train_score(train: DataFrame, score: DataFrame, num_trees: int = 3, max_depth: int = 10, seed: int = 42, quarantine_path: str | None = None) -> DataFrame:
+def forest_train_score(
+    train: DataFrame, score: DataFrame, num_trees: int = 3, max_depth: int = 10, seed: int = 42, quarantine_path: str | None = None,
+    soft: bool = False,
+) -> DataFrame:
     """Train a hard-voting forest on valid training lines and label valid scoring lines.
 
     Gini impurity, 32 bins, square-root feature subsets; each tree votes one class and the
     majority wins, ties to the lower class.  Scoring features beyond the training width are
-    ignored.  Rejected lines of both inputs go to ``quarantine_path`` when given.
+    ignored.  Rejected lines of both inputs go to ``quarantine_path`` when given.  With
+    ``soft``, the same model also scores by averaged class probabilities (``soft_prediction``).
     """
     if quarantine_path:
         quarantine(train, f"{quarantine_path}/train")
@@ -78,7 +82,11 @@ def forest_train_score(train: DataFrame, score: DataFrame, num_trees: int = 3, m
     train_vec.unpersist()
     sc = classify.with_feature_vector(valid_lines(score), width).select("line_id", "label", "features")
     voted = classify.hard_vote(model, sc, "_idx", num_classes=max(len(labels), 2))
-    out = voted.select("line_id", "label", F.element_at(to_label, (F.col("_idx") + 1).cast("int")).alias("prediction"))
+    cols = ["line_id", "label", F.element_at(to_label, (F.col("_idx") + 1).cast("int")).alias("prediction")]
+    if soft:
+        voted = model.setPredictionCol("_soft").setRawPredictionCol("_raw").setProbabilityCol("_prob").transform(voted)
+        cols.append(F.element_at(to_label, (F.col("_soft") + 1).cast("int")).alias("soft_prediction"))
+    out = voted.select(*cols)
     tr.unpersist()
     return out
 
@@ -167,6 +175,19 @@ def sparse_forest_train_score(spark: SparkSession, root: str) -> DataFrame:
     return forest_train_score(_table(spark, root, "sparse_train"), _table(spark, root, "sparse_score"), quarantine_path=q)
 
 
+def forest_vote_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Hard (majority of trees) and soft (averaged probabilities) votes of one three-tree forest.
+
+    One row per valid scoring line: ``line_id``, ``label``, ``hard_prediction``,
+    ``soft_prediction`` and ``agree``; the hard vote equals ``forest_train_score``.
+    """
+    both = forest_train_score(_table(spark, root, "sparse_train"), _table(spark, root, "sparse_score"), soft=True)
+    return both.select(
+        "line_id", "label", F.col("prediction").alias("hard_prediction"), "soft_prediction",
+        (F.col("prediction") == F.col("soft_prediction")).alias("agree"),
+    )
+
+
 def sparse_naive_bayes_holdout(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """60/40 holdout accuracy of Naive Bayes, with a saved and reloaded model."""
     model_path = model_path or f"{run_dir(spark, 'naive_bayes_holdout')}/model"

@@ -113,3 +113,13 @@ def test_saved_model_scores_equal_fitted_model(spark, odd, workdir):
     direct = sparse.sparse_naive_bayes_predict(spark, odd)
     assert saved.count() == direct.count()
     assert saved.exceptAll(direct).count() == 0
+
+
+def test_vote_comparison_hard_matches_forest(spark, sf001):
+    cmp = sparse.forest_vote_comparison(spark, sf001)
+    hard = sparse.sparse_forest_train_score(spark, sf001)
+    joined = cmp.join(hard, "line_id")
+    assert joined.count() == hard.count() == cmp.count()
+    assert joined.where(F.col("hard_prediction") != F.col("prediction")).count() == 0
+    assert cmp.where(F.col("agree") != (F.col("hard_prediction") == F.col("soft_prediction"))).count() == 0
+    assert cmp.where(F.col("agree")).count() >= 0.8 * cmp.count()
