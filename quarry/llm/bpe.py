@@ -171,7 +171,11 @@ def decoder(vocabulary: str) -> Callable[[Column | str], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         own = coder(vocabulary)
-        return pa.array([own.decode(x.as_py() or []) for x in ids], type=pa.string())
+        numbers = np.asarray(ids.flatten())
+        sizes = np.diff(np.asarray(ids.offsets)) * np.asarray(ids.is_valid())
+        ends = np.cumsum(sizes).tolist()
+        texts = (own.decode(numbers[end - size : end].tolist()) for size, end in zip(sizes.tolist(), ends))
+        return pa.array(texts, type=pa.string())
 
     return decode
 
