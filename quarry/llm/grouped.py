@@ -1,4 +1,4 @@
-"""Stream whole groups of a partition through one task function."""
+"""Helpers for groups of rows: whole groups within a task, and joins on very frequent keys."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least_rows: int = 1) -> Iterator[pa.Table]:
@@ -36,3 +38,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least_rows: int =
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Start of every run of equal values, and the length of the array."""
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+
+
+def splittable(table: DataFrame, *keys: str) -> DataFrame:
+    """``table`` with its 64-bit keys computed anew, so that a join on them shuffles it once more.
+
+    A table that was just grouped by its keys would be joined where it lies; then Spark cannot
+    split the rows that a very frequent key has on the other side.
+    """
+    return table.withColumns({k: F.col(k).bitwiseXOR(F.lit(0)) for k in keys})

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import Windows, covered, forked, repeated_paths, with_check, with_ranges, word_symbols
+from quarry.llm.grouped import splittable
+from quarry.llm.repeats import Windows, covered, forked, repeated_paths, stored, with_ranges, word_symbols
 from quarry.llm.rolling import Digests, text_slices, word_bounds
 from quarry.sources.tables import read_table
 
@@ -55,26 +56,29 @@ def single_edges(window: int):
     return expand
 
 
-def later_copies(places: DataFrame) -> DataFrame:
-    """The rows of ``places(doc_id, first, path, check, ...)`` whose path also stands at an earlier place."""
-    place = F.struct("doc_id", "first")
-    earliest = places.groupBy("path", "check").agg(F.min(place).alias("origin"), F.max(place).alias("final"))
-    repeated = earliest.where("origin != final").select("path", "check", "origin")
-    return places.join(repeated, ["path", "check"]).where(place > F.col("origin"))
+def first_places(places: DataFrame) -> DataFrame:
+    """Per distinct (path, seed) of ``places``: origin, its first place as a struct, and n, how often it occurs."""
+    place = F.struct("doc_id", "first", "windows")
+    return places.groupBy("path", "seed").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+
+
+def later_copies(places: DataFrame, origins: DataFrame) -> DataFrame:
+    """The ranges (doc_id, first, windows) of ``places`` that come after the origin of their path."""
+    repeated = origins.where("n > 1").select("path", "seed", "origin")
+    copies = places.join(splittable(repeated, "path", "seed"), ["path", "seed"])
+    return copies.where(F.struct("doc_id", "first", "windows") > F.col("origin")).select("doc_id", "first", "windows")
 
 
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Ranges (doc_id, first, windows) of the word windows of ``docs(doc_id, text)`` that also start earlier."""
-    paths = with_check(repeated_paths(docs, Windows(word_symbols, window, GRAM), "passages"))
-    copies = later_copies(paths).select("doc_id", "first", "windows")
-    origins = paths.groupBy("path", "check").agg(
-        F.min(F.struct("doc_id", "first", "windows")).alias("origin"), F.first("seed").alias("seed")
-    )
+    paths = repeated_paths(docs, Windows(word_symbols, window, GRAM), "passages")
+    origins = stored(first_places(paths), "passages")
     branches = forked(origins).select("origin.*", "seed")
     edges = with_ranges(docs, branches, "paths").mapInArrow(
         single_edges(window), "doc_id bigint, first int, path bigint, seed bigint"
     )
-    return copies.union(later_copies(with_check(edges)).select("doc_id", "first", F.lit(1).alias("windows")))
+    edges = edges.withColumn("windows", F.lit(1))
+    return later_copies(paths, origins).union(later_copies(edges, first_places(edges)))
 
 
 CUT = "n_words bigint, n_removed bigint, kept string, text string"

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.grouped import splittable
 from quarry.llm.rolling import Digests, stretches, text_slices, word_bounds
 from quarry.session import run_dir
 
@@ -60,24 +61,27 @@ class Windows:
         return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, PATHS)
 
 
-def repeated_paths(docs: DataFrame, windows: Windows, job: str) -> DataFrame:
-    """The paths whose seed occurs more than once, written to the shared folder to be read several times."""
-    paths = windows.paths(docs)
-    seeds = paths.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    out = run_dir(docs.sparkSession, job)
-    paths.join(seeds, "seed").write.parquet(out)
-    return docs.sparkSession.read.schema(PATHS).parquet(out)
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """``table``, written to a new place in the shared folder, for results that a job reads several times."""
+    out = run_dir(table.sparkSession, job)
+    table.write.parquet(out)
+    return table.sparkSession.read.schema(table.schema).parquet(out)
+
 
+def repeated_paths(docs: DataFrame, windows: Windows, job: str, *more: str) -> DataFrame:
+    """The paths whose seed occurs more than once, stored under ``job``.
 
-def with_check(paths: DataFrame) -> DataFrame:
-    """Add ``check``: (path, check) identifies a path by 128 bits and spreads one seed's paths over all tasks."""
-    return paths.withColumn("check", F.col("path").bitwiseXOR(F.col("seed")))
+    Columns doc_id, first, windows, seed, path, and those named in ``more``.
+    """
+    paths = windows.paths(docs).select("doc_id", "first", "windows", *more, "seed", "path")
+    seeds = paths.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    return stored(paths.join(splittable(seeds, "seed"), "seed"), job)
 
 
 def forked(origins: DataFrame) -> DataFrame:
-    """Of one row per distinct path, those whose seed has at least two different paths."""
-    forks = origins.groupBy("seed").agg(F.count("*").alias("ways")).where("ways > 1").select("seed")
-    return origins.join(forks, "seed")
+    """Of ``origins(path, seed, n, ...)``, one row per distinct path, those whose seed also occurs in another path."""
+    seeds = origins.groupBy("seed").agg(F.sum("n").alias("total"))
+    return origins.join(splittable(seeds, "seed"), "seed").where("n < total")
 
 
 def with_ranges(docs: DataFrame, ranges: DataFrame, into: str) -> DataFrame:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.grouped import whole_groups
-from quarry.llm.repeats import Windows, byte_symbols, covered, forked, repeated_paths, with_check, with_ranges
+from quarry.llm.grouped import splittable, whole_groups
+from quarry.llm.repeats import Windows, byte_symbols, covered, forked, repeated_paths, stored, with_ranges
 from quarry.llm.rolling import Digests, text_slices
 from quarry.sources.tables import read_table
 
@@ -178,19 +178,20 @@ def crowded_windows(blocks: DataFrame, block: int) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, group_size: int = GROUP_SIZE) -> DataFrame:
     """Ranges (doc_id, first, windows) of the byte windows of ``docs(doc_id, text)`` that start anywhere else, too."""
-    paths = with_check(repeated_paths(docs, Windows(byte_symbols, length, GRAM), "substrings"))
+    paths = repeated_paths(docs, Windows(byte_symbols, length, GRAM), "substrings", "anchor")
     place = F.struct("doc_id", "first", "windows", "anchor")
-    origins = paths.groupBy("path", "check").agg(
-        F.min(place).alias("origin"), F.max(place).alias("final"), F.first("seed").alias("seed")
+    origins = paths.groupBy("path", "seed").agg(
+        F.min(place).alias("origin"), F.max(place).alias("final"), F.count("*").alias("n")
     )
-    repeated = origins.where("origin != final").select("path", "check")
-    copies = paths.join(repeated, ["path", "check"]).select("doc_id", "first", "windows")
+    origins = stored(origins, "substrings")
+    repeated = origins.where("origin != final").select("path", "seed")
+    copies = paths.join(splittable(repeated, "path", "seed"), ["path", "seed"]).select("doc_id", "first", "windows")
     branches = forked(origins).select("origin.*")
     blocks = with_ranges(docs, branches, "paths").mapInArrow(
         cut_blocks(length, BLOCK), "doc_id bigint, at int, core bigint, left binary, right binary"
     )
     sizes = blocks.groupBy("core").agg(F.count("*").alias("blocks")).where("blocks > 1")
-    shared = blocks.join(sizes, "core")
+    shared = blocks.join(splittable(sizes, "core"), "core")
     few = shared.where(F.col("blocks") <= group_size).drop("blocks").repartition("core")
     few = few.sortWithinPartitions("core", "doc_id", "at")
     found = few.mapInArrow(search_blocks(BLOCK), "doc_id bigint, first int, windows int")
