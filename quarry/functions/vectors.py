@@ -1,6 +1,6 @@
 """Parsing and validation of LibSVM and dense-vector text lines as column expressions.
 
-Validation is a regex over the whole line plus array checks, all evaluated in the JVM;
+Validation is a regex per token plus array checks, all evaluated in the JVM;
 no Python runs per row.  Invalid lines are flagged rather than dropped so callers can
 quarantine them.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with optional fraction (or a bare fraction), optional exponent.
 DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
-_LIBSVM_LINE = rf"^{DECIMAL}(?: \d+:{DECIMAL})*\z"
+_LABEL = rf"^{DECIMAL}\z"
+_PAIR = rf"^\d+:{DECIMAL}\z"
 _TRAILING_WS = r"[ \t\n\x0B\f\r]+\z"
 
 
@@ -27,9 +28,10 @@ def libsvm_columns(line: Column, checked: Column | None = None) -> dict[str, Col
     flag, to reuse it instead of re-evaluating the checks.
     """
     text = F.regexp_replace(line, _TRAILING_WS, "")
-    shape_ok = text.rlike(_LIBSVM_LINE)
     tokens = F.split(text, " ", -1)
     pairs = F.slice(tokens, 2, 1 << 30)
+    # token by token: one pattern over a whole line would need a stack as deep as the line is long
+    shape_ok = F.element_at(tokens, 1).rlike(_LABEL) & F.forall(pairs, lambda p: p.rlike(_PAIR))
     indices = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
     values = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
     label = F.element_at(tokens, 1).try_cast("double")

@@ -79,5 +79,4 @@ def dedupe_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     Select only the columns you need before calling this: the shuffle then carries those
     columns, not whole raw rows.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct()

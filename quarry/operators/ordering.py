@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 
 def sort_by_key(df: DataFrame, key: str, partitions: int = 4, position: str | None = "position") -> DataFrame:
     """All rows in ascending ``key`` order (binary string order, nulls first) over ``partitions`` range partitions.
@@ -17,7 +18,7 @@ def sort_by_key(df: DataFrame, key: str, partitions: int = 4, position: str | No
     the range boundaries can fall inside a block of equal keys: a key holding a third of
     the rows is spread over several partitions instead of filling one.  When ``position``
     is given, each row also gets its 1-based place in the total order.  Positions are computed without funnelling rows through one task:
-    the range-partitioned data is persisted, its per-partition row counts (one number per
+    the range-partitioned data is written to the checkpoint folder, its per-partition row counts (one number per
     partition) give each partition's starting offset, and each row adds its index inside
     its partition (the low bits of ``monotonically_increasing_id``).
     """
@@ -25,7 +26,8 @@ def sort_by_key(df: DataFrame, key: str, partitions: int = 4, position: str | No
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     if position is None:
         return ranged
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = checkpointed(tagged)
     counts = (
         tagged.groupBy((F.col("_mid") / F.lit(1 << 33)).cast("long").alias("_part"))
         .agg(F.count(F.lit(1)).alias("_n"))

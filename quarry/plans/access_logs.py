@@ -16,7 +16,7 @@ from quarry.functions import logs
 from quarry.operators.aggregate import dedupe_by_key
 from quarry.operators.ordering import top_k
 from quarry.operators.sketches import heavy_hitters
-from quarry.session import run_dir, spread_over_slots
+from quarry.session import run_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table, values_table
 
@@ -116,7 +116,7 @@ def _hour_start(ts: Column) -> Column:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw ``access_lines`` table, spread over the task slots if it arrives in few splits."""
-    return spread_over_slots(read_table(spark, root, "access_lines"))
+    return read_table(spark, root, "access_lines")
 
 
 def access_log_rollup(spark: SparkSession, root: str) -> DataFrame:

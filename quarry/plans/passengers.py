@@ -9,6 +9,8 @@ row-sized reaches the driver.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import passengers as pf
 from quarry.operators.evaluate import area_under_roc
-from quarry.session import run_dir, table_path
+from quarry.session import checkpointed, run_dir, table_path
 from quarry.sources.sinks import write_single_csv, write_table
 from quarry.sources.tables import read_passengers
 
@@ -27,9 +29,6 @@ NUMERIC_FEATURES = ["Age", "SibSp", "Parch", "Fare", "FamilySize"]
 CATEGORICAL_FEATURES = ["Pclass", "Sex", "Embarked", "Title"]
 LABEL = "Survived"
 
-# Training sets up to this many rows are tuned from a single partition (see survival_cv).
-SMALL_TRAINING_ROWS = 200_000
-
 
 def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Both passenger tables under ``root`` with their declared schemas."""
@@ -100,51 +99,45 @@ def category_index(features: DataFrame) -> DataFrame:
     return counts.select("feature", "value", "frequency", (F.row_number().over(w) - 1).cast("int").alias("idx"))
 
 
-def _index_maps(index: DataFrame, max_values: int = 100000) -> dict[str, dict]:
-    rows = index.collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{len(rows)} categorical values exceed the vocabulary limit of {max_values}")
-    maps: dict[str, dict] = {}
-    for r in rows:
-        maps.setdefault(r["feature"], {})[r["value"]] = int(r["idx"])
-    return maps
-
+class Categories(NamedTuple):
+    """Number of values of each categorical feature, and the index of each label value."""
 
-def _lookup(value: Column, mapping: dict) -> Column:
-    known = {k: v for k, v in mapping.items() if k is not None}
-    null_idx = mapping.get(None, len(known))
-    if not known:
-        return F.lit(float(null_idx))
-    m = F.create_map(*[F.lit(x) for kv in known.items() for x in kv])
-    return F.when(value.isNull(), F.lit(float(null_idx))).otherwise(F.try_element_at(m, value).cast("double"))
+    sizes: dict[str, int]
+    labels: dict[str | None, int]
 
 
-def feature_vectors(features: DataFrame, index: DataFrame) -> tuple[DataFrame, dict]:
+def feature_vectors(features: DataFrame, index: DataFrame) -> tuple[DataFrame, Categories]:
     """Nine-number feature arrays (five numeric, four category indices) and the label index.
 
-    Returns the frame (``PassengerId``, ``dataset``, ``label``, ``features``) and the index
-    maps used, so callers can translate label indices back to survival values.
+    Category values are looked up by joins with ``index``, so their number is not limited; only
+    their counts and the label's values reach the driver.
     """
-    maps = _index_maps(index)
+    index = checkpointed(index)
+    sizes = {r["feature"]: r["n"] for r in index.groupBy("feature").agg(F.count("*").alias("n")).collect()}
+    labels = {r["value"]: r["idx"] for r in index.where(F.col("feature") == LABEL).collect()}
+    for c in CATEGORICAL_FEATURES:
+        places = index.where(F.col("feature") == c).select(F.col("value").alias(f"{c} value"), F.col("idx").alias(f"{c} index"))
+        features = features.join(places, F.col(c).cast("string").eqNullSafe(F.col(f"{c} value")), "left")
     nums = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_FEATURES]
-    cats = [_lookup(F.col(c).cast("string"), maps.get(c, {})) for c in CATEGORICAL_FEATURES]
-    label = F.when(F.col("dataset") == "train", _lookup(F.col(LABEL).cast("string"), maps.get(LABEL, {})))
-    out = features.select("PassengerId", "dataset", label.alias("label"), F.array(*nums, *cats).alias("features"))
-    return out, maps
+    cats = [F.col(f"{c} index").cast("double") for c in CATEGORICAL_FEATURES]
+    value = F.col(LABEL).cast("string")
+    label = F.coalesce(*(F.when(value.eqNullSafe(F.lit(v)), float(i)) for v, i in labels.items()), F.lit(None).cast("double"))
+    label = F.when(F.col("dataset") == "train", label)
+    return features.select("PassengerId", "dataset", label.alias("label"), F.array(*nums, *cats).alias("features")), Categories(sizes, labels)
 
 
-def with_nominal_metadata(df: DataFrame, maps: dict, max_bins: int, array_col: str = "features", out: str = "vec") -> DataFrame:
+def with_nominal_metadata(df: DataFrame, categories: Categories, array_col: str = "features", out: str = "vec") -> DataFrame:
     """Add ``out`` as a vector whose categorical positions carry nominal ML attributes.
 
-    Tree learners then split those positions by category instead of by threshold.  A
-    category with more values than ``max_bins`` is left continuous.
+    Tree learners then split those positions by category instead of by threshold, and refuse a
+    category with more values than their ``maxBins``.
     """
     numeric = [{"idx": i, "name": c} for i, c in enumerate(NUMERIC_FEATURES)]
     nominal = []
     for j, c in enumerate(CATEGORICAL_FEATURES):
         idx = len(NUMERIC_FEATURES) + j
-        size = max(maps.get(c, {}).values(), default=-1) + 1
-        if 2 <= size <= max_bins:
+        size = categories.sizes.get(c, 0)
+        if size >= 2:
             nominal.append({"idx": idx, "name": c, "num_vals": size})
         else:
             numeric.append({"idx": idx, "name": c})
@@ -156,13 +149,8 @@ def with_nominal_metadata(df: DataFrame, maps: dict, max_bins: int, array_col: s
     return df.withColumn(out, F.when(col.isNotNull(), array_to_vector(col)).alias(out, metadata=meta))
 
 
-def _survived_index(maps: dict) -> tuple[int | None, int | None]:
-    lab = maps.get(LABEL, {})
-    return lab.get("0"), lab.get("1")
-
-
-def _probability_pair(maps: dict, prob: str = "probability") -> Column:
-    i0, i1 = _survived_index(maps)
+def _probability_pair(categories: Categories, prob: str = "probability") -> Column:
+    i0, i1 = categories.labels.get("0"), categories.labels.get("1")
     p = vector_to_array(F.col(prob))
     p0 = p[i0] if i0 is not None else F.lit(0.0)
     p1 = p[i1] if i1 is not None else F.lit(0.0)
@@ -211,15 +199,16 @@ def passenger_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 def passenger_forest_fit_score(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Survival probabilities of test passengers from one seeded 20-tree forest (depth 5, Gini)."""
     feats = feature_table(*load(spark, root))
-    vectors, maps = feature_vectors(feats, category_index(feats))
-    data = with_nominal_metadata(vectors, maps, max_bins=32)
-    train = data.where(F.col("dataset") == "train")
+    vectors, categories = feature_vectors(feats, category_index(feats))
+    data = with_nominal_metadata(vectors, categories)
+    train = data.where(F.col("dataset") == "train").persist()
     model = RandomForestClassifier(
         numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=seed, featuresCol="vec", labelCol="label",
         cacheNodeIds=True, checkpointInterval=10,
     ).fit(train)
+    train.unpersist()
     scored = model.transform(data.where(F.col("dataset") == "test"))
-    pair = _probability_pair(maps)
+    pair = _probability_pair(categories)
     return scored.select("PassengerId", pair.alias("probability")).select(
         "PassengerId", "probability", F.when(F.col("probability")[1] > 0.5, 1).otherwise(0).alias("prediction")
     )
@@ -245,14 +234,9 @@ def survival_cv(
     one headered CSV file when ``output`` is given.
     """
     feats = feature_table(train, test)
-    vectors, maps = feature_vectors(feats, category_index(feats))
-    data = with_nominal_metadata(vectors, maps, max_bins=min(max_bins)).withColumn("fold", _fold(F.col("PassengerId"), folds, seed))
+    vectors, categories = feature_vectors(feats, category_index(feats))
+    data = with_nominal_metadata(vectors, categories).withColumn("fold", _fold(F.col("PassengerId"), folds, seed))
     cached = data.where(F.col("dataset") == "train").persist()
-    training = cached
-    if cached.count() <= SMALL_TRAINING_ROWS:
-        # Many small fits run side by side: task start-up dominates, so each fit reads one
-        # partition; large training sets keep their partitioning.
-        training = training.coalesce(1)
     forest = RandomForestClassifier(numTrees=20, seed=seed, featuresCol="vec", labelCol="label", cacheNodeIds=True, checkpointInterval=10)
     grid = (
         ParamGridBuilder()
@@ -261,11 +245,11 @@ def survival_cv(
         .addGrid(forest.impurity, list(impurity))
         .build()
     )
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed)
-    model = cv.fit(training)
+    model = cv.fit(cached)
     cached.unpersist()
-    labels = {v: k for k, v in maps.get(LABEL, {}).items()}
+    labels = {v: k for k, v in categories.labels.items()}
     to_label = F.create_map(*[F.lit(x) for kv in ((float(i), s) for i, s in labels.items() if s is not None) for x in kv])
     preds = model.transform(data.where(F.col("dataset") == "test")).select(
         "PassengerId", F.coalesce(F.try_element_at(to_label, F.col("prediction")), F.lit("0")).alias(LABEL)

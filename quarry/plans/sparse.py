@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import libsvm_columns
 from quarry.operators import classify
 from quarry.operators.evaluate import accuracy, confusion
-from quarry.session import run_dir, spread_over_slots
+from quarry.session import run_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 from quarry.plans.text import side_of
@@ -77,7 +77,7 @@ def forest_train_score(
     to_index = F.create_map(*[F.lit(x) for i, v in enumerate(labels) for x in (float(v), float(i))])
     to_label = F.array(*[F.lit(float(v)) for v in labels])
     train_vec = classify.with_feature_vector(tr.select(to_index[F.col("label")].alias("label"), "indices", "values"), width)
-    train_vec = spread_over_slots(train_vec.select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    train_vec = train_vec.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     model = classify.fit_forest(train_vec, num_trees, max_depth, 32, "gini", "sqrt", seed)
     train_vec.unpersist()
     sc = classify.with_feature_vector(valid_lines(score), width).select("line_id", "label", "features")
@@ -155,7 +155,7 @@ def feature_totals(train: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread_over_slots(read_table(spark, root, name))
+    return read_table(spark, root, name)
 
 
 def libsvm_parse(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:

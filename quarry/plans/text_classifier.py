@@ -46,7 +46,7 @@ def tune(train: DataFrame, folds: int = 2, seed: int = 42, parallelism: int = 6)
     cv = CrossValidator(
         estimator=pipe,
         estimatorParamMaps=settings,
-        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0),
         numFolds=folds,
         foldCol="fold",
         parallelism=parallelism,

@@ -48,18 +48,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_over_slots(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin over the cluster's task slots when it has fewer partitions.
-
-    CPU-heavy per-row work (regex parsing of raw lines) and multi-pass fits (forests,
-    k-means, mixtures, cross-validation) would otherwise run on as many cores as the input
-    has splits; a small file read as one or two splits keeps most cores idle.  Inputs that
-    already have at least one partition per slot (any large table) are left untouched, so
-    this never adds a shuffle at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(slots) if parts < slots else df
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder; what follows does not depend on how it was made or on any executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -55,7 +55,11 @@ def test_category_index_small_input(spark):
 def test_feature_vectors_follow_index(spark, odd):
     feats = ps.feature_table(*ps.load(spark, odd))
     index = ps.category_index(feats)
-    vectors, maps = ps.feature_vectors(feats, index)
+    vectors, categories = ps.feature_vectors(feats, index)
+    maps = {c: {} for c in (*ps.CATEGORICAL_FEATURES, "Survived")}
+    for r in index.collect():
+        maps[r["feature"]][r["value"]] = r["idx"]
+    assert categories.labels == maps["Survived"]
     rows = {r["PassengerId"]: r for r in feats.collect()}
     for v in vectors.collect():
         f = rows[v["PassengerId"]]
@@ -75,8 +79,8 @@ def test_forest_probabilities_and_holdout_accuracy(spark, sf001):
         p = r["probability"]
         assert abs(sum(p) - 1) < 1e-9 and all(0 <= x <= 1 for x in p) and r["prediction"] == int(p[1] > 0.5)
     feats = ps.feature_table(*ps.load(spark, sf001))
-    vectors, maps = ps.feature_vectors(feats, ps.category_index(feats))
-    data = ps.with_nominal_metadata(vectors.where("dataset = 'train'"), maps, 32).withColumn("side", side_of(["PassengerId"], 0.8, 1))
+    vectors, categories = ps.feature_vectors(feats, ps.category_index(feats))
+    data = ps.with_nominal_metadata(vectors.where("dataset = 'train'"), categories).withColumn("side", side_of(["PassengerId"], 0.8, 1))
     from pyspark.ml.classification import RandomForestClassifier
 
     model = RandomForestClassifier(numTrees=20, maxDepth=5, seed=42, featuresCol="vec", labelCol="label").fit(data.where("side = 'first'"))
@@ -120,3 +124,13 @@ def test_text_cv_grid(spark, sf001):
     best = max(rows, key=lambda r: r["mean_auc"])
     assert [r for r in rows if r["best"]][0]["mean_auc"] == best["mean_auc"]
     assert all(0 <= r["mean_auc"] <= 1 for r in rows)
+
+
+def test_large_category_stays_a_category(spark):
+    rows = [(i, "train", i % 2, 1.0, 1.0, 1.0, 1.0, 1.0, i % 3, "x", "S", f"title {i % 40}") for i in range(80)]
+    names = ["PassengerId", "dataset", "Survived", *ps.NUMERIC_FEATURES, *ps.CATEGORICAL_FEATURES]
+    feats = spark.createDataFrame(rows, names)
+    vectors, categories = ps.feature_vectors(feats, ps.category_index(feats))
+    assert categories.sizes["Title"] == 40
+    attributes = ps.with_nominal_metadata(vectors, categories).schema["vec"].metadata["ml_attr"]["attrs"]
+    assert {"idx": 8, "name": "Title", "num_vals": 40} in attributes["nominal"]

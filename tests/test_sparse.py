@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.vectors import libsvm_columns
 from quarry.plans import sparse
 from quarry.sources.tables import read_table
 
@@ -123,3 +124,12 @@ def test_vote_comparison_hard_matches_forest(spark, sf001):
     assert joined.where(F.col("hard_prediction") != F.col("prediction")).count() == 0
     assert cmp.where(F.col("agree") != (F.col("hard_prediction") == F.col("soft_prediction"))).count() == 0
     assert cmp.where(F.col("agree")).count() >= 0.8 * cmp.count()
+
+
+def test_very_long_lines_parse(spark):
+    good = "1 " + " ".join(f"{i}:2.5" for i in range(1, 20_001))
+    lines = spark.createDataFrame([(1, good), (2, good + " 20001:x"), (3, good + " 7:1")], "line_id bigint, line string")
+    columns = libsvm_columns(F.col("line"))
+    got = {r["line_id"]: r for r in lines.select("line_id", *(c.alias(n) for n, c in columns.items())).collect()}
+    assert [got[i]["valid"] for i in (1, 2, 3)] == [True, False, False]
+    assert len(got[1]["indices"]) == 20_000 and got[1]["values"][-1] == 2.5
