@@ -126,6 +126,16 @@ def feature_vectors(features: DataFrame, index: DataFrame) -> tuple[DataFrame, C
     return features.select("PassengerId", "dataset", label.alias("label"), F.array(*nums, *cats).alias("features")), Categories(sizes, labels)
 
 
+def training_table(vectors: DataFrame) -> DataFrame:
+    """``vectors`` written to the shared folder in files that Spark sizes by volume.
+
+    Model fits scan the rows many times; read back, they come in as few partitions as their volume asks for.
+    """
+    path = run_dir(vectors.sparkSession, "passenger_vectors")
+    vectors.hint("rebalance").write.parquet(path)
+    return vectors.sparkSession.read.schema(vectors.schema).parquet(path)
+
+
 def with_nominal_metadata(df: DataFrame, categories: Categories, array_col: str = "features", out: str = "vec") -> DataFrame:
     """Add ``out`` as a vector whose categorical positions carry nominal ML attributes.
 
@@ -200,7 +210,7 @@ def passenger_forest_fit_score(spark: SparkSession, root: str, seed: int = 42) -
     """Survival probabilities of test passengers from one seeded 20-tree forest (depth 5, Gini)."""
     feats = feature_table(*load(spark, root))
     vectors, categories = feature_vectors(feats, category_index(feats))
-    data = with_nominal_metadata(vectors, categories)
+    data = with_nominal_metadata(training_table(vectors), categories)
     train = data.where(F.col("dataset") == "train").persist()
     model = RandomForestClassifier(
         numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=seed, featuresCol="vec", labelCol="label",
@@ -235,7 +245,7 @@ def survival_cv(
     """
     feats = feature_table(train, test)
     vectors, categories = feature_vectors(feats, category_index(feats))
-    data = with_nominal_metadata(vectors, categories).withColumn("fold", _fold(F.col("PassengerId"), folds, seed))
+    data = with_nominal_metadata(training_table(vectors), categories).withColumn("fold", _fold(F.col("PassengerId"), folds, seed))
     cached = data.where(F.col("dataset") == "train").persist()
     forest = RandomForestClassifier(numTrees=20, seed=seed, featuresCol="vec", labelCol="label", cacheNodeIds=True, checkpointInterval=10)
     grid = (
