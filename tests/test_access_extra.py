@@ -17,16 +17,16 @@ def test_rollup_edge_cases(spark):
         "truncated record",
         '10.0.0.1 - - [01/Mar/2026:00:00:00 +0000]' + tail.format(b="-"),
         '10.0.0.1 - - [01/Mar/2026:00:00:00 +0000]' + tail.format(b=2**40),
-        '10.0.0.1 - "FRED" [01/Mar/2026:00:00:00 +0000]' + tail.format(b=315),
-        '10.0.0.1 - "FRED" [01/Mar/2026:00:00:00 +0000]' + tail.format(b=306),
-        ' 10.0.0.1 - "FRED" [01/Mar/2026:00:00:00 +0000]' + tail.format(b=1),
-        '10.0.0.1 - "FRED" [01/Mar/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 5 "" "agent/1"',
+        '10.0.0.1 - "Mona" [01/Mar/2026:00:00:00 +0000]' + tail.format(b=1200),
+        '10.0.0.1 - "Mona" [01/Mar/2026:00:00:00 +0000]' + tail.format(b=34),
+        ' 10.0.0.1 - "Mona" [01/Mar/2026:00:00:00 +0000]' + tail.format(b=1),
+        '10.0.0.1 - "Mona" [01/Mar/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 5 "" "agent/1"',
     ]
     got = {(r["ip"], r["user"], r["request"]): (r["requests"], r["bytes"]) for r in al.rollup(_raw(spark, lines)).collect()}
     assert got == {
         (None, None, None): (4, 40),
         ("10.0.0.1", "-", "GET /a HTTP/1.1"): (2, 2**40),
-        ("10.0.0.1", '"FRED"', "GET /a HTTP/1.1"): (2, 621),
+        ("10.0.0.1", '"Mona"', "GET /a HTTP/1.1"): (2, 1234),
     }
 
 

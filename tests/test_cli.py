@@ -11,10 +11,10 @@ def test_run_job_writes_table(spark, sf001, workdir):
 def test_word_count_over_text_file(spark, workdir):
     path = f"{workdir}/words.txt"
     with open(path, "w") as fh:
-        fh.write("test \nsds\n")
+        fh.write("red green\ngreen \n")
     out = f"{workdir}/counts"
     assert cli.main(["word-count", "--input", path, "--out", out]) == 0
-    assert {r["word"]: r["total"] for r in spark.read.parquet(out).collect()} == {"test": 2, "sds": 2}
+    assert {r["word"]: r["total"] for r in spark.read.parquet(out).collect()} == {"red": 2, "green": 4}
 
 
 def test_log_rollup_sample_lines(spark, workdir):

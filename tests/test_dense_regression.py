@@ -95,13 +95,13 @@ def brute_sgd(rows, threshold=0.01, rate=0.001, steps=1000):
         s += 1
 
 
-def test_sgd_four_points_and_trace(spark):
-    rows = [(1, 1.0, 4.0, 19.0), (2, 2.0, 5.0, 26.0), (3, 5.0, 1.0, 19.0), (4, 4.0, 2.0, 20.0)]
+def test_sgd_few_points_and_trace(spark):
+    rows = [(1, 0.5, 3.0, 7.0), (2, 6.0, 0.0, 12.0), (3, 2.5, 2.5, 10.5), (4, 1.0, 7.0, 16.0), (5, 3.0, 3.0, 11.0)]
     df = spark.createDataFrame(rows, "point_id bigint, x1 double, x2 double, y double")
     ours = regress.sgd_trace(df, ["x1", "x2"], "y", "point_id")
     want = brute_sgd(rows)
     assert len(ours) == len(want)
-    assert math.isclose(ours[0][2], 1798.0)
+    assert math.isclose(ours[0][2], 7.0**2 + 12.0**2 + 10.5**2 + 16.0**2 + 11.0**2)  # all weights start at zero
     for (s, w, e), (s2, w2, e2) in zip(ours, want):
         assert s == s2 and np.allclose(w, w2, rtol=1e-9) and math.isclose(e, e2, rel_tol=1e-6, abs_tol=1e-9)
 
@@ -118,18 +118,19 @@ def test_sgd_on_table_matches_brute_force(spark, sf001):
     assert len(trace) == len(want) and trace[-1]["w1"] == got["w1"]
 
 
-def test_batch_gd_three_points(spark):
-    df = spark.createDataFrame([(34.9, 534.0), (24.9, 334.0), (12.9, 134.0)], "x double, y double")
+def test_batch_gd_few_points(spark):
+    points = [(3.0, 41.0), (8.5, 77.0), (15.0, 60.0), (23.0, 118.0)]
+    df = spark.createDataFrame(points, "x double, y double")
     line = regress.fit_line_batch_gd(df, "x", "y")
-    xs = np.array([(x - 12.9) / 22.0 for x in (34.9, 24.9, 12.9)])
-    ys = np.array([534.0, 334.0, 134.0])
+    xs = np.array([(x - 3.0) / 20.0 for x, _ in points])
+    ys = np.array([y for _, y in points])
     t0 = t1 = 0.0
     for _ in range(1500):
         r = t0 + t1 * xs - ys
         t0, t1 = t0 - 0.1 * r.mean(), t1 - 0.1 * (r * xs).mean()
     assert math.isclose(line.intercept, t0, rel_tol=1e-9) and math.isclose(line.slope, t1, rel_tol=1e-9)
     pred = df.select(line.predict(F.lit(20.0)).alias("p")).first()["p"]
-    assert math.isclose(pred, t0 + t1 * (20.0 - 12.9) / 22.0, rel_tol=1e-9)
+    assert math.isclose(pred, t0 + t1 * (20.0 - 3.0) / 20.0, rel_tol=1e-9)
 
 
 def test_kmeans_elbow_laws(spark, odd):

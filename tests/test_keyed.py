@@ -7,8 +7,8 @@ from quarry.sources.tables import integer_range, values_table
 
 
 def test_sum_by_key_small_input(spark):
-    df = values_table(spark, [(1, 3), (1, 2), (1, 4), (2, 3)], "key int, value int", partitions=2)
-    assert {(r[0], r[1]) for r in aggregate.sum_by_key(df, "key", "value").collect()} == {(1, 9), (2, 3)}
+    df = values_table(spark, [(7, 10), (5, -4), (7, 1), (7, 0), (5, 6), (9, 8)], "key int, value int", partitions=3)
+    assert {(r[0], r[1]) for r in aggregate.sum_by_key(df, "key", "value").collect()} == {(7, 11), (5, 2), (9, 8)}
 
 
 def test_sum_by_key_wide_values_and_null_groups(spark):
@@ -20,7 +20,7 @@ def test_sum_by_key_wide_values_and_null_groups(spark):
 
 @pytest.mark.parametrize("depth", [1, 2, 3])
 def test_tree_sum_range_and_empty(spark, depth):
-    assert aggregate.tree_sum(integer_range(spark, 1, 20, 10), "value", depth=depth).first()[0] == 210
+    assert aggregate.tree_sum(integer_range(spark, -3, 100, 7), "value", depth=depth).first()[0] == 5044
     empty = spark.createDataFrame([], "value int")
     assert aggregate.tree_sum(empty, "value", depth=depth).first()[0] == 0
 
@@ -33,7 +33,8 @@ def test_tree_sum_agrees_with_sum_by_key(spark, data_root, dataset):
 
 
 def test_sort_small_shuffled_input(spark):
-    rows = list(zip("abcdefgh", [0, 0, 3, 6, 0, 0, 3, 6]))
+    rows = [("Zug", 4), ("apple", 9), ("ape", 1), ("bear", 5), ("oak", 2), ("éclair", 7)]
+    rows.sort(key=lambda r: r[0].encode())
     df = values_table(spark, list(reversed(rows)), "key string, value int", partitions=2)
     out = ordering.sort_by_key(df, "key", 4)
     assert out.rdd.getNumPartitions() == 4

@@ -34,9 +34,9 @@ def test_tokenize_matches_ml_tokenizer(spark, data_root, dataset):
 
 
 def test_weighted_word_count_sample_lines(spark):
-    lines = spark.createDataFrame([("test ",), ("sds",)], "line string")
+    lines = spark.createDataFrame([("red green",), ("green ",)], "line string")
     got = {r["word"]: r["total"] for r in text.word_count(lines, weight=2).collect()}
-    assert got == {"test": 2, "sds": 2}
+    assert got == {"red": 2, "green": 4}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
