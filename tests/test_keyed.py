@@ -71,3 +71,24 @@ def test_results_do_not_depend_on_partitioning(spark, odd, parts):
     a = access_logs.rollup(lines)
     b = access_logs.rollup(lines.repartition(parts))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_fold_with_different_steps(spark, parts):
+    # Within a partition the count of even values, between partitions their sum; -1 where nothing was counted.
+    rows = [("a", n) for n in range(100)] + [(None, 2), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(parts)
+    even = F.count(F.when(F.col("v") % 2 == 0, 1))
+    largest = aggregate.Fold(F.lit(-1), F.max("v"), F.max)
+    folds = {"even": aggregate.Fold(F.lit(0), even, F.sum), "largest": largest}
+    assert set(map(tuple, aggregate.fold_by_key(df, "k", folds).collect())) == {("a", 50, 99), (None, 1, 2), ("b", 0, -1)}
+    for depth in (1, 2, 3):
+        assert tuple(aggregate.tree_fold(df, folds, depth, fanout=2).first()) == (51, 99)
+    assert tuple(aggregate.tree_fold(df.limit(0), folds).first()) == (0, -1)
+
+
+def test_standardize_close_large_values(spark):
+    top = 2**31 - 1
+    df = spark.createDataFrame([("a", top), ("a", top - 1), ("a", top - 2), ("b", 7), ("c", None)], "k string, v int")
+    got = {(r["k"], r["v"]): (r["mean"], r["stddev"], r["zscore"]) for r in keyed.standardize(df, "k", "v").collect()}
+    assert got[("a", top)] == (top - 1, 1, 1) and got[("b", 7)] == (7, None, None) and got[("c", None)] == (None, None, None)
