@@ -1,11 +1,11 @@
-"""Shared pieces of the streaming jobs: sources, snapshot sinks, running to completion."""
+"""Shared pieces of the streaming jobs: sources, sinks, running to completion."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -22,8 +22,9 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    folder, _, name = path.rpartition("/")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -48,33 +49,54 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def snapshot_writer(output: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that stores each complete result as a new snapshot.
+def changes_writer(output: str, keys: list[str], merge_every: int = 50) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that keeps a keyed table current from an update-mode stream.
 
-    Micro-batch ``e`` writes ``<output>/snapshots/epoch=<e>`` and then records ``e`` in
-    ``<output>/_latest``.  A replayed epoch overwrites its own snapshot with the same rows,
-    and readers follow ``_latest``, so they never see a half-written result.
+    Each micro-batch appends only the keys that it changed; every ``merge_every`` micro-batches, the
+    current rows are also written together, so that readers never merge more than that.
+    Nothing is replaced or deleted: readers (``read_current``) follow the last commit row, which is
+    written after the data, and a replayed micro-batch adds rows equal to those of its first run.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/snapshots/epoch={epoch}")
         spark = batch.sparkSession
-        spark.createDataFrame([(int(epoch),)], "epoch bigint").coalesce(1).write.mode("overwrite").json(f"{output}/_latest")
+        batch.write.mode("append").parquet(f"{output}/changes/epoch={epoch}")
+        last = _last_commit(spark, output)
+        merged = last["merged"] if last else -1
+        if epoch - merged >= merge_every:
+            _current(spark, output, keys, merged, epoch).write.mode("append").parquet(f"{output}/merged/epoch={epoch}")
+            merged = epoch
+        spark.createDataFrame([(epoch, merged)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{output}/commits")
 
     return write
 
 
-def read_snapshot(spark: SparkSession, output: str, schema: str | StructType | None = None) -> DataFrame:
-    """The latest complete snapshot written by ``snapshot_writer`` (empty if none yet)."""
+COMMIT_SCHEMA = "epoch bigint, merged bigint"
+
+
+def _last_commit(spark: SparkSession, output: str) -> Row | None:
+    """The last committed epoch, and the last one whose rows were written together (-1: none)."""
     try:
-        latest = spark.read.schema("epoch bigint").json(f"{output}/_latest").first()
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{output}/commits").orderBy(F.desc("epoch")).first()
     except AnalysisException:
-        latest = None
-    if latest is None:
-        if schema is None:
-            raise FileNotFoundError(f"no snapshot under {output}")
+        return None
+
+
+def _current(spark: SparkSession, output: str, keys: list[str], merged: int, epoch: int) -> DataFrame:
+    """The newest row of each key up to ``epoch``, given that those up to ``merged`` were written together."""
+    rows = spark.read.parquet(f"{output}/changes").where(F.col("epoch").between(merged + 1, epoch))
+    if merged >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{output}/merged").where(F.col("epoch") == merged))
+    values = [c for c in rows.columns if c not in (*keys, "epoch")]
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "epoch").alias(c) for c in values])
+
+
+def read_current(spark: SparkSession, output: str, keys: list[str], schema: str | StructType) -> DataFrame:
+    """The table kept by ``changes_writer`` as of its last commit (empty if there is none yet)."""
+    last = _last_commit(spark, output)
+    if last is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{output}/snapshots/epoch={latest['epoch']}")
+    return _current(spark, output, keys, last["merged"], last["epoch"])
 
 
 def epoch_writer(output: str, split: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.clustering import GaussianMixtureModel, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +26,16 @@ from quarry.operators import cluster
 from quarry.plans import access_logs, dense, text, text_classifier
 from quarry.session import run_dir, table_path
 from quarry.streaming.common import (
+    changes_writer,
     epoch_writer,
     read_epochs,
-    read_snapshot,
+    read_current,
     read_stream,
     run_to_end,
-    snapshot_writer,
     use_rocksdb_state,
 )
 
+ROLLUP_KEYS = ["ip", "user", "request"]
 ROLLUP_SCHEMA = "ip string, user string, request string, requests bigint, bytes bigint"
 WORDS_SCHEMA = "word string, total bigint"
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, requests bigint, bytes bigint"
@@ -63,19 +64,21 @@ def start_rollup(
     Redelivered line ids are dropped by streaming deduplication (state: the ids seen so
     far, kept in RocksDB).  With ``dedup_horizon`` (such as ``"7 days"``), ids are only
     remembered that long past their arrival time, bounding the state; copies arriving later
-    than that would then be counted again, so it is off by default.  Each micro-batch
-    stores the complete roll-up as a new snapshot under ``output``.
+    than that would then be counted again, so it is off by default.  Lines are parsed first, so
+    that deduplication shuffles their keys only.  Each micro-batch stores the keys that it
+    changed under ``output``.
     """
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
     lines = read_stream(spark, source, schema, files_per_batch)
     if dedup_horizon:
-        lines = lines.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["line_id"])
+        keyed = access_logs.rollup_keys(lines.withWatermark("received_at", dedup_horizon), keep=["line_id", "received_at"])
+        keyed = keyed.dropDuplicatesWithinWatermark(["line_id"])
     else:
-        lines = lines.dropDuplicates(["line_id"])
-    keyed = access_logs.rollup_keys(lines.select("line"))
-    agg = keyed.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("requests"), F.sum("b").cast("bigint").alias("bytes"))
-    return _start(agg, checkpoint, once, mode="complete", foreach_batch=snapshot_writer(output))
+        keyed = access_logs.rollup_keys(lines, keep=["line_id"]).dropDuplicates(["line_id"])
+    return _start(
+        access_logs.sum_requests(keyed), checkpoint, once, mode="update", foreach_batch=changes_writer(output, ROLLUP_KEYS)
+    )
 
 
 def start_hourly(
@@ -87,9 +90,35 @@ def start_hourly(
     Lines are parsed, unparsed lines and lines without event time are skipped, and a
     repeated line id counts once.  The watermark trails the latest event time by
     ``lateness``; older lines are dropped as late, and a window is appended to ``output``
-    when the watermark passes its end.  ``control`` is a folder of marker rows (see
-    ``close_hourly``) whose event times only move the watermark.
+    when the watermark passes its end.  ``control`` is a folder of marker rows whose event
+    times only move the watermark.  A stream that ``finish_hourly`` has closed is refused, since every
+    further line would be dropped as late.
+    """
+    if _closed(spark, control):
+        raise ValueError(f"the hourly stream controlled by {control} is closed; start a new one for further lines")
+    return _hourly(spark, source, control, output, checkpoint, once, lateness, files_per_batch)
+
+
+def finish_hourly(
+    spark: SparkSession, source: str, control: str, output: str, checkpoint: str, once: bool = True, lateness: str = "49 hours",
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Close the stream for good: read what is left of the input, then append every open window.
+
+    If it stops halfway, call it again.
     """
+    if not _closed(spark, control):
+        spark.createDataFrame([(None, END_OF_INPUT, 0, True)], MARKER_SCHEMA).coalesce(1).write.mode("append").json(control)
+    return _hourly(spark, source, control, output, checkpoint, once, lateness, files_per_batch)
+
+
+def _closed(spark: SparkSession, control: str) -> bool:
+    return not spark.read.schema(MARKER_SCHEMA).json(control).where("marker").isEmpty()
+
+
+def _hourly(
+    spark: SparkSession, source: str, control: str, output: str, checkpoint: str, once: bool, lateness: str, files_per_batch: int | None
+) -> StreamingQuery:
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
     parsed = access_logs.parse_lines(read_stream(spark, source, schema, files_per_batch))
@@ -107,19 +136,14 @@ def start_hourly(
     return _start(hourly, checkpoint, once, mode="append", path=output)
 
 
-def close_hourly(spark: SparkSession, control: str, at: dt.datetime = END_OF_INPUT) -> None:
-    """Signal end of input: a marker row at event time ``at`` moves the watermark past every window."""
-    spark.createDataFrame([(None, at, 0, True)], MARKER_SCHEMA).coalesce(1).write.mode("append").json(control)
-
-
 def start_word_count(
     spark: SparkSession, source: str, output: str, checkpoint: str, once: bool = True, weight: int = 2, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Weighted word counts of streamed text lines; every micro-batch stores complete counts."""
+    """Weighted word counts of streamed text lines; every micro-batch stores the counts that it changed."""
     use_rocksdb_state(spark)
     schema = spark.read.parquet(source).schema
     counts = text.word_count(read_stream(spark, source, schema, files_per_batch), "line", weight)
-    return _start(counts, checkpoint, once, mode="complete", foreach_batch=snapshot_writer(output))
+    return _start(counts, checkpoint, once, mode="update", foreach_batch=changes_writer(output, ["word"]))
 
 
 def start_kmeans_assign(
@@ -146,6 +170,35 @@ def start_kmeans_assign(
     return _start(tagged, checkpoint, once, foreach_batch=epoch_writer(output, split))
 
 
+def start_mixture_outliers(
+    spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, once: bool = True, limit: float = 4.74,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Flag streamed vectors whose distance from the nearer component of a saved Gaussian mixture exceeds ``limit``.
+
+    Distances are measured in units of the component's covariance (Mahalanobis); in six dimensions one in
+    1000 normally distributed points lies beyond 4.74. Valid points go to ``<output>/points``, malformed
+    lines to ``<output>/quarantine``.
+    """
+    comps = cluster.mixture_components(GaussianMixtureModel.load(model_path))
+    schema = spark.read.parquet(source).schema
+    cols = dense_columns(F.col("line"), dense.WIDTH)
+    raw = read_stream(spark, source, schema, files_per_batch)
+    tagged = raw.select("point_id", "line", cols["valid"].alias("valid"), cols["vector"].alias("vector"))
+
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        squares = F.array(*[cluster.squared_mahalanobis(F.col("vector"), c) for c in comps])
+        points = batch.where("valid").select("point_id", squares.alias("squares")).select(
+            "point_id",
+            (F.array_position("squares", F.array_min("squares")) - 1).cast("int").alias("component"),
+            F.sqrt(F.array_min("squares")).alias("distance"),
+        )
+        points = points.withColumn("outlier", F.col("distance") > limit)
+        return {"points": points, "quarantine": batch.where(~F.col("valid")).select("point_id", "line")}
+
+    return _start(tagged, checkpoint, once, foreach_batch=epoch_writer(output, split))
+
+
 def start_text_scoring(
     spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, once: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
@@ -167,7 +220,7 @@ def access_log_stream_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The access-log roll-up maintained by a stream over the table, one count per line id."""
     work = run_dir(spark, "access_log_stream_rollup")
     run_to_end(start_rollup(spark, table_path(root, "access_lines"), f"{work}/out", f"{work}/checkpoint"))
-    return read_snapshot(spark, f"{work}/out", ROLLUP_SCHEMA)
+    return read_current(spark, f"{work}/out", ROLLUP_KEYS, ROLLUP_SCHEMA)
 
 
 def access_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -177,8 +230,7 @@ def access_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").json(control)
     args = (spark, table_path(root, "access_lines"), control, f"{work}/out", f"{work}/checkpoint")
     run_to_end(start_hourly(*args))
-    close_hourly(spark, control)
-    run_to_end(start_hourly(*args))
+    run_to_end(finish_hourly(*args))
     return spark.read.schema(HOURLY_SCHEMA).parquet(f"{work}/out")
 
 
@@ -186,7 +238,7 @@ def word_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """Weighted word counts maintained by a stream over the corpus lines."""
     work = run_dir(spark, "word_count_stream")
     run_to_end(start_word_count(spark, table_path(root, "corpus_lines"), f"{work}/out", f"{work}/checkpoint"))
-    return read_snapshot(spark, f"{work}/out", WORDS_SCHEMA)
+    return read_current(spark, f"{work}/out", ["word"], WORDS_SCHEMA)
 
 
 def kmeans_stream_assign(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -200,6 +252,16 @@ def kmeans_stream_assign(spark: SparkSession, root: str, model_path: str | None
     return read_epochs(spark, f"{work}/out/assignments", "point_id bigint, cluster int, distance double")
 
 
+def gaussian_mixture_stream_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save a two-component mixture, then stream the dense points past it to flag unusual ones."""
+    work = run_dir(spark, "gaussian_mixture_stream_outliers")
+    points = dense.valid_points(spark.read.parquet(table_path(root, "dense_points")))
+    cluster.fit_gaussian_mixture(cluster.as_vectors(points, "vector"), 2).write().save(f"{work}/model")
+    args = (table_path(root, "dense_points"), f"{work}/model", f"{work}/out", f"{work}/checkpoint")
+    run_to_end(start_mixture_outliers(spark, *args))
+    return read_epochs(spark, f"{work}/out/points", "point_id bigint, component int, distance double, outlier boolean")
+
+
 def text_stream_scoring(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Stream the unlabelled texts through the saved tuned classifier (tuned and saved first if absent)."""
     work = run_dir(spark, "text_stream_scoring")

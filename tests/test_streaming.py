@@ -1,12 +1,13 @@
 """Streaming jobs fed in several files and restarted from their checkpoints."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.plans import dense, merges, text, text_classifier
 from quarry.plans import access_logs as al
 from quarry.streaming import jobs
-from quarry.streaming.common import read_epochs, read_snapshot, run_to_end
+from quarry.streaming.common import changes_writer, read_current, read_epochs, run_to_end
 from quarry.sources.tables import read_table
 from tests.sqlcheck import assert_same, connect
 
@@ -39,7 +40,7 @@ def test_stream_rollup_restart_matches_batch(spark, odd, workdir):
     _feed(spark, parts[2:], src, 2)
     run_to_end(jobs.start_rollup(*args, files_per_batch=1))
     run_to_end(jobs.start_rollup(*args, files_per_batch=1))
-    assert_same(read_snapshot(spark, f"{workdir}/out"), connect(odd), al.DISTINCT_ROLLUP_SQL)
+    assert_same(read_current(spark, f"{workdir}/out", jobs.ROLLUP_KEYS, jobs.ROLLUP_SCHEMA), connect(odd), al.DISTINCT_ROLLUP_SQL)
 
 
 def test_word_count_stream_restart_matches_batch(spark, odd, workdir):
@@ -50,7 +51,7 @@ def test_word_count_stream_restart_matches_batch(spark, odd, workdir):
     run_to_end(jobs.start_word_count(*args))
     _feed(spark, parts[1:], src, 2)
     run_to_end(jobs.start_word_count(*args, files_per_batch=1))
-    assert_same(read_snapshot(spark, f"{workdir}/out"), connect(odd), text.WEIGHTED_WORD_COUNT_SQL)
+    assert_same(read_current(spark, f"{workdir}/out", ["word"], jobs.WORDS_SCHEMA), connect(odd), text.WEIGHTED_WORD_COUNT_SQL)
 
 
 def test_stream_hourly_restart_matches_batch(spark, sf001, workdir):
@@ -64,8 +65,9 @@ def test_stream_hourly_restart_matches_batch(spark, sf001, workdir):
     run_to_end(jobs.start_hourly(*args, files_per_batch=1))
     _feed(spark, parts[2:], src, 1)
     run_to_end(jobs.start_hourly(*args, files_per_batch=1))
-    jobs.close_hourly(spark, control)
-    run_to_end(jobs.start_hourly(*args))
+    run_to_end(jobs.finish_hourly(*args))
+    with pytest.raises(ValueError, match="closed"):
+        jobs.start_hourly(*args)
     out = spark.read.schema(jobs.HOURLY_SCHEMA).parquet(f"{workdir}/out")
     assert_same(out, connect(sf001), al.STREAM_HOURLY_SQL)
 
@@ -123,3 +125,21 @@ def test_merges_rerun_and_restart(spark, odd, workdir):
     merges.rollup_merge(spark, lines, target, days[2:3])
     assert_same(merges.rollup_merge(spark, lines, target), con, al.DISTINCT_ROLLUP_SQL)
     assert_same(merges.rollup_merge(spark, lines, target), con, al.DISTINCT_ROLLUP_SQL)
+
+
+def test_current_rows_after_merging_and_replay(spark, workdir):
+    write = changes_writer(workdir, ["k"], merge_every=2)
+    assert read_current(spark, workdir, ["k"], "k string, n int").count() == 0
+    batches = [[("a", 1), (None, 1)], [("a", 2)], [("b", 5), (None, 3)], [("a", 4)], []]
+    for epoch, rows in enumerate(batches):
+        for _ in range(2):  # each micro-batch is replayed once
+            write(spark.createDataFrame(rows, "k string, n int"), epoch)
+    got = read_current(spark, workdir, ["k"], "k string, n int").collect()
+    assert sorted(map(tuple, got), key=str) == [("a", 4), ("b", 5), (None, 3)]
+
+
+def test_mixture_outliers_laws(spark, sf001):
+    out = jobs.gaussian_mixture_stream_outliers(spark, sf001)
+    valid = dense.valid_points(read_table(spark, sf001, "dense_points"))
+    row = out.agg(F.count("*"), F.avg(F.col("distance") ** 2), F.count_if(F.col("outlier") != (F.col("distance") > 4.74))).first()
+    assert row[0] == valid.count() and row[1] <= 6 + 1e-6 and row[2] == 0
