@@ -7,33 +7,29 @@ results are written as Parquet (``--out``) or shown on the console.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans import access_logs, dense, keyed, passengers, sparse, text, text_classifier
+from quarry.plans import access_logs, dense, documents, keyed, merges, passengers, regression, sparse, text, text_classifier
 from quarry.sources.sinks import write_table
+from quarry.streaming import jobs as streams
 
 # Jobs runnable over a folder of Parquet tables (``run <job> --root``).
-TABLE_JOBS = {
-    "access_log_rollup": access_logs.access_log_rollup,
-    "access_log_parse": access_logs.access_log_parse,
-    "access_log_status_summary": access_logs.access_log_status_summary,
-    "access_log_hourly_traffic": access_logs.access_log_hourly_traffic,
-    "weighted_word_count": text.weighted_word_count,
-    "sum_by_key": keyed.sum_by_key,
-    "tree_sum": keyed.tree_sum,
-    "sort_by_key": keyed.sort_by_key,
-    "table_row_counts": keyed.table_row_counts,
-    "passenger_feature_table": passengers.passenger_feature_table,
-    "passenger_survival_cv": passengers.passenger_survival_cv,
-    "forest_train_score": sparse.sparse_forest_train_score,
-    "naive_bayes_holdout": sparse.sparse_naive_bayes_holdout,
-    "kmeans_cost_sweep": dense.kmeans_cost_sweep,
-    "gaussian_mixture_fit": dense.gaussian_mixture_fit,
-    "text_classifier_cv": text_classifier.text_classifier_cv,
-}
+MODULES = (access_logs, dense, documents, keyed, merges, passengers, regression, sparse, text, text_classifier, streams)
+
+
+def _is_job(name: str, member: object) -> bool:
+    """True for public functions that make a DataFrame from (spark, root), perhaps with further options."""
+    if name.startswith(("_", "read_")) or not inspect.isfunction(member):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "root"] and signature.return_annotation == "DataFrame"
+
+
+TABLE_JOBS = {name: member for module in MODULES for name, member in vars(module).items() if _is_job(name, member)}
 
 
 def _lines(spark: SparkSession, path: str, id_col: str = "line_id") -> DataFrame:

@@ -139,31 +139,28 @@ def naive_bayes_fit(lines: DataFrame, width: int, smoothing: float = 1.0) -> Dat
     )
 
 
-def naive_bayes_predict(lines: DataFrame, model_rows: list, out: str = "prediction") -> DataFrame:
-    """Class of highest posterior for each line, ties to the smaller label.
+def naive_bayes_predict(lines: DataFrame, model: DataFrame, out: str = "prediction") -> DataFrame:
+    """``line_id``, ``label`` and the class of highest posterior of each line, ties to the smaller label.
 
-    ``model_rows`` are the collected rows of ``naive_bayes_fit`` (K rows of ``width``
-    log-likelihoods each: the same model-sized data ``pyspark.ml`` broadcasts to executors).
-    Each class score ``log_prior + sum(value * log_likelihood[index])`` is evaluated over the
-    line's sparse entries in the JVM; indices beyond the model width are ignored.
+    ``model`` is the table of ``naive_bayes_fit``. The lines' sparse entries are joined with it by
+    feature index and summed per line, so only the class priors reach the driver, and the plan doesn't
+    grow with the number of features. Indices beyond the model's width are ignored.
     """
-    rows = sorted(model_rows, key=lambda r: r["label"])
-    if not rows:
-        return lines.withColumn(out, F.lit(None).cast("double"))
-    entries = F.arrays_zip(F.col("indices").alias("i"), F.col("values").alias("v"))
-
-    def class_score(r) -> Column:
-        theta = F.array(*[F.lit(float(x)) for x in r["log_likelihood"]])
-        width = len(r["log_likelihood"])
-        dot = F.aggregate(
-            entries,
-            F.lit(0.0),
-            lambda acc, e: acc + F.when(e["i"] <= width, e["v"] * F.element_at(theta, e["i"])).otherwise(0.0),
-        )
-        return F.lit(float(r["log_prior"])) + dot
-
-    scores = [class_score(r) for r in rows]
-    score_array = F.array(*scores)
-    labels = F.array(*[F.lit(float(r["label"])) for r in rows])
-    best = F.array_position(score_array, F.array_max(score_array)).cast("int")
-    return lines.withColumn(out, F.element_at(labels, best))
+    classes = model.select("label", "log_prior").orderBy("label").collect()
+    if not classes:
+        return lines.select("line_id", "label", F.lit(None).cast("double").alias(out))
+    weights = (
+        model.select("label", F.posexplode("log_likelihood").alias("place", "weight"))
+        .groupBy((F.col("place") + 1).alias("index"))
+        .agg(F.sort_array(F.collect_list(F.struct("label", "weight"))).alias("by_class"))
+    )
+    entries = lines.select("line_id", "label", F.explode_outer(F.arrays_zip("indices", "values")).alias("entry"))
+    joined = entries.join(weights, F.col("entry.indices") == F.col("index"), "left")
+    scores = [
+        F.coalesce(F.sum(F.col("entry.values") * F.col("by_class")[place]["weight"]), F.lit(0.0)) + row["log_prior"]
+        for place, row in enumerate(classes)
+    ]
+    scored = joined.groupBy("line_id", "label").agg(F.array(*scores).alias("scores"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    labels = F.array(*[F.lit(row["label"]) for row in classes])
+    return scored.select("line_id", "label", F.element_at(labels, best).alias(out))

@@ -1,81 +1,11 @@
-"""Bounded-memory summaries: frequent items, distinct counts and quantiles.
-
-``frequent_items`` is a mergeable Misra-Gries summary.  Each map task streams its Arrow
-batches through ``mapInPandas``: a batch is counted exactly (vectorised
-``value_counts``), added into the task's running summary and pruned back to ``capacity``
-counters by subtracting the (capacity+1)-th largest count.  The per-task summaries (at
-most ``capacity`` rows each) are summed by one shuffle and pruned once more.  Every
-estimate undercounts its item by at most ``N / (capacity + 1)``, where N is the number of
-items summarised, and memory per task is bounded by ``capacity`` plus one batch.
-
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its
-Greenwald-Khanna summary (``percentile_approx``); both are already mergeable partial
-aggregates in Spark.
-"""
+"""Frequent values from a bounded-memory summary."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-# Ship the per-partition summariser by value, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def _summarise(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            items = pdf["item"]
-            total += len(items)
-            counts = items.value_counts(sort=False, dropna=True)
-            summary = summary.add(counts, fill_value=0).astype("int64") if len(summary) else counts.astype("int64")
-            summary = _prune(summary, capacity)
-        out = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-        out = pd.concat([out, pd.DataFrame({"item": [None], "count": [total]})], ignore_index=True)
-        yield out
-
-    return run
-
-
-def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[list[tuple], int]:
-    """Misra-Gries estimates of the most frequent non-null values of ``column``.
-
-    Returns ``(estimates, n)``: at most ``capacity`` pairs ``(item, count)``, each count an
-    undercount by at most ``n / (capacity + 1)``, and ``n``, the number of non-null values
-    summarised.  Only this final summary (bounded by ``capacity``, not by the data) and
-    two scalars reach the driver.
-    """
-    item_type = df.schema[column].dataType
-    schema = T.StructType([T.StructField("item", item_type, True), T.StructField("count", T.LongType(), False)])
-    local = df.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        _summarise(capacity), schema
-    )
-    merged = local.groupBy("item").agg(F.sum("count").alias("count")).persist()
-    try:
-        n_row = merged.where(F.col("item").isNull()).select("count").first()
-        n = int(n_row[0]) if n_row else 0
-        top = merged.where(F.col("item").isNotNull()).orderBy(F.col("count").desc()).limit(capacity + 1).collect()
-    finally:
-        merged.unpersist()
-    cut = int(top[capacity]["count"]) if len(top) > capacity else 0
-    return [(r["item"], int(r["count"]) - cut) for r in top[:capacity] if int(r["count"]) > cut], n
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
@@ -83,15 +13,18 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
 
     Guarantees, with N non-null values: every value with at least ``support * N``
     occurrences is reported, none with fewer than ``(support - error) * N`` is, and each
-    estimate is within ``error * N`` of the true count.  The summary keeps
-    ``ceil(2 / error)`` counters, so estimates undercount by at most ``error / 2 * N`` and
-    values are reported when the estimate reaches ``(support - error / 2) * N``.
-    """
-    import math
+    estimate is within ``error * N`` of the true count.
 
-    capacity = int(math.ceil(2.0 / error))
-    estimates, n = frequent_items(df, column, capacity)
-    threshold = (support - error / 2.0) * n
-    rows = [(item, float(count)) for item, count in estimates if count >= threshold]
-    item_type = df.schema[column].dataType.simpleString()
-    return df.sparkSession.createDataFrame(rows, f"`{column}` {item_type}, count double")
+    ``approx_top_k`` summarises each map task's rows and merges the summaries. Its counts are never too
+    low, and too high by at most 3.5 N / (summary size), where the size is a power of two.
+    """
+    tracked = 2 ** math.ceil(math.log2(3.5 / error))
+    most = math.ceil(1 / (support - error))
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") >= support * F.col("n"))
+        .select(F.col("item").alias(column), F.col("count").cast("double").alias("count"))
+    )

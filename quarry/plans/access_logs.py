@@ -9,6 +9,8 @@ small fields rather than raw lines thousands of characters long.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +60,10 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     return out.withColumn("event_time", logs.event_time(F.col("time_text")))
 
 
-def rollup_keys(df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMOUS_USER) -> DataFrame:
-    """Each row's roll-up key (ip, user, request) and its byte contribution ``b``.
+def rollup_keys(
+    df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMOUS_USER, keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """Each row's roll-up key (ip, user, request) and its byte contribution ``b``, beside the ``keep`` columns.
 
     Unparsed lines and lines whose user is ``anonymous`` get the all-null key.  Bytes of
     ``-`` (or too large for 64 bits) count 0, and unparsed lines add 0.
@@ -68,6 +72,7 @@ def rollup_keys(df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMO
     parsed = F.col("parsed")
     user = F.col("user")
     return p.select(
+        *keep,
         logs.rollup_key(parsed, F.col("ip"), user, anonymous).alias("ip"),
         logs.rollup_key(parsed, user, user, anonymous).alias("user"),
         logs.rollup_key(parsed, F.col("request"), user, anonymous).alias("request"),
@@ -81,12 +86,22 @@ def rollup(df: DataFrame, line: str = "line", anonymous: str = logs.ANONYMOUS_US
     The hot all-null key (anonymous and unparsed lines) is pre-aggregated in every map
     task before the shuffle, so it costs one row per task.
     """
-    keyed = rollup_keys(df.select(line), line, anonymous)
-    return keyed.groupBy("ip", "user", "request").agg(
+    return sum_requests(rollup_keys(df.select(line), line, anonymous))
+
+
+def sum_requests(keyed: DataFrame, *by: str) -> DataFrame:
+    """Request count and byte total per roll-up key (and the ``by`` columns) of ``rollup_keys`` rows."""
+    return keyed.groupBy(*by, "ip", "user", "request").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("b").cast("bigint").alias("bytes")
     )
 
 
+def daily_rollup(raw: DataFrame) -> DataFrame:
+    """The roll-up of distinct lines per UTC day of arrival: what each day's merge adds to the roll-up table."""
+    keyed = rollup_keys(raw, keep=["line_id", _utc_day("received_at").alias("day")])
+    return sum_requests(dedupe_by_key(keyed, "line_id"), "day")
+
+
 def distinct_parsed(raw: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
     """One row per ``line_id`` with the requested parsed/raw columns (copies share every column).
 
@@ -104,6 +119,11 @@ def _b0(c: str = "bytes") -> Column:
     return F.coalesce(F.col(c), F.lit(0).cast("bigint"))
 
 
+def _utc_day(ts: str) -> Column:
+    """UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _hour_start(ts: Column) -> Column:
     s = F.unix_seconds(ts)
     return F.timestamp_seconds(s - F.pmod(s, F.lit(3600)))
@@ -115,7 +135,7 @@ def _hour_start(ts: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The raw ``access_lines`` table, spread over the task slots if it arrives in few splits."""
+    """The raw ``access_lines`` table."""
     return read_table(spark, root, "access_lines")
 
 
@@ -229,6 +249,59 @@ def user_activity(raw: DataFrame, anonymous: str = logs.ANONYMOUS_USER) -> DataF
     )
 
 
+def visits(raw: DataFrame, silence_minutes: int = 30) -> DataFrame:
+    """Each client's requests grouped into visits separated by more than ``silence_minutes`` of silence.
+
+    Two lines in the same clock slot of that length always belong to one visit, so lines are
+    first summed per (ip, slot), which map tasks do before the shuffle. Only those sums are put in
+    order per client: at most one row per slot, however busy the client is.
+    """
+    lines = distinct_parsed(
+        raw, ["parsed", "ip", "event_time", "request", "bytes"], F.col("parsed") & F.col("event_time").isNotNull()
+    )
+    silence = silence_minutes * 60
+    place = F.struct("event_time", "line_id")
+    slots = lines.groupBy("ip", F.floor(F.unix_seconds("event_time") / silence).alias("slot")).agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(_b0()).alias("bytes"),
+        F.min_by("request", place).alias("entry"),
+        F.max_by("request", place).alias("exit"),
+    )
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
+    starts = F.when(pause <= silence, 0).otherwise(1)
+    numbered = slots.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(in_order))
+    return (
+        numbered.groupBy("ip", "visit")
+        .agg(
+            F.min("first").alias("visit_start"),
+            F.max("last").alias("visit_end"),
+            F.sum("requests").alias("requests"),
+            F.sum("bytes").alias("bytes"),
+            F.min_by("entry", "slot").alias("entry_request"),
+            F.max_by("exit", "slot").alias("exit_request"),
+        )
+        .drop("visit")
+    )
+
+
+def user_retention(raw: DataFrame, anonymous: str = logs.ANONYMOUS_USER) -> DataFrame:
+    """Per UTC day of first use: how many of its users, and what share, are active each later day.
+
+    Copies of a line don't change which days a user is active, so lines need no deduplication.
+    """
+    lines = parse_lines(raw).select("parsed", "user", _utc_day("event_time").alias("day"))
+    active = lines.distinct().where(F.col("parsed") & F.col("day").isNotNull() & (F.col("user") != anonymous))
+    per_user = active.groupBy("user").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    later = per_user.select("first_day", F.explode("days").alias("day"))
+    counts = later.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))
+    # One row per pair of days. Everybody is active on the first day, which therefore has the most users.
+    total = F.max("users").over(Window.partitionBy("first_day"))
+    return counts.select("first_day", "days_after", "users", (F.col("users") / total).alias("share"))
+
+
 def host_quality(raw: DataFrame) -> DataFrame:
     """Per collecting server: delivered rows, distinct lines, redeliveries and unparsed share.
 
@@ -281,6 +354,9 @@ access_log_top_requests = _on_table(top_requests)
 access_log_distinct_ips_approx = _on_table(distinct_ips_per_request)
 access_log_bytes_quantiles_approx = _on_table(bytes_quantiles)
 access_log_heavy_hitters_approx = _on_table(heavy_hitter_ips)
+access_log_rollup_daily = _on_table(daily_rollup)
+access_log_visits = _on_table(visits)
+access_log_user_retention = _on_table(user_retention)
 access_log_user_activity = _on_table(user_activity)
 access_log_host_quality = _on_table(host_quality)
 access_log_arrival_delay = _on_table(arrival_delay)
@@ -401,3 +477,30 @@ DEDUP_MERGE_SQL = """
 SELECT line_id, source_host, received_at, line
 FROM access_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at) = 1
 """
+
+DAILY_ROLLUP_SQL = f"""
+WITH p AS (SELECT *, coalesce(parsed AND "user" <> '"-"', false) AS named FROM ({PARSED_LINES_SQL}))
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, CASE WHEN named THEN ip END AS ip,
+       CASE WHEN named THEN "user" END AS "user", CASE WHEN named THEN request END AS request,
+       count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes
+FROM p GROUP BY ALL
+"""
+
+VISITS_SQL = f"""
+WITH p AS (SELECT *, lag(event_time) OVER w AS before FROM ({PARSED_LINES_SQL}) WHERE parsed AND event_time IS NOT NULL
+           WINDOW w AS (PARTITION BY ip ORDER BY event_time, line_id)),
+v AS (SELECT *, count(*) FILTER (before IS NULL OR event_time - before > INTERVAL 30 MINUTE)
+               OVER (PARTITION BY ip ORDER BY event_time, line_id) AS visit FROM p)
+SELECT ip, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS requests,
+       CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes, first(request ORDER BY event_time, line_id) AS entry_request,
+       last(request ORDER BY event_time, line_id) AS exit_request
+FROM v GROUP BY ip, visit
+"""
+
+USER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT "user", CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM ({PARSED_LINES_SQL})
+           WHERE parsed AND event_time IS NOT NULL AND "user" <> '"-"'),
+f AS (SELECT *, min(day) OVER (PARTITION BY "user") AS first_day FROM a),
+c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, count(*) AS users FROM f GROUP BY ALL)
+SELECT first_day, days_after, users, users / sum(users) FILTER (days_after = 0) OVER (PARTITION BY first_day) AS share FROM c
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.aggregate import dedupe_by_key
-from quarry.plans.access_logs import read_lines, rollup
+from quarry.plans.access_logs import read_lines, rollup_keys, sum_requests
 from quarry.session import run_dir
 
 LINE_COLUMNS = ["line_id", "source_host", "received_at", "line"]
@@ -37,6 +37,15 @@ def batch_days(lines: DataFrame) -> list[dt.date]:
     return [r[0] for r in lines.select(batch_day().alias("d")).distinct().orderBy("d").collect()]
 
 
+def arrived_on(day: dt.date) -> F.Column:
+    """True for rows received on the UTC ``day``.
+
+    A plain range of instants, so that a Parquet scan skips the row groups of other days.
+    """
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    return (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + dt.timedelta(days=1)))
+
+
 def _read_log(spark: SparkSession, log: str) -> dict[str, int]:
     """Merged batches and the sequence number each was committed with."""
     try:
@@ -82,7 +91,7 @@ def dedup_merge(spark: SparkSession, lines: DataFrame, target: str, days: list |
         key = str(day)
         if key in done:
             continue
-        batch = lines.where(batch_day() == F.lit(day))
+        batch = lines.where(arrived_on(day))
         merge_lines_batch(spark, batch, target, key)
         seq = len(done) + 1
         _record(spark, log, key, seq)
@@ -100,9 +109,9 @@ def read_merged_lines(spark: SparkSession, target: str) -> DataFrame:
 def rollup_merge(spark: SparkSession, lines: DataFrame, target: str, days: list | None = None) -> DataFrame:
     """Merge each day's new lines into a persistent roll-up table; returns the current roll-up.
 
-    Per batch: the day's rows are reduced to one per ``line_id``, ids already counted in an
-    earlier batch are dropped (anti-join against the ``ids`` table, id column only), the
-    remaining lines are rolled up, and the day's aggregates are added to the previous
+    Per batch: the day's lines are parsed to their roll-up keys and reduced to one row per
+    ``line_id``, ids already counted in an earlier batch are dropped (anti-join against the
+    ``ids`` table, id column only), the remaining lines are rolled up, and the day's aggregates are added to the previous
     roll-up snapshot by a union and a keyed sum (null keys group together).  The new
     snapshot, the day's ids and the log entry are then written, in that order.
     """
@@ -112,12 +121,12 @@ def rollup_merge(spark: SparkSession, lines: DataFrame, target: str, days: list
         key = str(day)
         if key in done:
             continue
-        batch = dedupe_by_key(lines.where(batch_day() == F.lit(day)).select(*LINE_COLUMNS), "line_id")
+        batch = dedupe_by_key(rollup_keys(lines.where(arrived_on(day)), keep=["line_id"]), "line_id")
         seen = _read_optional(spark, f"{target}/ids")
         if seen is not None:
             batch = batch.join(seen.where(F.col("merged_day") != key).select("line_id"), "line_id", "left_anti")
         batch = batch.persist()
-        day_rollup = rollup(batch)
+        day_rollup = sum_requests(batch)
         previous = _latest_rollup(spark, target, done)
         merged = day_rollup if previous is None else previous.unionByName(day_rollup)
         merged = merged.groupBy(*ROLLUP_KEYS).agg(

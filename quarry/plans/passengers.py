@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +40,8 @@ def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def distinct_passengers(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row per passenger of both tables, with ``dataset`` and a null label for scoring rows."""
-    tr = train.dropDuplicates(["PassengerId"]).withColumn("dataset", F.lit("train"))
-    te = test.dropDuplicates(["PassengerId"]).withColumn("dataset", F.lit("test")).withColumn(LABEL, F.lit(None).cast("int"))
+    tr = train.distinct().withColumn("dataset", F.lit("train"))
+    te = test.distinct().withColumn("dataset", F.lit("test")).withColumn(LABEL, F.lit(None).cast("int"))
     return tr.unionByName(te)
 
 
@@ -61,8 +64,8 @@ def impute_values(people: DataFrame) -> dict:
     }
 
 
-def feature_table(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Cleaned, imputed and derived features of every distinct passenger of both tables."""
+def feature_table(train: DataFrame, test: DataFrame, *extra: Column) -> DataFrame:
+    """Cleaned, imputed and derived features of every distinct passenger, beside ``extra`` columns of the raw tables."""
     people = distinct_passengers(train, test)
     means = impute_values(people)
     return people.select(
@@ -78,9 +81,31 @@ def feature_table(train: DataFrame, test: DataFrame) -> DataFrame:
         pf.blank_to_default(F.col("Embarked")).alias("Embarked"),
         pf.family_size(F.col("SibSp"), F.col("Parch")).cast("int").alias("FamilySize"),
         pf.title(F.col("Name"), F.col("Sex")).alias("Title"),
+        *extra,
     )
 
 
+def modelled_ages(train: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
+    """Every passenger's age: the known one, or one predicted from the other features.
+
+    A ridge regression on hashed features learns from all known ages and is saved at ``model_path``.
+    Predictions stay between the least and the greatest known age; with no known age at all, no
+    model is fitted and every age is 0.
+    """
+    people = feature_table(train, test, pf.nan_to_null(F.col("Age")).cast("double").alias("known"))
+    known = people.where(F.col("known").isNotNull())
+    span = known.agg(F.min("known").alias("least"), F.max("known").alias("greatest")).first()
+    guess = F.lit(0.0)
+    if span["least"] is not None:
+        inputs = ["Pclass", "Sex", "SibSp", "Parch", "Fare", "Embarked", "FamilySize", "Title"]
+        hasher = FeatureHasher(inputCols=inputs, categoricalCols=["Pclass"], outputCol="hashed", numFeatures=1024)
+        ridge = LinearRegression(featuresCol="hashed", labelCol="known", predictionCol="guess", regParam=0.1, solver="l-bfgs")
+        Pipeline(stages=[hasher, ridge]).fit(known).write().save(model_path)
+        people = PipelineModel.load(model_path).transform(people)
+        guess = F.least(F.greatest("guess", F.lit(span["least"])), F.lit(span["greatest"]))
+    return people.select("PassengerId", F.coalesce("known", guess).alias("age"), F.col("known").isNull().alias("imputed"))
+
+
 def category_index(features: DataFrame) -> DataFrame:
     """Index of each categorical value by descending frequency, ties by value; null comes last.
 
@@ -181,6 +206,11 @@ def passenger_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return feature_table(*load(spark, root))
 
 
+def passenger_age_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Every passenger's age, missing ones predicted by a saved model of the known ages."""
+    return modelled_ages(*load(spark, root), model_path or f"{run_dir(spark, 'passenger_age_model')}/model")
+
+
 def passenger_title(spark: SparkSession, root: str) -> DataFrame:
     """Raw and normalised honorific of every distinct passenger."""
     people = distinct_passengers(*load(spark, root))
@@ -297,7 +327,7 @@ def feature_auc_screen(spark: SparkSession, root: str) -> DataFrame:
 def passenger_survival_rates(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate per class and sex among distinct training passengers."""
     train, _ = load(spark, root)
-    people = train.dropDuplicates(["PassengerId"])
+    people = train.distinct()
     return people.groupBy("Pclass", "Sex").agg(
         F.count(F.lit(1)).alias("passengers"), F.count_if(F.col(LABEL) == 1).alias("survivors")
     ).withColumn("rate", F.col("survivors") / F.col("passengers"))

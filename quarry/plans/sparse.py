@@ -7,14 +7,17 @@ quarantine table.  The model width D is the largest index among valid training l
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import libsvm_columns
 from quarry.operators import classify
 from quarry.operators.evaluate import accuracy, confusion
-from quarry.session import run_dir
+from quarry.session import checkpointed, run_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 from quarry.plans.text import side_of
@@ -71,47 +74,90 @@ def forest_train_score(
     if quarantine_path:
         quarantine(train, f"{quarantine_path}/train")
         quarantine(score, f"{quarantine_path}/score")
+    model, labels = fit_forest(train, num_trees, max_depth, seed)
+    return forest_scores(model, labels, score, soft)
+
+
+def fit_forest(
+    train: DataFrame, num_trees: int = 3, max_depth: int = 10, seed: int = 42
+) -> tuple[RandomForestClassificationModel, list[float]]:
+    """A forest fitted to the valid training lines, and the label that each of its classes stands for."""
     tr = valid_lines(train).persist()
     width = max(model_width(tr), 1)
     labels = sorted(r[0] for r in tr.select("label").distinct().collect())
     to_index = F.create_map(*[F.lit(x) for i, v in enumerate(labels) for x in (float(v), float(i))])
-    to_label = F.array(*[F.lit(float(v)) for v in labels])
     train_vec = classify.with_feature_vector(tr.select(to_index[F.col("label")].alias("label"), "indices", "values"), width)
     train_vec = train_vec.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     model = classify.fit_forest(train_vec, num_trees, max_depth, 32, "gini", "sqrt", seed)
     train_vec.unpersist()
-    sc = classify.with_feature_vector(valid_lines(score), width).select("line_id", "label", "features")
+    tr.unpersist()
+    return model, labels
+
+
+def forest_scores(model: RandomForestClassificationModel, labels: list[float], score: DataFrame, soft: bool = False) -> DataFrame:
+    """``line_id``, ``label`` and the forest's ``prediction`` for the valid lines of ``score``."""
+    to_label = F.array(*[F.lit(float(v)) for v in labels])
+    sc = classify.with_feature_vector(valid_lines(score), model.numFeatures).select("line_id", "label", "features")
     voted = classify.hard_vote(model, sc, "_idx", num_classes=max(len(labels), 2))
     cols = ["line_id", "label", F.element_at(to_label, (F.col("_idx") + 1).cast("int")).alias("prediction")]
     if soft:
         voted = model.setPredictionCol("_soft").setRawPredictionCol("_raw").setProbabilityCol("_prob").transform(voted)
         cols.append(F.element_at(to_label, (F.col("_soft") + 1).cast("int")).alias("soft_prediction"))
-    out = voted.select(*cols)
-    tr.unpersist()
-    return out
+    return voted.select(*cols)
 
 
 def naive_bayes_model(train: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Log priors and log likelihoods of multinomial Naive Bayes over valid training lines.
 
     The parsed lines are persisted for the fit's passes (width, class counts, feature sums);
-    the model itself (one row of ``width`` numbers per class) is materialised so the cached
-    lines can be released.
+    the model itself (one row of ``width`` numbers per class) is written to the shared folder so
+    the cached lines can be released.
     """
     lines = valid_lines(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = classify.naive_bayes_fit(lines, model_width(lines), smoothing)
-        rows = model.collect()
+        return checkpointed(classify.naive_bayes_fit(lines, model_width(lines), smoothing))
     finally:
         lines.unpersist()
-    return train.sparkSession.createDataFrame(rows, model.schema)
 
 
 def naive_bayes_scores(train: DataFrame, score: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Predicted class (original label value) of every valid scoring line."""
-    model_rows = naive_bayes_model(train, smoothing).collect()
+    return classify.naive_bayes_predict(valid_lines(score), naive_bayes_model(train, smoothing))
+
+
+def compare_classifiers(train: DataFrame, score: DataFrame, model_path: str, quarantine_path: str) -> DataFrame:
+    """Lines labelled rightly by the most frequent training label, by Naive Bayes and by a forest.
+
+    Both models are saved under ``model_path`` and loaded again before they label the valid scoring
+    lines; lines that don't parse go to ``quarantine_path``. ``best`` marks the classifier of highest
+    accuracy, ties to the simpler one. There must be a valid training line.
+    """
+    spark = train.sparkSession
+    quarantine(train, f"{quarantine_path}/train")
+    quarantine(score, f"{quarantine_path}/score")
+    write_table(naive_bayes_model(train), f"{model_path}/naive_bayes")
+    forest, labels = fit_forest(train)
+    forest.write().save(f"{model_path}/forest")
+    write_table(spark.createDataFrame([(labels,)], "labels array<double>"), f"{model_path}/forest_labels")
+
+    labels = spark.read.parquet(f"{model_path}/forest_labels").first()["labels"]
+    forest = RandomForestClassificationModel.load(f"{model_path}/forest")
+    common = valid_lines(train).groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
     lines = valid_lines(score)
-    return classify.naive_bayes_predict(lines, model_rows).select("line_id", "label", "prediction")
+    predictions = {
+        "majority": lines.select("label", F.lit(common).alias("prediction")),
+        "naive_bayes": classify.naive_bayes_predict(lines, spark.read.parquet(f"{model_path}/naive_bayes")),
+        "forest": forest_scores(forest, labels, score),
+    }
+    results = [
+        predicted.agg(F.count("*").alias("lines"), F.count_if(F.col("label") == F.col("prediction")).alias("correct")).select(
+            F.lit(place).alias("place"), F.lit(name).alias("classifier"), "lines", "correct"
+        )
+        for place, (name, predicted) in enumerate(predictions.items())
+    ]
+    ranked = reduce(DataFrame.unionByName, results).withColumn("accuracy", F.try_divide("correct", "lines"))
+    first = F.row_number().over(Window.orderBy(F.desc("accuracy"), "place")) == 1  # three rows
+    return ranked.select("classifier", "lines", "correct", "accuracy", first.alias("best"))
 
 
 def naive_bayes_holdout(data: DataFrame, model_path: str, seed: int = 42, weight: float = 0.6) -> DataFrame:
@@ -123,7 +169,7 @@ def naive_bayes_holdout(data: DataFrame, model_path: str, seed: int = 42, weight
     test = tagged.where(F.col("side") == "second")
     model = classify.naive_bayes_fit(train, model_width(train))
     write_table(model, model_path)
-    reloaded = model.sparkSession.read.parquet(model_path).collect()
+    reloaded = model.sparkSession.read.parquet(model_path)
     scored = classify.naive_bayes_predict(test, reloaded)
     acc = accuracy(scored).first()
     n_train = train.count()
@@ -212,9 +258,15 @@ def sparse_naive_bayes_saved_model_scores(spark: SparkSession, root: str, model_
     """
     model_path = model_path or f"{run_dir(spark, 'naive_bayes_saved_model')}/model"
     write_table(naive_bayes_model(_table(spark, root, "sparse_train")), model_path)
-    reloaded = spark.read.parquet(model_path).collect()
-    lines = valid_lines(_table(spark, root, "sparse_score"))
-    return classify.naive_bayes_predict(lines, reloaded).select("line_id", "label", "prediction")
+    return classify.naive_bayes_predict(valid_lines(_table(spark, root, "sparse_score")), spark.read.parquet(model_path))
+
+
+def sparse_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Naive Bayes and the forest, saved and reloaded, against a majority guess on the scoring lines."""
+    out = run_dir(spark, "sparse_classifier_comparison")
+    return compare_classifiers(
+        _table(spark, root, "sparse_train"), _table(spark, root, "sparse_score"), f"{out}/models", f"{out}/quarantine"
+    )
 
 
 def sparse_naive_bayes_confusion(spark: SparkSession, root: str) -> DataFrame:

@@ -26,11 +26,6 @@ def word_count(df: DataFrame, line: str = "line", weight: int = 1) -> DataFrame:
     return words(df, line).groupBy("word").agg((F.count(F.lit(1)) * F.lit(weight)).cast("bigint").alias("total"))
 
 
-def word_count_from_path(spark: SparkSession, path: str, weight: int = 2) -> DataFrame:
-    """Weighted word count of plain-text files (one line per row)."""
-    return word_count(spark.read.text(path), "value", weight)
-
-
 def tokenize(df: DataFrame, keys: list[str], text: str = "line") -> DataFrame:
     """Lower-cased white-space tokens of each row, keyed by ``keys``."""
     return df.select(*keys, whitespace_tokens(F.col(text)).alias("tokens"))

@@ -8,6 +8,7 @@ hash of the id, so fold membership does not depend on partitioning.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -105,8 +106,10 @@ def text_token_label_counts(spark: SparkSession, root: str) -> DataFrame:
 def saved_classifier(spark: SparkSession, root: str, model_path: str) -> PipelineModel:
     """The tuned pipeline saved at ``model_path``, fitting and saving it first when absent."""
     try:
-        return PipelineModel.load(model_path)
-    except Exception:
+        spark.read.text(f"{model_path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         model, _ = tune(read_table(spark, root, "text_train"))
         model.bestModel.write().save(model_path)
-        return PipelineModel.load(model_path)
+    return PipelineModel.load(model_path)

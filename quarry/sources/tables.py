@@ -39,11 +39,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per line of plain-text files, in column ``value``."""
-    return spark.read.text(path)
-
-
 def values_table(spark: SparkSession, rows: Iterable[tuple], ddl: str, partitions: int | None = None) -> DataFrame:
     """A small table from in-memory rows with a DDL schema, optionally in ``partitions`` parts."""
     df = spark.createDataFrame(list(rows), ddl)

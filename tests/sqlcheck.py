@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -30,6 +31,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.astype("datetime64[us]")
         elif pd.api.types.is_bool_dtype(s) or s.dtype == object and s.map(lambda v: isinstance(v, bool)).all() and len(s):
             out[c] = s.astype(object)
+        elif len(s) and isinstance(s.iloc[0], datetime.date):
+            out[c] = s.astype("datetime64[us]")
         elif pd.api.types.is_integer_dtype(s) or str(s.dtype).startswith("Int"):
             out[c] = s.astype("Int64")
     return out
