@@ -29,7 +29,7 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root):
+def small_tables(data_root):
     return f"{data_root}/sf0.01"
 
 

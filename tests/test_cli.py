@@ -1,11 +1,11 @@
 from quarry import cli
 
 
-def test_run_job_writes_table(spark, sf001, workdir):
+def test_run_job_writes_table(spark, small_tables, workdir):
     out = f"{workdir}/tree_sum"
-    assert cli.main(["run", "tree_sum", "--root", sf001, "--out", out]) == 0
+    assert cli.main(["run", "tree_sum", "--root", small_tables, "--out", out]) == 0
     total = spark.read.parquet(out).first()["total"]
-    assert total == spark.read.parquet(f"{sf001}/keyed_pairs.parquet").agg({"value": "sum"}).first()[0]
+    assert total == spark.read.parquet(f"{small_tables}/keyed_pairs.parquet").agg({"value": "sum"}).first()[0]
 
 
 def test_word_count_over_text_file(spark, workdir):

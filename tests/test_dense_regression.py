@@ -31,8 +31,8 @@ def test_dense_parse_matches_brute_force(spark, data_root, dataset):
             assert list(got[r["point_id"]]["vector"]) == want
 
 
-def test_min_max_scale_laws(spark, sf001):
-    rows = dense.dense_min_max_scale(spark, sf001).collect()
+def test_min_max_scale_laws(spark, small_tables):
+    rows = dense.dense_min_max_scale(spark, small_tables).collect()
     arr = np.array([r["scaled"] for r in rows])
     assert arr.min() >= 0 and arr.max() <= 1
     assert np.allclose(arr.min(axis=0), 0) and np.allclose(arr.max(axis=0), 1)
@@ -44,9 +44,9 @@ def test_min_max_scale_laws(spark, sf001):
     assert [(r["a"], r["b"]) for r in got] == [(None, 0.5), (0.0, 0.5), (1.0, 0.5)]
 
 
-def test_kmeans_assign_laws(spark, sf001, workdir):
-    out = dense.kmeans_fit_assign(spark, sf001, model_path=f"{workdir}/km").collect()
-    pts = {r["point_id"]: np.array(r["vector"]) for r in dense.valid_points(read_table(spark, sf001, "dense_points")).collect()}
+def test_kmeans_assign_laws(spark, small_tables, workdir):
+    out = dense.kmeans_fit_assign(spark, small_tables, model_path=f"{workdir}/km").collect()
+    pts = {r["point_id"]: np.array(r["vector"]) for r in dense.valid_points(read_table(spark, small_tables, "dense_points")).collect()}
     centres = {}
     for r in out:
         centres[r["cluster"]] = np.array(r["centre"])
@@ -58,21 +58,21 @@ def test_kmeans_assign_laws(spark, sf001, workdir):
         assert r["cluster"] == int(np.argmin(d)) and math.isclose(r["distance"], min(d), rel_tol=1e-9)
 
 
-def test_kmeans_cost_sweep_laws(spark, sf001):
-    rows = {r["k"]: r for r in dense.kmeans_cost_sweep(spark, sf001).collect()}
+def test_kmeans_cost_sweep_laws(spark, small_tables):
+    rows = {r["k"]: r for r in dense.kmeans_cost_sweep(spark, small_tables).collect()}
     assert set(rows) == {3, 4} and rows[4]["cost"] <= rows[3]["cost"]
-    assert rows[3]["points"] == dense.valid_points(read_table(spark, sf001, "dense_points")).count()
+    assert rows[3]["points"] == dense.valid_points(read_table(spark, small_tables, "dense_points")).count()
 
 
-def test_gaussian_mixture_laws(spark, sf001):
-    comps = dense.gaussian_mixture_fit(spark, sf001).orderBy("component").collect()
+def test_gaussian_mixture_laws(spark, small_tables):
+    comps = dense.gaussian_mixture_fit(spark, small_tables).orderBy("component").collect()
     assert [c["component"] for c in comps] == [0, 1]
     assert abs(sum(c["weight"] for c in comps) - 1) < 1e-9 and all(c["weight"] > 0 for c in comps)
     for c in comps:
         cov = np.array(c["covariance"])
         assert np.allclose(cov, cov.T, rtol=1e-9) and np.all(np.linalg.eigvalsh(cov) > 0)
     assert comps[0]["mean"][0] <= comps[1]["mean"][0]
-    post = dense.gaussian_mixture_assign(spark, sf001).collect()
+    post = dense.gaussian_mixture_assign(spark, small_tables).collect()
     for r in post:
         p = r["probability"]
         assert abs(sum(p) - 1) < 1e-9 and all(0 <= x <= 1 for x in p) and r["component"] == int(p[1] > p[0])
@@ -106,15 +106,15 @@ def test_sgd_few_points_and_trace(spark):
         assert s == s2 and np.allclose(w, w2, rtol=1e-9) and math.isclose(e, e2, rel_tol=1e-6, abs_tol=1e-9)
 
 
-def test_sgd_on_table_matches_brute_force(spark, sf001):
-    pts = read_table(spark, sf001, "regression_points").where("x1 is not null and x2 is not null and y is not null")
+def test_sgd_on_table_matches_brute_force(spark, small_tables):
+    pts = read_table(spark, small_tables, "regression_points").where("x1 is not null and x2 is not null and y is not null")
     rows = [(r["point_id"], r["x1"], r["x2"], r["y"]) for r in pts.collect()]
     want = brute_sgd(rows)
-    got = regression.linear_fit_sgd(spark, sf001).first()
+    got = regression.linear_fit_sgd(spark, small_tables).first()
     s, w, e = want[-1]
     assert got["steps"] == s and math.isclose(got["w1"], w[0], rel_tol=1e-6) and math.isclose(got["w2"], w[1], rel_tol=1e-6)
     assert math.isclose(got["sse"], e, rel_tol=1e-6) and math.isclose(got["mse"], e / len(rows), rel_tol=1e-6)
-    trace = regression.sgd_loss_trace(spark, sf001).orderBy("step").collect()
+    trace = regression.sgd_loss_trace(spark, small_tables).orderBy("step").collect()
     assert len(trace) == len(want) and trace[-1]["w1"] == got["w1"]
 
 

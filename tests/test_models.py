@@ -72,13 +72,13 @@ def test_feature_vectors_follow_index(spark, odd):
             assert v["label"] is None
 
 
-def test_forest_probabilities_and_holdout_accuracy(spark, sf001):
-    out = ps.passenger_forest_fit_score(spark, sf001).collect()
-    assert len(out) == read_table(spark, sf001, "passenger_test").select("PassengerId").distinct().count()
+def test_forest_probabilities_and_holdout_accuracy(spark, small_tables):
+    out = ps.passenger_forest_fit_score(spark, small_tables).collect()
+    assert len(out) == read_table(spark, small_tables, "passenger_test").select("PassengerId").distinct().count()
     for r in out:
         p = r["probability"]
         assert abs(sum(p) - 1) < 1e-9 and all(0 <= x <= 1 for x in p) and r["prediction"] == int(p[1] > 0.5)
-    feats = ps.feature_table(*ps.load(spark, sf001))
+    feats = ps.feature_table(*ps.load(spark, small_tables))
     vectors, categories = ps.feature_vectors(feats, ps.category_index(feats))
     data = ps.with_nominal_metadata(vectors.where("dataset = 'train'"), categories).withColumn("side", side_of(["PassengerId"], 0.8, 1))
     from pyspark.ml.classification import RandomForestClassifier
@@ -90,8 +90,8 @@ def test_forest_probabilities_and_holdout_accuracy(spark, sf001):
     assert acc > majority
 
 
-def test_survival_cv_writes_one_csv(spark, sf001, workdir):
-    train, test = ps.load(spark, sf001)
+def test_survival_cv_writes_one_csv(spark, small_tables, workdir):
+    train, test = ps.load(spark, small_tables)
     out = ps.survival_cv(train, test, output=f"{workdir}/pred", folds=3, max_bins=(25,), max_depth=(4,), impurity=("gini",))
     files = glob.glob(f"{workdir}/pred/*.csv")
     assert len(files) == 1
@@ -102,7 +102,7 @@ def test_survival_cv_writes_one_csv(spark, sf001, workdir):
     assert {r[1] for r in rows[1:]} <= {"0", "1"}
 
 
-def test_text_classifier_scores(spark, data_root, sf001):
+def test_text_classifier_scores(spark, data_root, small_tables):
     # 1000 buckets need more than the few hundred texts of the smallest tables to generalise.
     train = read_table(spark, f"{data_root}/sf0.1", "text_train").withColumn("side", side_of(["id"], 0.7, 3))
     pipe, _, _ = tc.pipeline(1000, 0.1)
@@ -112,13 +112,13 @@ def test_text_classifier_scores(spark, data_root, sf001):
         held.withColumn("p1", F.col("probability")[1])
     )
     assert auc > 0.8
-    scored = tc.text_logistic_fit_score(spark, sf001).collect()
+    scored = tc.text_logistic_fit_score(spark, small_tables).collect()
     for r in scored:
         assert abs(sum(r["probability"]) - 1) < 1e-9 and r["prediction"] == float(r["probability"][1] > 0.5)
 
 
-def test_text_cv_grid(spark, sf001):
-    rows = tc.text_cv_grid_metrics(spark, sf001).collect()
+def test_text_cv_grid(spark, small_tables):
+    rows = tc.text_cv_grid_metrics(spark, small_tables).collect()
     assert sorted((r["num_buckets"], r["reg_param"]) for r in rows) == sorted((b, r) for b in (10, 100, 1000) for r in (0.1, 0.01))
     assert sum(r["best"] for r in rows) == 1
     best = max(rows, key=lambda r: r["mean_auc"])

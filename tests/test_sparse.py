@@ -81,32 +81,32 @@ def test_naive_bayes_matches_brute_force(spark, data_root, dataset):
         assert preds[r["line_id"]] == min(c for c, s in scores.items() if math.isclose(s, best, rel_tol=1e-12, abs_tol=1e-9))
 
 
-def test_naive_bayes_confusion_consistent(spark, sf001):
-    conf = sparse.sparse_naive_bayes_confusion(spark, sf001).collect()
-    preds = sparse.sparse_naive_bayes_predict(spark, sf001)
+def test_naive_bayes_confusion_consistent(spark, small_tables):
+    conf = sparse.sparse_naive_bayes_confusion(spark, small_tables).collect()
+    preds = sparse.sparse_naive_bayes_predict(spark, small_tables)
     assert sum(r["lines"] for r in conf) == preds.count()
     acc = preds.where(F.col("label") == F.col("prediction")).count() / preds.count()
     assert all(math.isclose(r["accuracy"], acc) for r in conf)
 
 
-def test_naive_bayes_holdout_laws(spark, sf001, workdir):
-    out = sparse.naive_bayes_holdout(read_table(spark, sf001, "sparse_train"), f"{workdir}/model").first()
-    valid = sparse.valid_lines(read_table(spark, sf001, "sparse_train"))
+def test_naive_bayes_holdout_laws(spark, small_tables, workdir):
+    out = sparse.naive_bayes_holdout(read_table(spark, small_tables, "sparse_train"), f"{workdir}/model").first()
+    valid = sparse.valid_lines(read_table(spark, small_tables, "sparse_train"))
     assert out["train_rows"] + out["test_rows"] == valid.count()
     majority = valid.groupBy("label").count().agg(F.max("count")).first()[0] / valid.count()
     assert out["accuracy"] > majority
-    again = sparse.naive_bayes_holdout(read_table(spark, sf001, "sparse_train"), f"{workdir}/model2").first()
+    again = sparse.naive_bayes_holdout(read_table(spark, small_tables, "sparse_train"), f"{workdir}/model2").first()
     assert again == out
 
 
-def test_forest_beats_majority(spark, sf001):
-    out = sparse.sparse_forest_train_score(spark, sf001)
+def test_forest_beats_majority(spark, small_tables):
+    out = sparse.sparse_forest_train_score(spark, small_tables)
     n = out.count()
     acc = out.where(F.col("label") == F.col("prediction")).count() / n
-    train = sparse.valid_lines(read_table(spark, sf001, "sparse_train"))
+    train = sparse.valid_lines(read_table(spark, small_tables, "sparse_train"))
     majority = train.groupBy("label").count().agg(F.max("count")).first()[0] / train.count()
     assert acc > majority + 0.05
-    assert n == sparse.valid_lines(read_table(spark, sf001, "sparse_score")).count()
+    assert n == sparse.valid_lines(read_table(spark, small_tables, "sparse_score")).count()
 
 
 def test_saved_model_scores_equal_fitted_model(spark, odd, workdir):
@@ -116,9 +116,9 @@ def test_saved_model_scores_equal_fitted_model(spark, odd, workdir):
     assert saved.exceptAll(direct).count() == 0
 
 
-def test_vote_comparison_hard_matches_forest(spark, sf001):
-    cmp = sparse.forest_vote_comparison(spark, sf001)
-    hard = sparse.sparse_forest_train_score(spark, sf001)
+def test_vote_comparison_hard_matches_forest(spark, small_tables):
+    cmp = sparse.forest_vote_comparison(spark, small_tables)
+    hard = sparse.sparse_forest_train_score(spark, small_tables)
     joined = cmp.join(hard, "line_id")
     assert joined.count() == hard.count() == cmp.count()
     assert joined.where(F.col("hard_prediction") != F.col("prediction")).count() == 0

@@ -54,10 +54,10 @@ def test_word_count_stream_restart_matches_batch(spark, odd, workdir):
     assert_same(read_current(spark, f"{workdir}/out", ["word"], jobs.WORDS_SCHEMA), connect(odd), text.WEIGHTED_WORD_COUNT_SQL)
 
 
-def test_stream_hourly_restart_matches_batch(spark, sf001, workdir):
+def test_stream_hourly_restart_matches_batch(spark, small_tables, workdir):
     # In file order no line of this table trails the latest event time by 49 hours, so the
     # stream drops only redeliveries and must equal the batch answer.
-    parts = _split(read_table(spark, sf001, "access_lines"), f"{workdir}/parts", 3)
+    parts = _split(read_table(spark, small_tables, "access_lines"), f"{workdir}/parts", 3)
     src, control = f"{workdir}/src", f"{workdir}/control"
     spark.createDataFrame([], jobs.MARKER_SCHEMA).write.mode("append").json(control)
     _feed(spark, parts, src, 2)
@@ -69,7 +69,7 @@ def test_stream_hourly_restart_matches_batch(spark, sf001, workdir):
     with pytest.raises(ValueError, match="closed"):
         jobs.start_hourly(*args)
     out = spark.read.schema(jobs.HOURLY_SCHEMA).parquet(f"{workdir}/out")
-    assert_same(out, connect(sf001), al.STREAM_HOURLY_SQL)
+    assert_same(out, connect(small_tables), al.STREAM_HOURLY_SQL)
 
 
 def test_kmeans_stream_assign_matches_batch(spark, odd, workdir):
@@ -90,12 +90,12 @@ def test_kmeans_stream_assign_matches_batch(spark, odd, workdir):
     assert bad.count() == dense.parse(points).where(~F.col("valid")).count()
 
 
-def test_text_stream_scoring_matches_batch(spark, sf001, workdir):
+def test_text_stream_scoring_matches_batch(spark, small_tables, workdir):
     pipe, _, _ = text_classifier.pipeline(1000, 0.1)
-    model = pipe.fit(read_table(spark, sf001, "text_train"))
+    model = pipe.fit(read_table(spark, small_tables, "text_train"))
     model_path = f"{workdir}/model"
     model.write().save(model_path)
-    texts = read_table(spark, sf001, "text_score")
+    texts = read_table(spark, small_tables, "text_score")
     batch = text_classifier.score(model, texts)
     parts = _split(texts, f"{workdir}/parts", 2)
     src = f"{workdir}/src"
@@ -138,8 +138,8 @@ def test_current_rows_after_merging_and_replay(spark, workdir):
     assert sorted(map(tuple, got), key=str) == [("a", 4), ("b", 5), (None, 3)]
 
 
-def test_mixture_outliers_laws(spark, sf001):
-    out = jobs.gaussian_mixture_stream_outliers(spark, sf001)
-    valid = dense.valid_points(read_table(spark, sf001, "dense_points"))
+def test_mixture_outliers_laws(spark, small_tables):
+    out = jobs.gaussian_mixture_stream_outliers(spark, small_tables)
+    valid = dense.valid_points(read_table(spark, small_tables, "dense_points"))
     row = out.agg(F.count("*"), F.avg(F.col("distance") ** 2), F.count_if(F.col("outlier") != (F.col("distance") > 4.74))).first()
     assert row[0] == valid.count() and row[1] <= 6 + 1e-6 and row[2] == 0

@@ -60,15 +60,15 @@ def test_hashing_term_frequency_laws(spark, data_root, dataset):
     assert sorted(a_row["a b a"].values()) in ([1.0, 2.0], [3.0])
 
 
-def test_split_lines_disjoint_complete_and_repeatable(spark, sf001):
-    a = text.split_lines_60_40(spark, sf001, seed=42)
-    b = text.split_lines_60_40(spark, sf001, seed=42)
+def test_split_lines_disjoint_complete_and_repeatable(spark, small_tables):
+    a = text.split_lines_60_40(spark, small_tables, seed=42)
+    b = text.split_lines_60_40(spark, small_tables, seed=42)
     n = a.count()
     assert a.select("doc_id", "line_no").distinct().count() == n
     assert a.exceptAll(b).count() == 0
     share = a.where(F.col("side") == "first").count() / n
     assert abs(share - 0.6) <= max(0.01, 4 * math.sqrt(0.24 / n))
-    c = text.split_lines_60_40(spark, sf001, seed=7)
+    c = text.split_lines_60_40(spark, small_tables, seed=7)
     assert c.exceptAll(a).count() > 0
 
 
