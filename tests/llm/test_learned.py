@@ -25,9 +25,9 @@ def test_broken_and_odd_pages():
     assert len(leaf_blocks("<a \"" * 20_000)) == 0
 
 
-def test_languages_of_held_out_documents(spark, sf001):
-    truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
-    held = document_languages(spark, sf001).where("held_out").join(truth, "doc_id")
+def test_languages_of_held_out_documents(spark, small_tables):
+    truth = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "lang")
+    held = document_languages(spark, small_tables).where("held_out").join(truth, "doc_id")
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count()
 
 
