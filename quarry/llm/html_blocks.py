@@ -72,6 +72,8 @@ def leaf_blocks(html: str) -> list[Block]:
         if mark[2] is None:
             continue
         tag, closing = mark[2].lower(), bool(mark[1])
+        if tag == "svg" and mark[3].endswith("/"):  # the other unseen elements cannot close themselves
+            continue
         if tag in UNSEEN and not closing:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*+(?:>|\Z)", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)

@@ -25,6 +25,12 @@ def test_broken_and_odd_pages():
     assert len(leaf_blocks("<a \"" * 20_000)) == 0
 
 
+def test_text_after_a_self_closed_drawing():
+    page = "<article><p>One.</p><svg class='line' /><p>Two.</p><svg/><p>Three.</p><svg><text>Seen?</text></svg><p>Four.</p></article>"
+    assert [b.text for b in leaf_blocks(page)] == ["One.", "Two.", "Three.", "Four."]
+    assert Extractor(page_model()).main_text(page) == "One.\nTwo.\nThree.\nFour."
+
+
 def test_languages_of_held_out_documents(spark, small_tables):
     truth = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "lang")
     held = document_languages(spark, small_tables).where("held_out").join(truth, "doc_id")
