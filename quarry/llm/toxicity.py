@@ -8,8 +8,10 @@ logistic model over the finds gives the score.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,16 @@ LEAST_DOCUMENTS = 3
 LEAST_SHARE = 0.8
 FUZZY_LENGTH = 5  # shorter words have too many innocent neighbours
 QUOTED = 0.3
-CONTEXT = 60
 KEPT_WORDS = 300_000
 THRESHOLD = 0.7
-QUOTE_BEFORE = re.compile("[\"“„«‘](?=[^\"”“»’]*$)")
-QUOTE_AFTER = re.compile("^[^\"“„«‘]*[\"”“»’]")
+# Straight marks open before and close after a word; between two signs they can do either. An apostrophe inside a word is no mark.
+QUOTE_MARK = re.compile(
+    r"""["“”„«»‘’](?:(?P<opens>(?<=")(?<![^\s(\[{–—-]")(?![\s)\]},.;:!?–—-]|\Z))"""
+    r"""|(?P<closes>(?<=[^\s(\[{–—-]")(?=[\s)\]},.;:!?–—-]|\Z)|(?:(?<=[”»])|(?<=\S’))(?!\w))"""
+    r"""|(?<!’))"""
+)
+CLOSED_BY = {'"': '"', "“": "”", "„": "“”", "”": "”", "«": "»", "»": "«", "‘": "’"}
+QUOTE_KIND = {mark: kind for kind in ('"', "“”„", "«»", "‘’") for mark in kind}
 
 
 class FuzzyTrie(dict):
@@ -101,21 +108,43 @@ def finds(text: str, trie: FuzzyTrie) -> dict[tuple[int, int], float]:
     found = {w: f for w, f in zip(words, map(trie.__getitem__, words)) if f}
     if not found:
         return {}
-    quoting = any(c in text for c in "\"“„«‘")
+    quotations = Quotations(text)
+    if not quotations.starts:
+        return dict.fromkeys(found.values(), 1.0)
     out: dict[tuple[int, int], float] = {}
     for word, key in found.items():
-        weight = 1.0
-        if quoting:
-            places = re.finditer(re.escape(word.decode("utf-8", "replace")), text, re.IGNORECASE)
-            weight = max((context_weight(text, m.start(), m.end()) for m in places), default=1.0)
+        places = re.finditer(re.escape(word.decode("utf-8", "replace")), text, re.IGNORECASE)
+        weight = max((QUOTED if m.start() in quotations else 1.0 for m in places), default=1.0)
         out[key] = max(out.get(key, 0.0), weight)
     return out
 
 
-def context_weight(text: str, start: int, end: int) -> float:
-    """QUOTED if quotation marks open before and close after the place within CONTEXT characters."""
-    before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-    return QUOTED if QUOTE_BEFORE.search(before) and QUOTE_AFTER.search(after) else 1.0
+class Quotations:
+    """The places of a text that lie between a quotation mark and the one that closes it.
+
+    Each kind of mark is paired for itself. A mark that opens while a quotation is open carries it on
+    at the start of a line; elsewhere the earlier mark was never closed and doesn't count.
+    """
+
+    def __init__(self, text: str) -> None:
+        pairs: list[tuple[int, int]] = []
+        opened: dict[str, tuple[str, int]] = {}
+        for found in QUOTE_MARK.finditer(text):
+            mark, at = found[0], found.start()
+            kind = QUOTE_KIND[mark]
+            first, start = opened.get(kind, ("", 0))
+            if first and mark in CLOSED_BY[first] and found.lastgroup != "opens":
+                pairs.append((start, at))
+                del opened[kind]
+            elif found.lastgroup != "closes" and not (first and text[at - 1] == "\n"):
+                opened[kind] = mark, at
+        pairs.sort()
+        self.starts = [start for start, _ in pairs]
+        self.reach = list(accumulate((end for _, end in pairs), max))
+
+    def __contains__(self, place: int) -> bool:
+        before = bisect_left(self.starts, place)
+        return before > 0 and self.reach[before - 1] > place
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from quarry.llm.html_blocks import leaf_blocks
 from quarry.llm.html_text import Extractor, page_model
 from quarry.llm.labelled_pages import MAIN, labelled_pages
 from quarry.llm.language import document_languages, language_column, learn_profiles
-from quarry.llm.toxicity import FuzzyTrie, document_toxicity, drop_toxic, learn_toxicity
+from quarry.llm.toxicity import QUOTED, FuzzyTrie, document_toxicity, drop_toxic, finds, learn_toxicity
 
 
 def test_pages_not_seen_in_training():
@@ -54,6 +54,29 @@ def test_one_edit_is_found():
     assert found == [(0, 0), (0, 1), (0, 1), (0, 1), None, (1, 0), None]
 
 
+def test_quotation_marks_are_paired():
+    trie = FuzzyTrie((b"blockhead",))  # a made-up word list and made-up sentences
+    long = "and so on and on, " * 10
+    abuse = [
+        '"Come in," he said, you blockhead, "and sit."',
+        "“Come in,” he said, you blockhead, “and sit.”",
+        "« Entrez », dit-il, blockhead, « et asseyez-vous. »",
+        'A 5" pipe, you blockhead, and a 6" pipe.',
+        '"Never closed, you blockhead, he said. "Come in."',
+        "It’s you, blockhead, and the dogs’ fault.",
+    ]
+    quoted = [
+        f'"{long} you blockhead {long}" he read.',
+        "“You’re a blockhead ,” he read.",
+        f"‘{long} it’s a blockhead , isn’t it?’",
+        "„Du blockhead !“ las er. »Du blockhead !« las sie.",
+        '("You blockhead", he read.)',
+        '"One.\n"Two, blockhead.\n"Three," he read.',
+    ]
+    assert [finds(text, trie) for text in abuse] == [{(0, 0): 1.0}] * len(abuse)
+    assert [finds(text, trie) for text in quoted] == [{(0, 0): QUOTED}] * len(quoted)
+
+
 def test_toxicity_tells_abuse_from_quotation(documents):
     chance = random.Random(8)  # invented documents: some insult, most do not
     words = "river stone cloud bread music paper window garden".split()
