@@ -8,6 +8,7 @@ logistic model over the finds gives the score.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_left
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.decontaminate import normal_words
 from quarry.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 20_000
@@ -29,6 +29,9 @@ FUZZY_LENGTH = 5  # shorter words have too many innocent neighbours
 QUOTED = 0.3
 KEPT_WORDS = 300_000
 THRESHOLD = 0.7
+# Words end at spaces, signs, emoji and control characters. Combining accents and invisible characters stay inside them.
+SEPARATORS = "".join(c for c in map(chr, range(1 << 16)) if unicodedata.category(c)[0] in "PSZ" or unicodedata.category(c) == "Cc")
+WORD = re.compile(f"[^{re.escape(SEPARATORS)}\U0001f000-\U0001faff]+")
 # Straight marks open before and close after a word; between two signs they can do either. An apostrophe inside a word is no mark.
 QUOTE_MARK = re.compile(
     r"""["“”„«»‘’](?:(?P<opens>(?<=")(?<![^\s(\[{–—-]")(?![\s)\]},.;:!?–—-]|\Z))"""
@@ -39,54 +42,63 @@ CLOSED_BY = {'"': '"', "“": "”", "„": "“”", "”": "”", "«": "»",
 QUOTE_KIND = {mark: kind for kind in ('"', "“”„", "«»", "‘’") for mark in kind}
 
 
+def composed(text: str) -> str:
+    """The text with every accented letter as one character where there is one."""
+    return unicodedata.normalize("NFC", text)
+
+
+def lower_words(text: str) -> list[str]:
+    return WORD.findall(text.lower())
+
+
 class FuzzyTrie(dict):
-    """Word -> (term number, edits) of the nearest term at most one edit away, or None.
+    """Word -> (term number, edits) of the nearest term at most one letter away, or None.
 
     A state of the automaton is the set of trie nodes that the word read so far can stand for,
     each with its edits; states and words are worked out when they first occur.
     """
 
-    def __init__(self, terms: tuple[bytes, ...]) -> None:
+    def __init__(self, terms: tuple[str, ...]) -> None:
         super().__init__()
-        self.children: list[dict[int, int]] = [{}]
+        self.children: list[dict[str, int]] = [{}]
         self.term: list[int | None] = [None]
-        self.fuzzy = [len(t.decode("utf-8", "replace")) >= FUZZY_LENGTH for t in terms]
+        self.fuzzy = [len(t) >= FUZZY_LENGTH for t in terms]
         for number, term in enumerate(terms):
             node = 0
-            for byte in term:
-                if byte not in self.children[node]:
-                    self.children[node][byte] = len(self.children)
+            for letter in term:
+                if letter not in self.children[node]:
+                    self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.term.append(None)
-                node = self.children[node][byte]
+                node = self.children[node][letter]
             self.term[node] = number
         self.start = self.closed({(0, 0)})
-        self.steps: dict[tuple[frozenset, int], frozenset] = {}
+        self.steps: dict[tuple[frozenset, str], frozenset] = {}
 
     def closed(self, state: set[tuple[int, int]]) -> frozenset:
         """Add the nodes reached by leaving out one letter of a term."""
         return frozenset(state | {(child, 1) for node, edits in state if not edits for child in self.children[node].values()})
 
-    def step(self, state: frozenset, byte: int) -> frozenset:
+    def step(self, state: frozenset, letter: str) -> frozenset:
         after = set()
         for node, edits in state:
             children = self.children[node]
-            if byte in children:
-                after.add((children[byte], edits))
+            if letter in children:
+                after.add((children[letter], edits))
             if not edits:
                 after.add((node, 1))
                 after.update((child, 1) for child in children.values())
         return self.closed(after)
 
-    def __missing__(self, word: bytes) -> tuple[int, int] | None:
+    def __missing__(self, word: str) -> tuple[int, int] | None:
         if len(self) >= KEPT_WORDS:
             self.clear()
             self.steps.clear()
         state = self.start
-        for byte in word:
-            after = self.steps.get((state, byte))
+        for letter in word:
+            after = self.steps.get((state, letter))
             if after is None:
-                after = self.steps[state, byte] = self.step(state, byte)
+                after = self.steps[state, letter] = self.step(state, letter)
             state = after
             if not state:
                 break
@@ -98,13 +110,14 @@ class FuzzyTrie(dict):
 
 
 @lru_cache(maxsize=2)
-def fuzzy_trie(terms: tuple[bytes, ...]) -> FuzzyTrie:
+def fuzzy_trie(terms: tuple[str, ...]) -> FuzzyTrie:
     return FuzzyTrie(terms)
 
 
 def finds(text: str, trie: FuzzyTrie) -> dict[tuple[int, int], float]:
     """(term, edits) -> its largest weight over all places: 1, or QUOTED inside quotation marks."""
-    words = normal_words(text)
+    text = composed(text)
+    words = lower_words(text)
     found = {w: f for w, f in zip(words, map(trie.__getitem__, words)) if f}
     if not found:
         return {}
@@ -112,10 +125,9 @@ def finds(text: str, trie: FuzzyTrie) -> dict[tuple[int, int], float]:
     if not quotations.starts:
         return dict.fromkeys(found.values(), 1.0)
     out: dict[tuple[int, int], float] = {}
-    for word, key in found.items():
-        places = re.finditer(re.escape(word.decode("utf-8", "replace")), text, re.IGNORECASE)
-        weight = max((QUOTED if m.start() in quotations else 1.0 for m in places), default=1.0)
-        out[key] = max(out.get(key, 0.0), weight)
+    for word, place in zip(words, WORD.finditer(text)):
+        if key := found.get(word):
+            out[key] = max(out.get(key, 0.0), QUOTED if place.start() in quotations else 1.0)
     return out
 
 
@@ -149,7 +161,7 @@ class Quotations:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    terms: tuple[bytes, ...] = ()
+    terms: tuple[str, ...] = ()
     weights: tuple[float, ...] = ()
     trust: tuple[float, ...] = ()
     """Share of a term's weight that a misspelled find counts."""
@@ -165,7 +177,7 @@ class ToxicityModel:
 def distinct_words(text: Column) -> Column:
     @F.arrow_udf("array<string>")
     def words(texts: pa.Array) -> pa.Array:
-        return pa.array([[w.decode() for w in set(normal_words(t.as_py() or ""))] for t in texts], pa.list_(pa.string()))
+        return pa.array([list(set(lower_words(composed(t.as_py() or "")))) for t in texts], pa.list_(pa.string()))
 
     return words(text)
 
@@ -202,7 +214,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_documents: int =
     words = sample.select("toxic", F.explode(distinct_words(F.col("text"))).alias("word"))
     counts = words.groupBy("word").agg(bad.alias("toxic"), F.count("*").alias("documents"))
     chosen = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_SHARE * F.col("documents")))
-    terms = tuple(r["word"].encode() for r in chosen.orderBy(F.desc("toxic"), "word").limit(MOST_TERMS).collect())
+    terms = tuple(r["word"] for r in chosen.orderBy(F.desc("toxic"), "word").limit(MOST_TERMS).collect())
     if not terms:
         return ToxicityModel()
 

@@ -4,7 +4,7 @@ from quarry.llm.html_blocks import leaf_blocks
 from quarry.llm.html_text import Extractor, page_model
 from quarry.llm.labelled_pages import MAIN, labelled_pages
 from quarry.llm.language import document_languages, language_column, learn_profiles
-from quarry.llm.toxicity import QUOTED, FuzzyTrie, document_toxicity, drop_toxic, finds, learn_toxicity
+from quarry.llm.toxicity import QUOTED, WORD, FuzzyTrie, document_toxicity, drop_toxic, finds, learn_toxicity
 
 
 def test_pages_not_seen_in_training():
@@ -49,13 +49,25 @@ def test_languages_of_odd_texts(documents):
 
 
 def test_one_edit_is_found():
-    trie = FuzzyTrie((b"blockhead", b"oaf"))  # a made-up word list
-    found = [trie[w] for w in (b"blockhead", b"blokhead", b"bl0ckhead", b"blockheads", b"blokhed", b"oaf", b"oak")]
+    trie = FuzzyTrie(("blockhead", "oaf"))  # a made-up word list
+    found = [trie[w] for w in ("blockhead", "blokhead", "bl0ckhead", "blockheads", "blokhed", "oaf", "oak")]
     assert found == [(0, 0), (0, 1), (0, 1), (0, 1), None, (1, 0), None]
 
 
+def test_an_accent_is_one_edit():
+    trie = FuzzyTrie(("blockhead", "crétin"))  # a made-up word list
+    texts = ["cretin", "CRÉTIN", "cre\u0301tin", "crétîn", "crtin", "blóckhead", "blockheadé", "“Blockhead”", "crètîn"]
+    keys = [(1, 1), (1, 0), (1, 0), (1, 1), (1, 1), (0, 1), (0, 1), (0, 0)]
+    assert [list(finds(text, trie)) for text in texts] == [[key] for key in keys] + [[]]
+
+
+def test_lower_case_keeps_word_ends():
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    assert all(bool(WORD.fullmatch(c)) == bool(WORD.fullmatch(c.lower())) for c in letters if c != c.lower())
+
+
 def test_quotation_marks_are_paired():
-    trie = FuzzyTrie((b"blockhead",))  # a made-up word list and made-up sentences
+    trie = FuzzyTrie(("blockhead",))  # a made-up word list and made-up sentences
     long = "and so on and on, " * 10
     abuse = [
         '"Come in," he said, you blockhead, "and sit."',
