@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 20_000
-MOST_TERMS = 2_000
 LEAST_DOCUMENTS = 3
 LEAST_SHARE = 0.8
 FUZZY_LENGTH = 5  # shorter words have too many innocent neighbours
@@ -214,7 +213,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_documents: int =
     words = sample.select("toxic", F.explode(distinct_words(F.col("text"))).alias("word"))
     counts = words.groupBy("word").agg(bad.alias("toxic"), F.count("*").alias("documents"))
     chosen = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_SHARE * F.col("documents")))
-    terms = tuple(r["word"] for r in chosen.orderBy(F.desc("toxic"), "word").limit(MOST_TERMS).collect())
+    terms = tuple(r["word"] for r in chosen.orderBy(F.desc("toxic"), "word").collect())
     if not terms:
         return ToxicityModel()
 

@@ -103,6 +103,13 @@ def test_toxicity_tells_abuse_from_quotation(documents):
     assert drop_toxic(docs, labels).count() == 150
 
 
+def test_every_toxic_word_is_learned(documents):
+    bad = " ".join(f"bad{n}" for n in range(2100))  # made-up words
+    docs = documents([(i, bad if i < 3 else "good") for i in range(6)])
+    model = learn_toxicity(docs, documents([(i, int(i < 3)) for i in range(6)], "doc_id bigint, toxic int"))
+    assert len(model.terms) == 2100
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     root = f"{data_root}/sf0.1"
     held = document_toxicity(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
