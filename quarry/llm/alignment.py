@@ -10,32 +10,36 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import coder, read_vocabulary
+from quarry.llm.bpe import WORD_PATTERN, coder, read_vocabulary
 from quarry.llm.perfect_hash import PerfectHash
 from quarry.operators.joins import look_up
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
-# Tokens of neither vocabulary go on from a printed character to a space, so texts are aligned in such parts.
+# Tokens of neither vocabulary go on from a printed character to a space, so a text is aligned in such parts.
 PART = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
 LONG_PART = 100
-KEPT_PARTS = 250_000
+KEPT_PARTS = 400_000
+PARTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1 << 20
+FIELD = 40
+# Groups with more links than this are summed by distinct ids, the others link by link.
+MANY_LINKS = 4096
 # Pairs whose counts travel to the workers: 17 bytes each.
 MOST_PAIRS = 1 << 22
 HELD_KEYS = 1 << 21
 SLICE = 1 << 16
-FIELD = 40
 
 
 class Pieces(NamedTuple):
@@ -45,8 +49,11 @@ class Pieces(NamedTuple):
     piece_model: bytes
 
 
-class Part(NamedTuple):
-    """An aligned part of a text: sizes (packed), groups as text, and distinct pairs per group with their links."""
+class Alignment(NamedTuple):
+    """Tokens of both sides and groups (packed into one number), the groups as text, and the pairs of ids.
+
+    A pair can stand more than once, each time with its number of links; both are 64-bit numbers.
+    """
 
     sizes: int
     groups: str
@@ -54,60 +61,114 @@ class Part(NamedTuple):
     links: bytes
 
 
-class Aligner(dict):
-    """Part of a text -> Part, or None where one vocabulary doesn't give back its bytes; filled on demand."""
+class Aligner:
+    """Aligns texts; parts that it has seen are remembered, up to KEPT_PARTS."""
 
     def __init__(self, files: Pieces) -> None:
-        super().__init__()
-        self.a = coder(files.bytes_model)
+        self.known: dict[str, tuple[int, str, bytes, bytes] | None] = {}  # as in Alignment
+        own = coder(files.bytes_model)
+        if own.merged != sorted(own.merged):
+            raise ValueError("the ids of the byte vocabulary must follow the order of its merges")
+        self.bytes_a = [own.bytes_of[i] for i in range(len(own.bytes_of))]
+        plain = {token: i for i, token in own.bytes_of.items() if i not in own.special.values()}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=plain, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=files.piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-
-    def __missing__(self, part: str) -> Part | None:
-        found = self.align(part)
-        if len(part) <= LONG_PART:
-            if len(self) >= KEPT_PARTS:
-                self.clear()
-            self[part] = found
-        return found
-
-    def align(self, part: str) -> Part | None:
-        ids_a = np.frombuffer(self.a.encode_plain(part), dtype=np.int32).tolist()
-        ids_b = self.b.encode(part[1:])  # the model puts the space back
-        parts_a, parts_b = [self.a.bytes_of[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        whole = part.encode()
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return None
-        groups, pairs, links = [], [], []
-        end_a = end_b = from_a = from_b = j = 0
-        for i, token in enumerate(parts_a, 1):
-            end_a += len(token)
-            while end_b < end_a:
-                end_b += len(parts_b[j])
-                j += 1
-            if end_a == end_b:
-                own_a, own_b = ids_a[from_a:i], ids_b[from_b:j]
-                groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-                if len(own_a) == len(own_b) == 1:
-                    pairs.append(own_a[0] << 32 | own_b[0])
-                    links.append(1)
-                else:
-                    times_b = Counter(own_b).items()
-                    for a, times in Counter(own_a).items():
-                        pairs += [a << 32 | b for b, _ in times_b]
-                        links += [times * n for _, n in times_b]
-                from_a, from_b = i, j
-        sizes = len(ids_a) | len(ids_b) << FIELD | len(groups) << 2 * FIELD
-        return Part(sizes, ";".join(groups), np.array(pairs, np.int64).tobytes(), np.array(links, np.int64).tobytes())
-
-    def text(self, text: str | None) -> Part | None:
-        """The whole of a text after a space; None if it is null, empty or not given back by a vocabulary."""
-        parts = list(map(self.__getitem__, PART.findall(" " + text))) if text else [None]
-        if None in parts:
-            return None
-        sizes, groups, pairs, links = zip(*parts)
-        return Part(sum(sizes), ";".join(groups), b"".join(pairs), b"".join(links))
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, tokens))) for tokens in (self.bytes_a, self.bytes_b))
+        # how ids are written within a group and at the end of its side, first vocabulary first
+        self.written = [f"{i}{end}" for tokens, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for end in ends for i in range(len(tokens))]
+
+    def texts(self, texts: Iterable[str | None]) -> Iterator[Alignment | None]:
+        """Each text after a space; None if it is null, empty or not given back by a vocabulary."""
+        held, size = [], 0
+        for text in texts:
+            held.append(PART.findall(" " + text) if text else [])
+            size += len(text or "")
+            if size >= TEXTS_AT_ONCE:
+                yield from self.joined(held)
+                held, size = [], 0
+        yield from self.joined(held)
+
+    def joined(self, texts: list[list[str]]) -> Iterator[Alignment | None]:
+        parts_here = set().union(*texts)
+        if len(self.known) > KEPT_PARTS:
+            self.known = {part: self.known[part] for part in parts_here if part in self.known}
+        new = [part for part in parts_here if part not in self.known]
+        # white space at the end of a part would run into the next one
+        open_ended = [part for part in new if part[-1].isspace()]
+        closed = [part for part in new if not part[-1].isspace()]
+        for start in range(0, len(closed), PARTS_AT_ONCE):
+            self.learn(closed[start : start + PARTS_AT_ONCE])
+        for part in open_ended:
+            self.learn([part])
+        for parts in texts:
+            found = list(map(self.known.__getitem__, parts)) or [None]
+            if None in found:
+                yield None
+            else:
+                sizes, groups, pairs, links = zip(*found)
+                yield Alignment(sum(sizes), ";".join(groups), b"".join(pairs), b"".join(links))
+        for part in new:
+            if len(part) > LONG_PART:
+                del self.known[part]
+
+    def learn(self, parts: list[str]) -> None:
+        """Align parts as one text; if that is not given back, its halves, down to the parts to blame."""
+        text = "".join(parts)
+        whole = text.encode()
+        list_a, list_b = self.a.encode_ordinary(text), self.b.encode(text[1:])  # the pieces start with a space of their own
+        if b"".join(map(self.bytes_a.__getitem__, list_a)) != whole or b"".join(map(self.bytes_b.__getitem__, list_b)) != whole:
+            if len(parts) == 1:
+                self.known[text] = None
+            else:
+                self.learn(parts[: len(parts) // 2])
+                self.learn(parts[len(parts) // 2 :])
+            return
+        a, b = np.array(list_a), np.array(list_b)
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        cuts = np.zeros((2, len(whole) + 1), bool)
+        cuts[0, ends_a] = cuts[1, ends_b] = True
+        last_a, last_b = cuts[1, ends_a], cuts[0, ends_b]
+        # tokens of each side up to the end of each group
+        upto_a, upto_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        size_a, size_b = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
+        places = np.empty(len(a) + len(b), np.int64)
+        places[np.arange(len(a)) + np.repeat(upto_b - size_b, size_a)] = a + last_a * len(self.bytes_a)
+        places[np.arange(len(b)) + np.repeat(upto_a, size_b)] = 2 * len(self.bytes_a) + b + last_b * len(self.bytes_b)
+        written = list(map(self.written.__getitem__, places.tolist()))
+        pairs, links, upto_pairs = linked(a, b, upto_a, upto_b, size_a, size_b)
+        # groups up to the end of each part, and what that means for tokens and pairs
+        groups = np.searchsorted(ends_a[upto_a - 1], np.cumsum([len(part.encode()) for part in parts])) + 1
+        tokens_a, tokens_b, ends = upto_a[groups - 1], upto_b[groups - 1], upto_pairs[groups - 1] * 8
+        sizes = zip(*(np.diff(n, prepend=0).tolist() for n in (tokens_a, tokens_b, groups)))
+        pair_bytes, link_bytes = pairs.tobytes(), links.tobytes()
+        from_token = from_pair = 0
+        for part, (n_a, n_b, n), token, end in zip(parts, sizes, (tokens_a + tokens_b).tolist(), ends.tolist()):
+            text = "".join(written[from_token:token])[:-1]
+            self.known[part] = (n_a | n_b << FIELD | n << 2 * FIELD, text, pair_bytes[from_pair:end], link_bytes[from_pair:end])
+            from_token, from_pair = token, end
+
+
+def linked(
+    a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of ids that share a group, in the order of the groups, how many links each stands for, and the pairs up to each group's end."""
+    many = np.flatnonzero(size_a * size_b > MANY_LINKS)
+    times = np.repeat(size_b, size_a)  # partners of each token of the first side
+    times[np.isin(np.repeat(np.arange(len(size_a)), size_a), many)] = 0
+    first = np.repeat(np.arange(len(a)), times)
+    begin = np.repeat(np.repeat(upto_b - size_b, size_a), times)
+    within = np.arange(len(first)) - np.repeat(np.cumsum(times) - times, times)
+    pairs, links = a[first] << 32 | b[begin + within], np.ones(len(first), np.int64)
+    upto = np.cumsum(times)[upto_a - 1]
+    for group in many[::-1]:
+        own_a, times_a = np.unique(a[upto_a[group] - size_a[group] : upto_a[group]], return_counts=True)
+        own_b, times_b = np.unique(b[upto_b[group] - size_b[group] : upto_b[group]], return_counts=True)
+        pairs = np.insert(pairs, upto[group], (own_a[:, None] << 32 | own_b).ravel())
+        links = np.insert(links, upto[group], (times_a[:, None] * times_b).ravel())
+        upto[group:] += len(own_a) * len(own_b)
+    return pairs, links, upto
 
 
 @lru_cache(maxsize=1)
@@ -144,9 +205,9 @@ def pair_parts(docs: DataFrame, files: Pieces, text: str = "text") -> DataFrame:
             return summed(np.concatenate([keys, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
 
         for batch in batches:
-            for value in batch.column(0):
-                if part := own.text(value.as_py()):
-                    held.append(np.unique(np.frombuffer(part.pairs, np.int64)))
+            for found in own.texts(value.as_py() for value in batch.column(0)):
+                if found:
+                    held.append(np.unique(np.frombuffer(found.pairs, np.int64)))
                     if len(held) >= 2000 or len(held[-1]) > HELD_KEYS:
                         keys, counts = merge()
                         if len(keys) > HELD_KEYS:
@@ -238,27 +299,38 @@ def with_alignment(docs: DataFrame, files: Pieces, text: str, table: PairCounts
 
     @F.arrow_udf(f"struct<{', '.join(f.replace(' ', ':') for f in fields)}>")
     def align(texts: pa.Array) -> pa.Array:
-        own, low = aligner(files), (1 << FIELD) - 1
-        parts = [own.text(t.as_py()) or Part(0, "", b"", b"") for t in texts]
-        links = [np.frombuffer(p.links, np.int64) for p in parts]
-        columns = [pa.array([p.sizes >> n * FIELD & low for p in parts], pa.int64()) for n in range(3)]
-        columns += [pa.array([int(n.sum()) for n in links], pa.int64()), pa.array([p.groups for p in parts], pa.string())]
-        pairs = [np.frombuffer(p.pairs, np.int64) for p in parts]
-        if shared.value:
-            scores = [score(shared.value, *one) for one in zip(pairs, links)]
-            columns += [pa.array([s[n] for s in scores], pa.int64()) for n in range(2)]
-        else:
-            columns += [pa.array(values, pa.list_(pa.int64())) for values in (pairs, links)]
+        low = (1 << FIELD) - 1
+        rows, held = [], []
+
+        def flush() -> None:
+            pairs, links = (np.frombuffer(b"".join(f[n] for f in held), np.int64) for n in (2, 3))
+            ends = np.cumsum([0, *(len(f[2]) // 8 for f in held)])
+            columns = [links, *score(shared.value, pairs, links)] if shared.value else [links]
+            sums = [np.diff(np.concatenate([[0], np.cumsum(c)])[ends]).tolist() for c in columns]
+            if not shared.value:
+                sums += [[c[a:b] for a, b in zip(ends, ends[1:])] for c in (pairs, links)]
+            for (sizes, groups, *_), n_links, first, second in zip(held, *sums):
+                rows.append((*(sizes >> n * FIELD & low for n in range(3)), n_links, groups, first, second))
+            held.clear()
+
+        for found in aligner(files).texts(t.as_py() for t in texts):
+            held.append(found or (0, "", b"", b""))
+            if len(held) == 500 or len(held[-1][2]) > HELD_KEYS:
+                flush()
+        flush()
+        types = [pa.int64()] * 4 + [pa.string()] + [pa.int64() if shared.value else pa.list_(pa.int64())] * 2
+        columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(types)]
         return pa.StructArray.from_arrays(columns, names=[f.split()[0] for f in fields])
 
     return docs.withColumn("_aligned", align(F.col(text))).select(*docs.columns, "_aligned.*")
 
 
-def score(table: PairCounts, pairs: np.ndarray, links: np.ndarray) -> tuple[int, int]:
+def score(table: PairCounts, pairs: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each pair: its links if it is the best of its first id, and the documents that hold it, over its links."""
     places = table.index.find(pairs)
     if len(places) and places.min() < 0:
         raise ValueError("the texts have changed since their pairs were counted")
-    return int(links[table.best[places]].sum()), int((table.counts[places] * links).sum())
+    return links * table.best[places], links * table.counts[places]
 
 
 def joined_counts(docs: DataFrame, parts: DataFrame, files: Pieces, text: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from quarry.llm.alignment import align_documents, aligner, read_pieces
+from quarry.llm.alignment import align_documents, aligner, linked, read_pieces
 from quarry.llm.perfect_hash import PerfectHash
 
 NAMES = ["n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"]
@@ -19,7 +19,7 @@ def by_offsets(texts):
     a = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
-    letter_bytes = aligner(read_pieces()).a.bytes_of
+    letter_bytes = aligner(read_pieces()).bytes_a
     piece_bytes = aligner(read_pieces()).bytes_b
     found = []
     for text in texts:
@@ -60,6 +60,17 @@ def test_alignment_equals_offsets_and_counts(spark, documents):
     assert align_documents(docs.limit(0), read_pieces()).count() == 0
 
 
+def test_large_groups_are_summed_by_distinct_ids():
+    a, b = np.array([1, 2, 1, 5] * 50), np.array([7, 8] * 60)
+    upto_a, upto_b = np.array([1, 200]), np.array([2, 120])
+    pairs, links, upto = linked(a, b, upto_a, upto_b, np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0))
+    want = Counter((x, y) for left, right in ((a[:1], b[:2]), (a[1:], b[2:])) for x in left.tolist() for y in right.tolist())
+    found = Counter()
+    for pair, n in zip(pairs.tolist(), links.tolist()):
+        found[pair >> 32, pair & 0xFFFFFFFF] += n
+    assert found == want and upto.tolist() == [2, len(pairs)] and len(pairs) < 10
+
+
 def test_perfect_hash_is_minimal_and_knows_its_keys():
     for n in (0, 1, 2, 100_000):
         keys = np.unique(np.random.default_rng(n).integers(-(2**62), 2**62, n))
