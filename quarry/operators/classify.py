@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.operators.joins import look_up
 
 
 def dense_from_entries(entries: Column, size: int) -> Column:
@@ -27,21 +30,37 @@ def dense_from_entries(entries: Column, size: int) -> Column:
     return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), F.lit(size) - last))
 
 
-def with_feature_vector(df: DataFrame, size: int, indices: str = "indices", values: str = "values", out: str = "features") -> DataFrame:
-    """Add ``out``, a ``VectorUDT`` of ``size`` built from one-based ascending ``indices`` and ``values``.
+VECTOR = T.StructType([T.StructField("vector", VectorUDT())])
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse ML vector of ``size`` from one-based ascending ``indices`` and their ``values``, as one expression.
+
+    Entries with an index above ``size`` are dropped, and null arrays give the zero vector.  Spark has no
+    function that makes sparse vectors, but its JSON reader fills them from their fields.
+    """
+    entries = F.filter(F.arrays_zip(indices.alias("i"), values.alias("v")), lambda e: e["i"] <= size)
+    # Never null: Spark may compute the vector of rows that are filtered out later, and models reject nulls.
+    entries = F.coalesce(entries, F.array().cast("array<struct<i:int,v:double>>"))
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.transform(entries, lambda e: e["i"] - 1).alias("indices"),
+        F.transform(entries, lambda e: e["v"].cast("double")).alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), VECTOR)["vector"]
+
+
+def used_features(lines: DataFrame, most: int = 1 << 20) -> list[int]:
+    """The zero-based places of all features that occur in ``lines``, in order.
 
-    Entries with an index above ``size`` are dropped (features the model never saw), and
-    ``array_to_vector`` turns the dense array into a vector (all zeros for rows without
-    entries, including rows a later filter will drop).  Spark has no built-in sparse
-    constructor; for tree learners the width is paid anyway, since training bins every
-    feature of every row.
+    Trees keep a few numbers of each feature on the driver and bin every feature of every row, so more than
+    ``most`` features are an error.
     """
-    kept = F.filter(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")), lambda e: e["i"] <= size)
-    # Never null: Catalyst may evaluate pushed-down predicates on this column before the
-    # caller's own row filters, and the vector and model functions reject nulls.
-    kept = F.coalesce(kept, F.array().cast("array<struct<i:int,v:double>>"))
-    staged = df.withColumn("_kept", kept)
-    return staged.withColumn(out, array_to_vector(dense_from_entries(F.col("_kept"), size))).drop("_kept")
+    found = lines.select(F.explode("indices").alias("i")).distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"forests take at most {most} different features")
+    return sorted(r["i"] - 1 for r in found)
 
 
 def fit_forest(
@@ -143,7 +162,7 @@ def naive_bayes_predict(lines: DataFrame, model: DataFrame, out: str = "predicti
     """``line_id``, ``label`` and the class of highest posterior of each line, ties to the smaller label.
 
     ``model`` is the table of ``naive_bayes_fit``. The lines' sparse entries are joined with it by
-    feature index and summed per line, so only the class priors reach the driver, and the plan doesn't
+    feature index, in a join that Spark can split where most lines use one feature, and summed per line, so only the class priors reach the driver, and the plan doesn't
     grow with the number of features. Indices beyond the model's width are ignored.
     """
     classes = model.select("label", "log_prior").orderBy("label").collect()
@@ -155,7 +174,7 @@ def naive_bayes_predict(lines: DataFrame, model: DataFrame, out: str = "predicti
         .agg(F.sort_array(F.collect_list(F.struct("label", "weight"))).alias("by_class"))
     )
     entries = lines.select("line_id", "label", F.explode_outer(F.arrays_zip("indices", "values")).alias("entry"))
-    joined = entries.join(weights, F.col("entry.indices") == F.col("index"), "left")
+    joined = look_up(entries, weights, F.col("entry.indices"), "index")
     scores = [
         F.coalesce(F.sum(F.col("entry.values") * F.col("by_class")[place]["weight"]), F.lit(0.0)) + row["log_prior"]
         for place, row in enumerate(classes)

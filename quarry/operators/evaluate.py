@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: ``rows``, ``correct`` and ``accuracy`` (null on empty input), in one pass."""
@@ -27,19 +30,36 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
     return pairs.withColumn("accuracy", (hits / F.sum("lines").over(everything)).cast("double"))
 
 
-def area_under_roc(df: DataFrame, score: str, label: str) -> float | None:
-    """Exact area under the ROC curve of ``score`` for ``label`` = 1, ties counting one half.
+def areas_under_roc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
+    """Exact area under the ROC curve of each ``scores`` column for ``label`` = 1, ties counting one half.
 
-    ``BinaryClassificationEvaluator`` with ``numBins=0`` groups rows by distinct score and
-    integrates the curve through every distinct threshold; that trapezoid area equals the
-    rank-sum statistic with average ranks.  Its cumulative counts are computed per
-    partition of the sorted scores, so no single task holds all scores.
+    One row per column: feature, positives, negatives (of the rows where neither is null) and auc, which is
+    null without positives or negatives.  It is the share of pairs of a positive and a negative in which the
+    positive has the higher score, so each score needs the number of negatives below it.  Rows are first
+    counted per distinct score; these are dealt out by range, and a running total within each range adds to
+    the negatives of the ranges before it.
     """
-    scored = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("l")).where(
-        F.col("s").isNotNull() & F.col("l").isNotNull()
+    hit = F.col(label).cast("double") == 1.0
+    entries = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("score")) for c in scores]))
+    rows = df.where(F.col(label).isNotNull()).select(hit.alias("hit"), entries.alias("entry")).select("hit", "entry.*").where("score IS NOT NULL")
+    counts = rows.groupBy("feature", "score").agg(F.count_if("hit").alias("positives"), F.count_if(~F.col("hit")).alias("negatives"))
+    dealt = checkpointed(counts.repartitionByRange("feature", "score").withColumn("part", F.spark_partition_id()))
+    # a row per range and column
+    ranges = dealt.groupBy("feature", "part").agg(F.sum("negatives").alias("own"))
+    before = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("feature", "part", F.coalesce(F.sum("own").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("feature", "part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("earlier") + F.coalesce(F.sum("negatives").over(within), F.lit(0))
+    sums = (
+        dealt.join(ranges, ["feature", "part"])
+        .withColumn("won", F.col("positives") * (below + F.col("negatives") / 2))
+        .groupBy("feature")
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), F.sum("won").alias("won"))
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in scores], "feature string")
+    return names.join(sums, "feature", "left").select(
+        "feature",
+        F.coalesce("positives", F.lit(0)).alias("positives"),
+        F.coalesce("negatives", F.lit(0)).alias("negatives"),
+        F.try_divide("won", F.col("positives").cast("double") * F.col("negatives")).alias("auc"),
     )
-    counts = scored.agg(F.count_if(F.col("l") == 1.0).alias("p"), F.count_if(F.col("l") != 1.0).alias("q")).first()
-    if not counts["p"] or not counts["q"]:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="l", metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(scored))

@@ -105,14 +105,15 @@ def daily_rollup(raw: DataFrame) -> DataFrame:
 def distinct_parsed(raw: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
     """One row per ``line_id`` with the requested parsed/raw columns (copies share every column).
 
-    ``where`` (over those columns) is applied after the deduplication aggregate.  Applied
-    before it, Catalyst would push the predicate through the parsing projections and inline
-    the regex rewrite into the filter, evaluating it again per referenced field; the
-    aggregate is a barrier, and the rows it filters (unparsed lines) are a small share.
+    ``where`` (over those columns) picks rows while they are parsed: they come out of a generator over an
+    array that is null for the others.  Spark pushes plain filters below the copies' removal and on through
+    the parsing, which would run the log pattern once per field that they read.
     """
     p = parse_lines(raw)
-    out = dedupe_by_key(p.select("line_id", *columns), "line_id")
-    return out if where is None else out.where(where)
+    if where is not None:
+        row = F.struct(*[F.col(c) for c in columns])
+        p = p.select("line_id", F.inline(F.when(where, F.array(row))))
+    return dedupe_by_key(p.select("line_id", *columns), "line_id")
 
 
 def _b0(c: str = "bytes") -> Column:
@@ -293,7 +294,8 @@ def user_retention(raw: DataFrame, anonymous: str = logs.ANONYMOUS_USER) -> Data
     Copies of a line don't change which days a user is active, so lines need no deduplication.
     """
     lines = parse_lines(raw).select("parsed", "user", _utc_day("event_time").alias("day"))
-    active = lines.distinct().where(F.col("parsed") & F.col("day").isNotNull() & (F.col("user") != anonymous))
+    wanted = F.col("parsed") & F.col("day").isNotNull() & (F.col("user") != anonymous)
+    active = lines.select(F.inline(F.when(wanted, F.array(F.struct("user", "day"))))).distinct()
     per_user = active.groupBy("user").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
     later = per_user.select("first_day", F.explode("days").alias("day"))
     counts = later.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))

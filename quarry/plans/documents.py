@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import whitespace_tokens
 from quarry.operators import cluster
 from quarry.operators.classify import dense_from_entries
+from quarry.operators.joins import look_up
 from quarry.plans.text import hashed_term_counts
 from quarry.session import checkpointed, run_dir
 from quarry.sources.tables import read_table
@@ -65,7 +66,7 @@ def keywords(lines: DataFrame, count: int = 10) -> DataFrame:
     inside = tokens.groupBy("doc_id", "token").agg(F.count("*").alias("occurrences"))
     spread = inside.groupBy("token").agg(F.count("*").alias("documents"))
     score = F.round(F.col("occurrences") * F.log((F.lit(documents) + 1) / (F.col("documents") + 1)), 6)
-    scored = inside.join(spread, "token").withColumn("score", score)
+    scored = look_up(inside, spread, "token", "token").withColumn("score", score)
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "token"))
     ranked = scored.withColumn("rank", rank).where(F.col("rank") <= count)
     return ranked.select("doc_id", "rank", "token", "occurrences", "documents", "score")

@@ -102,7 +102,11 @@ def row_counts(df: DataFrame, name: str, id_column: str) -> DataFrame:
     (pre-aggregated per map task), so the rows themselves are not shuffled; a second, global one
     derives all three figures from those groups.
     """
-    digest = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+    # adding zero turns -0.0 into 0.0, which Spark takes for the same value
+    values = [(F.col(f"`{f.name}`") + F.lit(0.0)).cast(f.dataType).alias(f.name) if f.dataType.typeName() in ("float", "double") else F.col(f"`{f.name}`") for f in df.schema]
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    exact = {"ignoreNullFields": "false", "timestampFormat": micros + "XXX", "timestampNTZFormat": micros}
+    digest = F.sha2(F.to_json(F.struct(*values), exact), 256)
     groups = df.select(F.col(id_column).alias("_id"), digest.alias("_digest")).groupBy("_id", "_digest")
     return groups.agg(F.count(F.lit(1)).alias("_copies")).agg(
         F.sum("_copies").cast("bigint").alias("rows"),

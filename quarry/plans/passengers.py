@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import passengers as pf
-from quarry.operators.evaluate import area_under_roc
+from quarry.operators.evaluate import areas_under_roc
 from quarry.session import checkpointed, run_dir, table_path
 from quarry.sources.sinks import write_single_csv, write_table
 from quarry.sources.tables import read_passengers
@@ -314,14 +314,8 @@ def passenger_survival_cv_files(spark: SparkSession, train_csv: str, test_csv: s
 
 def feature_auc_screen(spark: SparkSession, root: str) -> DataFrame:
     """ROC AUC of each numeric feature used alone as a survival score, over training passengers."""
-    feats = feature_table(*load(spark, root)).where(F.col("dataset") == "train").persist()
-    rows = []
-    for c in ["Pclass", "Age", "SibSp", "Parch", "Fare", "FamilySize"]:
-        sub = feats.where(F.col(c).isNotNull() & F.col(LABEL).isNotNull())
-        cnt = sub.agg(F.count_if(F.col(LABEL) == 1).alias("p"), F.count_if(F.col(LABEL) != 1).alias("n")).first()
-        rows.append((c, int(cnt["p"]), int(cnt["n"]), area_under_roc(sub, c, LABEL)))
-    feats.unpersist()
-    return spark.createDataFrame(rows, "feature string, positives bigint, negatives bigint, auc double")
+    feats = feature_table(*load(spark, root)).where(F.col("dataset") == "train")
+    return areas_under_roc(feats, ["Pclass", "Age", "SibSp", "Parch", "Fare", "FamilySize"], LABEL)
 
 
 def passenger_survival_rates(spark: SparkSession, root: str) -> DataFrame:

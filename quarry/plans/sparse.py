@@ -8,10 +8,12 @@ quarantine table.  The model width D is the largest index among valid training l
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import libsvm_columns
@@ -74,31 +76,60 @@ def forest_train_score(
     if quarantine_path:
         quarantine(train, f"{quarantine_path}/train")
         quarantine(score, f"{quarantine_path}/score")
-    model, labels = fit_forest(train, num_trees, max_depth, seed)
-    return forest_scores(model, labels, score, soft)
+    return forest_scores(fit_forest(train, num_trees, max_depth, seed), score, soft)
 
 
-def fit_forest(
-    train: DataFrame, num_trees: int = 3, max_depth: int = 10, seed: int = 42
-) -> tuple[RandomForestClassificationModel, list[float]]:
-    """A forest fitted to the valid training lines, and the label that each of its classes stands for."""
-    tr = valid_lines(train).persist()
-    width = max(model_width(tr), 1)
-    labels = sorted(r[0] for r in tr.select("label").distinct().collect())
+class Forest(NamedTuple):
+    """A fitted forest, the label that each of its classes stands for, and the zero-based features that it knows."""
+
+    model: RandomForestClassificationModel
+    labels: list[float]
+    features: list[int]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.write().save(f"{path}/trees")
+        write_table(spark.createDataFrame([self[1:]], "labels array<double>, features array<int>"), f"{path}/meaning")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Forest:
+        return Forest(RandomForestClassificationModel.load(f"{path}/trees"), *spark.read.parquet(f"{path}/meaning").first())
+
+
+def sliced_vectors(lines: DataFrame, features: list[int], *keep: str | Column) -> DataFrame:
+    """``keep`` columns and ``features``: sparse vectors of the given zero-based features, in their order."""
+    vector = classify.sparse_vector(max(features) + 1, F.col("indices"), F.col("values"))
+    slicer = VectorSlicer(inputCol="_all", outputCol="features", indices=features)
+    return slicer.transform(lines.select(*keep, vector.alias("_all"))).drop("_all")
+
+
+# Spark's forests learn no more classes.
+MOST_CLASSES = 100
+
+
+def fit_forest(train: DataFrame, num_trees: int = 3, max_depth: int = 10, seed: int = 42) -> Forest:
+    """A forest fitted to the valid training lines.
+
+    Trees bin every feature of every row, so features that no line uses are left out: one line with an index
+    of a million costs as much as any other.
+    """
+    tr = valid_lines(train).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = sorted(r[0] for r in tr.select("label").distinct().limit(MOST_CLASSES + 1).collect())
+    if len(labels) > MOST_CLASSES:
+        raise ValueError(f"forests tell at most {MOST_CLASSES} labels apart")
+    features = classify.used_features(tr) or [0]
     to_index = F.create_map(*[F.lit(x) for i, v in enumerate(labels) for x in (float(v), float(i))])
-    train_vec = classify.with_feature_vector(tr.select(to_index[F.col("label")].alias("label"), "indices", "values"), width)
-    train_vec = train_vec.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    model = classify.fit_forest(train_vec, num_trees, max_depth, 32, "gini", "sqrt", seed)
-    train_vec.unpersist()
+    vectors = sliced_vectors(tr, features, to_index[F.col("label")].alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    model = classify.fit_forest(vectors, num_trees, max_depth, 32, "gini", "sqrt", seed)
+    vectors.unpersist()
     tr.unpersist()
-    return model, labels
+    return Forest(model, labels, features)
 
 
-def forest_scores(model: RandomForestClassificationModel, labels: list[float], score: DataFrame, soft: bool = False) -> DataFrame:
+def forest_scores(forest: Forest, score: DataFrame, soft: bool = False) -> DataFrame:
     """``line_id``, ``label`` and the forest's ``prediction`` for the valid lines of ``score``."""
-    to_label = F.array(*[F.lit(float(v)) for v in labels])
-    sc = classify.with_feature_vector(valid_lines(score), model.numFeatures).select("line_id", "label", "features")
-    voted = classify.hard_vote(model, sc, "_idx", num_classes=max(len(labels), 2))
+    to_label = F.array(*[F.lit(float(v)) for v in forest.labels])
+    model, vectors = forest.model, sliced_vectors(valid_lines(score), forest.features, "line_id", "label")
+    voted = classify.hard_vote(model, vectors, "_idx", num_classes=max(len(forest.labels), 2))
     cols = ["line_id", "label", F.element_at(to_label, (F.col("_idx") + 1).cast("int")).alias("prediction")]
     if soft:
         voted = model.setPredictionCol("_soft").setRawPredictionCol("_raw").setProbabilityCol("_prob").transform(voted)
@@ -136,18 +167,15 @@ def compare_classifiers(train: DataFrame, score: DataFrame, model_path: str, qua
     quarantine(train, f"{quarantine_path}/train")
     quarantine(score, f"{quarantine_path}/score")
     write_table(naive_bayes_model(train), f"{model_path}/naive_bayes")
-    forest, labels = fit_forest(train)
-    forest.write().save(f"{model_path}/forest")
-    write_table(spark.createDataFrame([(labels,)], "labels array<double>"), f"{model_path}/forest_labels")
+    fit_forest(train).save(spark, f"{model_path}/forest")
 
-    labels = spark.read.parquet(f"{model_path}/forest_labels").first()["labels"]
-    forest = RandomForestClassificationModel.load(f"{model_path}/forest")
+    forest = Forest.load(spark, f"{model_path}/forest")
     common = valid_lines(train).groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
     lines = valid_lines(score)
     predictions = {
         "majority": lines.select("label", F.lit(common).alias("prediction")),
         "naive_bayes": classify.naive_bayes_predict(lines, spark.read.parquet(f"{model_path}/naive_bayes")),
-        "forest": forest_scores(forest, labels, score),
+        "forest": forest_scores(forest, score),
     }
     results = [
         predicted.agg(F.count("*").alias("lines"), F.count_if(F.col("label") == F.col("prediction")).alias("correct")).select(

@@ -77,3 +77,9 @@ def test_bytes_quantiles_rank_error(spark, data_root, dataset):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, (row["status"], key)
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks) or vals[0] <= v <= vals[-1] and n == 1
+
+
+@pytest.mark.parametrize("job", [al.hourly_traffic, al.user_activity, al.arrival_delay, al.visits, al.user_retention, al.bytes_quantiles])
+def test_reports_match_each_line_once(spark, small_tables, job):
+    plan = job(al.read_lines(spark, small_tables))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1

@@ -92,3 +92,11 @@ def test_standardize_close_large_values(spark):
     df = spark.createDataFrame([("a", top), ("a", top - 1), ("a", top - 2), ("b", 7), ("c", None)], "k string, v int")
     got = {(r["k"], r["v"]): (r["mean"], r["stddev"], r["zscore"]) for r in keyed.standardize(df, "k", "v").collect()}
     assert got[("a", top)] == (top - 1, 1, 1) and got[("b", 7)] == (7, None, None) and got[("c", None)] == (None, None, None)
+
+
+def test_row_counts_tell_microseconds_apart(spark):
+    rows = spark.sql(
+        """SELECT * FROM VALUES (1, TIMESTAMP '2026-03-01 00:00:00.000001', 0.0D), (1, TIMESTAMP '2026-03-01 00:00:00.000002', 0.0D),
+        (2, NULL, 0.0D), (2, NULL, -0.0D) AS t(id, at, x)"""
+    )
+    assert tuple(keyed.row_counts(rows, "t", "id").first()) == ("t", 4, 2, 1)

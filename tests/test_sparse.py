@@ -3,9 +3,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import libsvm_columns
+from quarry.operators import classify
 from quarry.plans import sparse
 from quarry.sources.tables import read_table
 
@@ -133,3 +135,47 @@ def test_very_long_lines_parse(spark):
     got = {r["line_id"]: r for r in lines.select("line_id", *(c.alias(n) for n, c in columns.items())).collect()}
     assert [got[i]["valid"] for i in (1, 2, 3)] == [True, False, False]
     assert len(got[1]["indices"]) == 20_000 and got[1]["values"][-1] == 2.5
+
+
+def test_sparse_vectors_hold_only_their_entries(spark):
+    rows = [([1, 3, 9], [2.0, 0.1, 5.0]), ([], []), (None, None)]
+    df = spark.createDataFrame(rows, "indices array<int>, values array<double>")
+    got = [r[0] for r in df.select(classify.sparse_vector(4, F.col("indices"), F.col("values"))).collect()]
+    assert got == [Vectors.sparse(4, [0, 2], [2.0, 0.1]), Vectors.sparse(4, []), Vectors.sparse(4, [])]
+
+
+def test_forest_takes_a_very_wide_line(spark):
+    # Made-up lines: feature 2 gives the label away, and one line uses an index far beyond the others.
+    lines = [(i, f"{i % 2} 1:{i % 7} {2 + i % 2}:1") for i in range(10000)] + [(10000, "1 3:1 1000000:5")]
+    train = spark.createDataFrame(lines, "line_id bigint, line string")
+    forest = sparse.fit_forest(train)
+    assert forest.features == [0, 1, 2, 999_999] and forest.model.numFeatures == 4
+    scored = sparse.forest_scores(forest, train).collect()
+    assert sum(r["label"] == r["prediction"] for r in scored) > 9900
+
+
+def test_naive_bayes_shares_a_feature_of_every_line_out(spark):
+    # Feature 1 is on every line, and nothing is small enough to be broadcast.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = spark.range(0, 60000, numPartitions=12).select(
+            F.col("id").alias("line_id"), (F.col("id") % 2).cast("double").alias("label"), F.array(F.lit(1), (2 + F.col("id") % 50).cast("int")).alias("indices"),
+            F.array(F.lit(1.0), F.lit(2.0)).alias("values"),
+        )
+        model = classify.naive_bayes_fit(lines, 51)
+        scored = classify.naive_bayes_predict(lines, model)
+        assert scored.where("label = prediction").count() == 60000
+        scored.collect()
+        assert "SortMergeJoin(skew=true)" in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
