@@ -81,6 +81,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--test", required=True)
     p.add_argument("--out", required=True)
 
+    p.add_argument("--quarantine", help="new folder for malformed rows")
+
+    p = sub.add_parser("load-passengers", help="load passenger CSV files and set malformed rows aside")
+    p.add_argument("--train", required=True)
+    p.add_argument("--test", required=True)
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--out", required=True)
+
     p = sub.add_parser("run", help="run a job over a folder of Parquet tables")
     p.add_argument("job", choices=sorted(TABLE_JOBS))
     p.add_argument("--root", required=True)
@@ -104,7 +112,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "gaussian-mixture":
         _emit(dense.mixture_table(spark, _lines(spark, args.input, "point_id")), None)
     elif args.command == "survival-cv":
-        passengers.passenger_survival_cv_files(spark, args.train, args.test, args.out)
+        passengers.passenger_survival_cv_files(spark, args.train, args.test, args.out, args.quarantine)
+    elif args.command == "load-passengers":
+        _emit(passengers.load_files(spark, args.train, args.test, args.quarantine), args.out)
     elif args.command == "run":
         _emit(TABLE_JOBS[args.job](spark, args.root), args.out)
     return 0

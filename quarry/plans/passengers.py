@@ -306,9 +306,22 @@ def passenger_survival_cv(spark: SparkSession, root: str, output: str | None = N
     return survival_cv(*load(spark, root), output=output)
 
 
-def passenger_survival_cv_files(spark: SparkSession, train_csv: str, test_csv: str, output: str) -> DataFrame:
-    """The same job over the two CSV files as delivered."""
-    train, test = read_passengers(spark, train_csv, test_csv, fmt="csv")
+def load_files(spark: SparkSession, train_csv: str, test_csv: str, quarantine: str | None = None) -> DataFrame:
+    """Every well-formed row of the two CSV files as delivered, with its ``dataset``; Survived is null for test rows.
+
+    Repeated rows stay.  Malformed rows go to the tables ``train`` and ``test`` under ``quarantine``.
+    """
+    train, test = read_passengers(spark, train_csv, test_csv, "csv", quarantine)
+    return train.select(F.lit("train").alias("dataset"), "*").unionByName(
+        test.select(F.lit("test").alias("dataset"), "*"), allowMissingColumns=True
+    )
+
+
+def passenger_survival_cv_files(
+    spark: SparkSession, train_csv: str, test_csv: str, output: str, quarantine: str | None = None
+) -> DataFrame:
+    """The same job over the two CSV files as delivered, without their malformed rows."""
+    train, test = read_passengers(spark, train_csv, test_csv, "csv", quarantine)
     return survival_cv(train, test, output=output)
 
 

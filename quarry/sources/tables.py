@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import table_path
+from quarry.session import run_dir, table_path
+from quarry.sources.sinks import write_table
 
 # Declared schema of the passenger training file; the scoring file has the same columns
 # without Survived.  PassengerId is 64-bit because ids exceed the 32-bit range.
@@ -50,17 +52,43 @@ def integer_range(spark: SparkSession, lo: int, hi: int, partitions: int | None
     return spark.range(lo, hi + 1, numPartitions=partitions).withColumnRenamed("id", "value")
 
 
-def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with a declared schema; CSV files are expected to carry a header line."""
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
-
-
-def read_passengers(spark: SparkSession, train_path: str, test_path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
-    """Passenger training and scoring tables with their declared schemas."""
-    return (
-        read_with_schema(spark, train_path, PASSENGER_TRAIN_SCHEMA, fmt),
-        read_with_schema(spark, test_path, PASSENGER_TEST_SCHEMA, fmt),
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, quarantine: str, multi_line: bool = True) -> DataFrame:
+    """Well-formed rows of headered CSV files; the others go to the new table ``quarantine``.
+
+    A row is malformed if its number of fields differs from the schema's or a value doesn't fit its column's
+    type.  The quarantine holds its raw text (``raw``) and, as JSON, what could be read of it (``fields``).
+    Values are taken as written: outer spaces stay, quotes are doubled inside quotes, and an empty field is
+    null while ``""`` is the empty string.  With ``multi_line``, quoted values can hold line breaks and a
+    file is read by one task; without, large files are split.
+    """
+    raw = "_malformed"
+    rows = (
+        spark.read.schema(T.StructType([*schema.fields, T.StructField(raw, T.StringType())]))
+        .options(header=True, multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord=raw, escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+        # Spark's reader puts the null value where a field is empty; only a value of its own keeps "" apart
+        .options(nullValue="\0", emptyValue="")
+        .csv(path)
     )
+    # Null for good rows.  Spark checks only the columns that are asked for, so the condition asks for all.
+    fault = F.concat(raw, F.hash(*schema.names).cast("string"))
+    bad = rows.where(fault.isNotNull())
+    write_table(bad.select(F.col(raw).alias("raw"), F.to_json(F.struct(*schema.names)).alias("fields")), quarantine)
+    return rows.where(fault.isNull()).drop(raw)
+
+
+def read_passengers(
+    spark: SparkSession, train_path: str, test_path: str, fmt: str = "parquet", quarantine: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Passenger training and scoring tables with their declared schemas.
+
+    Malformed rows of CSV files go to ``train`` and ``test`` under the folder ``quarantine``; without it, a new
+    folder in the session's shared one.
+    """
+    files = {"train": (train_path, PASSENGER_TRAIN_SCHEMA), "test": (test_path, PASSENGER_TEST_SCHEMA)}
+    if fmt != "csv":
+        train, test = (spark.read.schema(schema).format(fmt).load(path) for path, schema in files.values())
+        return train, test
+    folder = quarantine or run_dir(spark, "passenger_quarantine")
+    train, test = (read_csv(spark, path, schema, f"{folder}/{name}") for name, (path, schema) in files.items())
+    return train, test
