@@ -6,13 +6,16 @@ changes nothing, and a job stopped between (or inside) batches resumes where it
 Every write a batch makes goes to a location named by that batch and is an overwrite, so
 a batch interrupted halfway is simply redone.
 
-The tables are plain Parquet folders; where a transactional table format with MERGE is
-available, the same steps map onto its ``MERGE INTO``.
+Line ids are kept in bucketed tables.  A batch is joined with all earlier ids where these lie, so each
+merge shuffles and writes only its own day; of the history it reads the ids.  Where a transactional
+table format with MERGE is available, the same steps map onto its ``MERGE INTO``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +23,12 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.aggregate import dedupe_by_key
 from quarry.plans.access_logs import read_lines, rollup_keys, sum_requests
-from quarry.session import run_dir
+from quarry.session import checkpointed, run_dir
 
 LINE_COLUMNS = ["line_id", "source_host", "received_at", "line"]
 ROLLUP_KEYS = ["ip", "user", "request"]
+# Choose more for a larger history: a bucket of it is one task of each merge.
+BUCKETS = 16
 
 
 def batch_day(received_at: str = "received_at") -> F.Column:
@@ -58,97 +63,85 @@ def _record(spark: SparkSession, log: str, batch: str, seq: int) -> None:
     spark.createDataFrame([(batch, seq)], "batch string, seq bigint").coalesce(1).write.mode("append").json(log)
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def bucketed_table(spark: SparkSession, path: str, columns: str, keys: str, buckets: int, days: Iterable[str] = ()) -> str:
+    """Name of the table kept at ``path``, made on first use: a partition per merged day, dealt to ``buckets`` by ``keys``.
 
+    The files outlive the session; a new one finds those of ``days`` by their path.  ``buckets`` must stay the same.
+    """
+    name = f"merged_{hashlib.md5(path.encode()).hexdigest()}"
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, merged_day STRING) USING parquet PARTITIONED BY (merged_day) "
+        f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    if days:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (merged_day = '{day}')" for day in days))
+    return name
 
-def merge_lines_batch(spark: SparkSession, batch: DataFrame, target: str, day: str) -> None:
-    """Insert the batch's line ids not yet in ``target``; known ids keep their row.
 
-    New rows land in the target's ``merged_day=<day>`` partition (overwritten, so a redo is
-    clean).  Only the ``line_id`` column of the other partitions is read for the anti-join.
-    """
-    rows = dedupe_by_key(batch.select(*LINE_COLUMNS), "line_id")
-    existing = _read_optional(spark, target)
-    if existing is not None:
-        known = existing.where(F.col("merged_day") != day).select("line_id")
-        rows = rows.join(known, "line_id", "left_anti")
-    rows.write.mode("overwrite").parquet(f"{target}/merged_day={day}")
+def replace_day(rows: DataFrame, table: str, day: str, keys: str, buckets: int) -> None:
+    """Write ``rows`` as the partition of ``day``, in place of what an interrupted merge may have left there."""
+    dealt = rows.repartition(buckets, *keys.split(", "))  # as the table is, so each bucket gets one file
+    dealt.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (merged_day = '{day}') SELECT * FROM {{rows}}", rows=dealt)
+
 
+def unseen(batch: DataFrame, table: str, day: str) -> DataFrame:
+    """Rows of ``batch`` whose line id no other day of ``table`` holds."""
+    known = batch.sparkSession.table(table).where(F.col("merged_day") != day).select("line_id")
+    return batch.join(known.hint("merge"), "line_id", "left_anti")
 
-def dedup_merge(spark: SparkSession, lines: DataFrame, target: str, days: list | None = None) -> DataFrame:
+
+def unseen_copy(batch: DataFrame, table: str, day: str) -> DataFrame:
+    """The same rows in the shared folder, since Spark doesn't overwrite part of a table that it still reads."""
+    return checkpointed(unseen(batch, table, day))
+
+
+def dedup_merge(spark: SparkSession, lines: DataFrame, target: str, days: list | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Upsert ``lines`` day by day into ``target`` keyed by ``line_id``; returns the target.
 
-    ``days`` limits the run to some batches (in the given order); by default every day
-    present is merged in order.
+    Known ids keep their row.  ``days`` limits the run to some batches (in the given order); by default every
+    day present is merged in order.
     """
     log = f"{target}/_batches"
     done = _read_log(spark, log)
+    columns = "line_id BIGINT, source_host STRING, received_at TIMESTAMP, line STRING"
+    table = bucketed_table(spark, f"{target}/lines", columns, "line_id", buckets, done)
     for day in days if days is not None else batch_days(lines):
         key = str(day)
         if key in done:
             continue
-        batch = lines.where(arrived_on(day))
-        merge_lines_batch(spark, batch, target, key)
-        seq = len(done) + 1
-        _record(spark, log, key, seq)
-        done[key] = seq
-    return read_merged_lines(spark, target)
-
-
-def read_merged_lines(spark: SparkSession, target: str) -> DataFrame:
-    df = _read_optional(spark, target)
-    if df is None:
-        return spark.createDataFrame([], "line_id bigint, source_host string, received_at timestamp, line string")
-    return df.select(*LINE_COLUMNS)
+        batch = dedupe_by_key(lines.where(arrived_on(day)).select(*LINE_COLUMNS), "line_id")
+        replace_day(unseen_copy(batch, table, key), table, key, "line_id", buckets)
+        done[key] = len(done) + 1
+        _record(spark, log, key, done[key])
+    return spark.table(table).where(F.col("merged_day").isin(*done)).select(*LINE_COLUMNS)
 
 
-def rollup_merge(spark: SparkSession, lines: DataFrame, target: str, days: list | None = None) -> DataFrame:
+def rollup_merge(spark: SparkSession, lines: DataFrame, target: str, days: list | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Merge each day's new lines into a persistent roll-up table; returns the current roll-up.
 
-    Per batch: the day's lines are parsed to their roll-up keys and reduced to one row per
-    ``line_id``, ids already counted in an earlier batch are dropped (anti-join against the
-    ``ids`` table, id column only), the remaining lines are rolled up, and the day's aggregates are added to the previous
-    roll-up snapshot by a union and a keyed sum (null keys group together).  The new
-    snapshot, the day's ids and the log entry are then written, in that order.
+    Per batch: the day's lines are parsed to their roll-up keys and reduced to one row per ``line_id``, ids
+    counted on an earlier day are left out, and the rest is rolled up.  The day's ids and sums are added to
+    their tables, then the log entry.  The current roll-up adds the sums of all merged days up; they lie
+    bucketed by their keys, so that needs no shuffle.
     """
     log = f"{target}/_batches"
     done = _read_log(spark, log)
+    ids = bucketed_table(spark, f"{target}/ids", "line_id BIGINT", "line_id", buckets, done)
+    columns = "ip STRING, user STRING, request STRING, requests BIGINT, bytes BIGINT"
+    sums = bucketed_table(spark, f"{target}/rollup", columns, ", ".join(ROLLUP_KEYS), buckets, done)
     for day in days if days is not None else batch_days(lines):
         key = str(day)
         if key in done:
             continue
         batch = dedupe_by_key(rollup_keys(lines.where(arrived_on(day)), keep=["line_id"]), "line_id")
-        seen = _read_optional(spark, f"{target}/ids")
-        if seen is not None:
-            batch = batch.join(seen.where(F.col("merged_day") != key).select("line_id"), "line_id", "left_anti")
-        batch = batch.persist()
-        day_rollup = sum_requests(batch)
-        previous = _latest_rollup(spark, target, done)
-        merged = day_rollup if previous is None else previous.unionByName(day_rollup)
-        merged = merged.groupBy(*ROLLUP_KEYS).agg(
-            F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
-        )
-        seq = len(done) + 1
-        merged.write.mode("overwrite").parquet(f"{target}/rollup/seq={seq}")
-        batch.select("line_id").write.mode("overwrite").parquet(f"{target}/ids/merged_day={key}")
-        batch.unpersist()
-        _record(spark, log, key, seq)
-        done[key] = seq
-    latest = _latest_rollup(spark, target, done)
-    if latest is None:
-        return spark.createDataFrame([], "ip string, user string, request string, requests bigint, bytes bigint")
-    return latest
-
-
-def _latest_rollup(spark: SparkSession, target: str, done: dict[str, int]) -> DataFrame | None:
-    """The roll-up snapshot of the last committed batch (snapshots are numbered by commit order)."""
-    if not done:
-        return None
-    return spark.read.parquet(f"{target}/rollup/seq={max(done.values())}").select(*ROLLUP_KEYS, "requests", "bytes")
+        batch = unseen_copy(batch, ids, key)
+        replace_day(sum_requests(batch), sums, key, ", ".join(ROLLUP_KEYS), buckets)
+        replace_day(batch.select("line_id"), ids, key, "line_id", buckets)
+        done[key] = len(done) + 1
+        _record(spark, log, key, done[key])
+    merged = spark.table(sums).where(F.col("merged_day").isin(*done))
+    return merged.groupBy(*ROLLUP_KEYS).agg(F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes"))
 
 
 # ---------------------------------------------------------------------------------------

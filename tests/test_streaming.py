@@ -143,3 +143,19 @@ def test_mixture_outliers_laws(spark, small_tables):
     valid = dense.valid_points(read_table(spark, small_tables, "dense_points"))
     row = out.agg(F.count("*"), F.avg(F.col("distance") ** 2), F.count_if(F.col("outlier") != (F.col("distance") > 4.74))).first()
     assert row[0] == valid.count() and row[1] <= 6 + 1e-6 and row[2] == 0
+
+
+def test_merge_leaves_the_history_where_it_lies(spark, workdir):
+    table = merges.bucketed_table(spark, f"{workdir}/ids", "line_id BIGINT", "line_id", 8)
+    for day in ("2026-03-01", "2026-03-02"):
+        merges.replace_day(spark.range(1000).toDF("line_id"), table, day, "line_id", 8)
+        merges.replace_day(spark.range(500).toDF("line_id"), table, day, "line_id", 8)  # an interrupted day is replaced
+    new = merges.unseen(spark.range(400, 700).toDF("line_id").distinct(), table, "2026-03-03")
+    assert sorted(r[0] for r in new.collect()) == list(range(500, 700))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    history = plan[plan.index("Scan parquet") - 400 : plan.index("Scan parquet")]
+    assert "Bucketed: true" in plan and "Exchange" not in history.splitlines()[-1] + history.splitlines()[-2]
+    # the same files in another catalogue entry, as after a restart
+    spark.sql(f"DROP TABLE {table}")
+    again = merges.bucketed_table(spark, f"{workdir}/ids", "line_id BIGINT", "line_id", 8, ["2026-03-01", "2026-03-02"])
+    assert spark.table(again).count() == 1000
