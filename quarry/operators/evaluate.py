@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpointed
+from quarry.operators.ordering import running_totals
 
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -35,24 +35,16 @@ def areas_under_roc(df: DataFrame, scores: Sequence[str], label: str) -> DataFra
 
     One row per column: feature, positives, negatives (of the rows where neither is null) and auc, which is
     null without positives or negatives.  It is the share of pairs of a positive and a negative in which the
-    positive has the higher score, so each score needs the number of negatives below it.  Rows are first
-    counted per distinct score; these are dealt out by range, and a running total within each range adds to
-    the negatives of the ranges before it.
+    positive has the higher score, so rows are counted per distinct score, and each score gets the negatives below it.
     """
     hit = F.col(label).cast("double") == 1.0
     entries = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("score")) for c in scores]))
     rows = df.where(F.col(label).isNotNull()).select(hit.alias("hit"), entries.alias("entry")).select("hit", "entry.*").where("score IS NOT NULL")
     counts = rows.groupBy("feature", "score").agg(F.count_if("hit").alias("positives"), F.count_if(~F.col("hit")).alias("negatives"))
-    dealt = checkpointed(counts.repartitionByRange("feature", "score").withColumn("part", F.spark_partition_id()))
-    # a row per range and column
-    ranges = dealt.groupBy("feature", "part").agg(F.sum("negatives").alias("own"))
-    before = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select("feature", "part", F.coalesce(F.sum("own").over(before), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("feature", "part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("earlier") + F.coalesce(F.sum("negatives").over(within), F.lit(0))
+    below = F.col("negatives_upto") - F.col("negatives") / 2
     sums = (
-        dealt.join(ranges, ["feature", "part"])
-        .withColumn("won", F.col("positives") * (below + F.col("negatives") / 2))
+        running_totals(counts, "feature", "score", ["negatives"])
+        .withColumn("won", F.col("positives") * below)
         .groupBy("feature")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), F.sum("won").alias("won"))
     )

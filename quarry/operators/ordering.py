@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
@@ -48,13 +48,28 @@ def sort_by_key(df: DataFrame, key: str, partitions: int = 4, position: str | No
     return tagged.select((start + within + 1).cast("bigint").alias(position), *cols)
 
 
+def running_totals(df: DataFrame, group: str, order: str, values: Sequence[str], suffix: str = "_upto") -> DataFrame:
+    """``df`` with the sums of the ``values`` columns up to each row of its ``group``, in ``order``.
+
+    (``group``, ``order``) must be unique.  Rows are dealt out by range; a running total within each range adds
+    to the totals of the ranges before it, so a group may be larger than a task can sort.
+    """
+    dealt = checkpointed(df.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()))
+    # a row per range and group
+    ranges = dealt.groupBy(group, "_range").agg(*[F.sum(v).alias(v) for v in values])
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = [F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}") for v in values]
+    within = Window.partitionBy(group, "_range").orderBy(order)
+    joined = dealt.join(ranges.select(group, "_range", *earlier), [group, "_range"])
+    totals = {v + suffix: F.col(f"_{v}") + F.sum(v).over(within) for v in values}
+    return joined.withColumns(totals).select(*df.columns, *totals)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``, numbered 1 to ``k`` in column ``rank``.
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by a merge of at most
     ``k`` rows per partition (TakeOrderedAndProject), so nothing but ``k`` rows per task moves.
     """
-    from pyspark.sql import Window
-
     head = df.orderBy(*order).limit(k)
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank), *df.columns)

@@ -304,6 +304,33 @@ def user_retention(raw: DataFrame, anonymous: str = logs.ANONYMOUS_USER) -> Data
     return counts.select("first_day", "days_after", "users", (F.col("users") / total).alias("share"))
 
 
+def error_incidents(raw: DataFrame, factor: int = 2) -> DataFrame:
+    """Unbroken runs of UTC hours in which a server's share of server errors is at least ``factor`` times its overall share.
+
+    Lines are summed per server and hour first; only these sums are put in order.
+    """
+    lines = distinct_parsed(raw, ["source_host", "event_time", "status"], F.col("parsed") & F.col("event_time").isNotNull())
+    hours = lines.groupBy("source_host", _hour_start(F.col("event_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors")
+    )
+    server = Window.partitionBy("source_host")
+    all_errors, all_requests = (F.sum(c).over(server).cast("decimal(18)") for c in ("errors", "requests"))
+    bad = hours.withColumn("bad", (F.col("errors") > 0) & (F.col("errors") * all_requests >= factor * F.col("requests") * all_errors)).where("bad")
+    # hours of one run are as far apart as their numbers
+    run = F.unix_seconds("hour") - 3600 * F.row_number().over(server.orderBy("hour"))
+    return bad.withColumn("run", run).groupBy("source_host", "run").agg(
+        F.min("hour").alias("incident_start"),
+        F.timestamp_seconds(F.unix_seconds(F.max("hour")) + 3600).alias("incident_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+    ).drop("run")
+
+
+def access_log_error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a collecting server answered unusually many requests with server errors."""
+    return error_incidents(read_lines(spark, root))
+
+
 def host_quality(raw: DataFrame) -> DataFrame:
     """Per collecting server: delivered rows, distinct lines, redeliveries and unparsed share.
 
@@ -506,3 +533,13 @@ f AS (SELECT *, min(day) OVER (PARTITION BY "user") AS first_day FROM a),
 c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, count(*) AS users FROM f GROUP BY ALL)
 SELECT first_day, days_after, users, users / sum(users) FILTER (days_after = 0) OVER (PARTITION BY first_day) AS share FROM c
 """
+
+ERROR_INCIDENTS_SQL = f"""
+WITH h AS (SELECT source_host, date_trunc('hour', event_time) AS hour, count(*) AS n, count(*) FILTER (status BETWEEN 500 AND 599) AS e
+           FROM ({PARSED_LINES_SQL}) WHERE parsed AND event_time IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT * FROM h JOIN (SELECT source_host, sum(n) AS ns, sum(e) AS es FROM h GROUP BY 1) USING (source_host) WHERE e > 0 AND e * ns >= 2 * es * n),
+r AS (SELECT *, hour - to_hours(row_number() OVER (PARTITION BY source_host ORDER BY hour)) AS run FROM b)
+SELECT source_host, min(hour) AS incident_start, max(hour) + INTERVAL 1 HOUR AS incident_end,
+       CAST(sum(n) AS BIGINT) AS requests, CAST(sum(e) AS BIGINT) AS errors
+FROM r GROUP BY source_host, run
+"""

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import BLANK_LINE, is_blank, space_tokens, whitespace_tokens
+from quarry.operators.joins import look_up
 from quarry.operators.ordering import top_k
 from quarry.operators.sketches import heavy_hitters
+from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
 
@@ -55,6 +57,32 @@ def hashed_term_counts(df: DataFrame, tokens: Column, keys: list[str], buckets:
     return staged.select(*keys, n.cast("bigint").alias("n_tokens"), index.alias("bucket_index"), count.alias("bucket_count"))
 
 
+def phrases(df: DataFrame, least_occurrences: int = 5, least_lift: int = 10, line: str = "line") -> DataFrame:
+    """Pairs of neighbouring words that stand together at least ``least_lift`` times as often as chance would have it.
+
+    One row per pair with ``least_occurrences`` or more: first_word, second_word, occurrences and lift, the
+    occurrences over those expected from how often each word is first and second in a pair.
+    """
+    tokens = df.select(F.filter(whitespace_tokens(F.col(line)), lambda t: t != "").alias("tokens")).where(F.size("tokens") > 1)
+    before = F.slice("tokens", F.lit(1), F.size("tokens") - 1).alias("first_word")
+    after = F.slice("tokens", F.lit(2), F.size("tokens") - 1).alias("second_word")
+    neighbours = tokens.select(F.inline(F.arrays_zip(before, after)))
+    pairs = checkpointed(neighbours.groupBy("first_word", "second_word").agg(F.count("*").alias("occurrences")))
+    total = pairs.agg(F.sum("occurrences")).first()[0] or 0
+    often = pairs.where(F.col("occurrences") >= least_occurrences)
+    for word in ("first_word", "second_word"):
+        often = look_up(often, pairs.groupBy(F.col(word).alias("_word")).agg(F.sum("occurrences").alias(f"_{word}")), word, "_word")
+    seen, chance = F.lit(total).cast("decimal(19)") * F.col("occurrences"), F.col("_first_word").cast("decimal(17)") * F.col("_second_word")
+    return often.where(seen >= chance * least_lift).select(
+        "first_word", "second_word", "occurrences", (seen.cast("double") / chance.cast("double")).alias("lift")
+    )
+
+
+def corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed phrases of the corpus, as pairs of neighbouring words."""
+    return phrases(read_table(spark, root, "corpus_lines"))
+
+
 def repeated_lines(df: DataFrame, min_docs: int = 2) -> DataFrame:
     """Non-blank lines found verbatim in at least ``min_docs`` documents, with spread and occurrences."""
     kept = df.where(~is_blank(F.col("line")))
@@ -159,3 +187,13 @@ SELECT line, count(DISTINCT doc_id) AS docs, count(*) AS occurrences
 FROM corpus_lines WHERE NOT regexp_matches(line, '{BLANK_LINE}')
 GROUP BY line HAVING count(DISTINCT doc_id) >= 2
 """
+
+CORPUS_PHRASES_SQL = r"""
+WITH t AS (SELECT list_filter(regexp_split_to_array(lower(line), '[ \t\n\x0B\f\r]'), lambda x: x <> '') AS w FROM corpus_lines),
+n AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM t WHERE len(w) > 1),
+c AS (SELECT first_word, second_word, count(*) AS occurrences FROM n GROUP BY ALL),
+s AS (SELECT *, sum(occurrences) OVER () AS total, sum(occurrences) OVER (PARTITION BY first_word) AS f,
+             sum(occurrences) OVER (PARTITION BY second_word) AS s FROM c)
+SELECT first_word, second_word, occurrences, (occurrences * total)::DOUBLE / (f * s) AS lift
+FROM s WHERE occurrences >= 5 AND occurrences * total >= 10 * f * s
+"""

@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from quarry.operators.evaluate import areas_under_roc
 from quarry.plans import passengers as ps
 from quarry.plans import text_classifier as tc
 from quarry.plans.text import side_of
@@ -134,3 +135,22 @@ def test_large_category_stays_a_category(spark):
     assert categories.sizes["Title"] == 40
     attributes = ps.with_nominal_metadata(vectors, categories).schema["vec"].metadata["ml_attr"]["attrs"]
     assert {"idx": 8, "name": "Title", "num_vals": 40} in attributes["nominal"]
+
+
+def test_tuned_text_classifier_on_held_out_texts(spark, data_root):
+    texts = read_table(spark, f"{data_root}/sf0.1", "text_train").withColumn("side", side_of(["id"], 0.7, 5))
+    model, settings = tc.tune(texts.where("side = 'first'").drop("side"))
+    assert len(settings) == len(model.avgMetrics) == 6
+    scored = tc.score(model.bestModel, texts.where("side = 'second'").select("id", "text"), keep_text=True)
+    assert scored.where(F.abs(F.aggregate("probability", F.lit(0.0), lambda a, x: a + x) - 1) > 1e-9).count() == 0
+    judged = scored.join(texts.select("id", "label"), "id").select(F.col("probability")[1].alias("score"), "label")
+    assert areas_under_roc(judged, ["score"], "label").first()["auc"] > 0.8
+
+
+def test_tuned_passenger_forest_beats_the_majority_on_held_out_passengers(spark, data_root):
+    people = read_table(spark, f"{data_root}/sf0.1", "passenger_train").distinct().withColumn("side", side_of(["PassengerId"], 0.7, 5))
+    known, hidden = (people.where(F.col("side") == side).drop("side") for side in ("first", "second"))
+    predicted = ps.survival_cv(known, hidden.drop("Survived"), folds=2, max_bins=(28,), max_depth=(4, 6), impurity=("gini",))
+    truth = hidden.select("PassengerId", F.col("Survived").alias("truth"))
+    hits = predicted.join(truth, "PassengerId").agg(F.avg((F.col("Survived") == F.col("truth").cast("string")).cast("int")), F.avg("truth")).first()
+    assert hits[0] > max(hits[1], 1 - hits[1]) + 0.03

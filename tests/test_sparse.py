@@ -179,3 +179,20 @@ def test_naive_bayes_shares_a_feature_of_every_line_out(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_feature_totals_equal_a_loop_over_the_lines(spark, odd):
+    want = {}
+    for r in read_table(spark, odd, "sparse_train").collect():
+        label, indices, values = brute_parse(r["line"]) or (0, [], [])
+        for i, v in zip(indices, values):
+            if v:
+                n, total, ones, own = want.get(i, (0, 0.0, 0, 0.0))
+                want[i] = n + 1, total + v, ones + (label == 1), own + v * (label == 1)
+    assert {r[0]: tuple(r)[1:] for r in sparse.sparse_feature_totals(spark, odd).collect()} == want  # whole numbers add up exactly
+
+
+def test_saved_classifiers_beat_the_majority(spark, small_tables):
+    rows = {r["classifier"]: r for r in sparse.sparse_classifier_comparison(spark, small_tables).collect()}
+    assert set(rows) == {"majority", "naive_bayes", "forest"} and sum(r["best"] for r in rows.values()) == 1
+    assert min(rows["naive_bayes"]["accuracy"], rows["forest"]["accuracy"]) > rows["majority"]["accuracy"]
