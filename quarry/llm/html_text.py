@@ -13,7 +13,7 @@ from quarry.llm.html_blocks import Block, leaf_blocks
 from quarry.llm.labelled_pages import MAIN, labelled_pages
 from quarry.sources.tables import read_table
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 800
 KEPT_PATHS = 50_000
 
 

@@ -42,12 +42,15 @@ AFTER = (
     ("<section id='comments'>{}</section>", "talk"),
     ("<div class='comments'>{}</div>", "talk"),
     ("<ol class='comment-list'>{}</ol>", "talk"),
+    ("<form>{}</form>", "text"),
     ("<form class='newsletter subscribe'>{}</form>", "text"),
     ("<div class='ad promo'>{}</div>", "text"),
     ("<div class='share social'><ul>{}</ul></div>", "links"),
     ("<footer>{}</footer>", "text"),
     ("<div id='footer' class='copyright'>{}</div>", "text"),
 )
+# Frames that also stand between the paragraphs of an article.
+WITHIN = tuple(frame for frame in BEFORE + AFTER if "header" not in frame[0])
 
 
 class Writer:
@@ -90,6 +93,9 @@ class Writer:
                 out.append(f"<table><tr><td>{text}</td><td>{MAIN}{self.words(1, 3)}</td></tr></table>")
             else:
                 out.append(f"<{kind}>{text}</{kind}>")
+            if r.random() < 0.15:
+                frame, inside = r.choice(WITHIN)
+                out.append(frame.format(self.surrounding(inside)))
         return "\n".join(out)
 
     def page(self) -> str:
@@ -97,6 +103,11 @@ class Writer:
         before = [frame.format(self.surrounding(kind)) for frame, kind in r.sample(BEFORE, r.randint(0, 4))]
         after = [frame.format(self.surrounding(kind)) for frame, kind in r.sample(AFTER, r.randint(0, 4))]
         inside = r.choice(MAIN_FRAMES).format(self.main_text())
+        if r.random() < 0.15:  # a table lays the page out, with the menu in its first cell
+            plain = "<br>".join(f"<a href='/x'>{self.words(1, 4)}</a>" for _ in range(r.randint(2, 8)))
+            menu = r.choice((f"<ul>{self.links()}</ul>", plain))
+            text = self.main_text() if r.random() < 0.5 else inside
+            inside = f"<table><tr><td>{menu}</td><td>{text}</td></tr></table>"
         return f"<html><body>{''.join(before)}{inside}{''.join(after)}</body></html>"
 
 

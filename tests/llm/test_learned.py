@@ -1,5 +1,8 @@
+import itertools
 import random
 
+import pytest
+
 from quarry.llm.html_blocks import leaf_blocks
 from quarry.llm.html_text import Extractor, page_model
 from quarry.llm.labelled_pages import MAIN, labelled_pages
@@ -16,6 +19,46 @@ def test_pages_not_seen_in_training():
     assert right >= 95
 
 
+# Made-up pages: what is not the article stands between its paragraphs, markup is damaged, or a table lays the page out.
+FIRST, SECOND = "Main text runs here for a good while. It has more than one sentence.", "And the story goes on after that, in a calm way."
+FRAME = "<html><body><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>{}<footer><p>All rights reserved.</p></footer></body></html>"
+
+
+@pytest.mark.parametrize(
+    "between",
+    [
+        "<div class='ad'>Buy our shoes today.</div>", "<aside><p>Did you know this fact?</p></aside>", "<footer><p>Posted in news.</p></footer>",
+        "<form><p>Sign up for our letter.</p></form>", "<div class='cookie notice'>We use cookies here.</div>", "<!-->", "<!-- a --!>", "<img alt=5\">",
+    ],
+)
+def test_article_without_what_stands_in_it(between):
+    page = FRAME.format(f"<article><p>{FIRST}</p>{between}<p>{SECOND}</p></article>")
+    assert Extractor(page_model()).main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("tag", ["<p class=lead\">", "<p title=it's>", "<p title = 'a > b'>"])
+def test_stray_quotation_marks_hide_nothing(tag):
+    assert Extractor(page_model()).main_text(FRAME.format(f"<article>{tag}{FIRST}</p><p>{SECOND}</p></article>")) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("menu", ["<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul>", "<a href=/>Home</a><br><a href=/n>News of today</a>"])
+def test_table_layout(menu):
+    page = f"<html><body><table><tr><td>{menu}</td><td><p>{FIRST}</p><p>{SECOND}</p></td></tr></table></body></html>"
+    assert Extractor(page_model()).main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+def test_best_labels_equal_those_of_all_sequences():
+    chance = random.Random(2)
+    model = page_model()
+    for n in range(1, 9):
+        scores = [chance.uniform(-4, 4) for _ in range(n)]
+
+        def total(labels):
+            return sum(s for s, label in zip(scores, labels) if label) + sum(model.steps[a][b] for a, b in zip(labels, labels[1:]))
+
+        assert total(model.decode(scores)) == pytest.approx(max(map(total, itertools.product((0, 1), repeat=n))))
+
+
 def test_broken_and_odd_pages():
     extractor = Extractor(page_model())
     assert extractor.main_text("") == ""
