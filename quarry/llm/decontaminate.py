@@ -3,7 +3,7 @@
 Every run of ``window`` consecutive item words becomes a pattern of one Aho-Corasick automaton;
 each document is normalised and scanned once, and hits are mapped back to the original text.
 Test sets are small next to a corpus. They are cut into parts of at most ``part_bytes`` of
-text, one automaton each, so what travels to the workers stays bounded for any test set.
+text, one automaton each; the text of all parts travels to the workers.
 """
 
 from __future__ import annotations
