@@ -1,8 +1,11 @@
 import re
+from pathlib import Path
 
 import numpy as np
+import pytest
 
 from quarry.llm.decontaminate import drop_contaminated, scan_documents
+from quarry.llm.licence_texts import TEMPLATES
 from quarry.llm.licenses import scan_licences
 from quarry.llm.vector_search import nearest
 
@@ -47,6 +50,39 @@ def test_licence_places_equal_a_plain_search(documents):
     assert scan_licences(table.limit(0)).count() == 0
 
 
+def test_licence_texts_are_recognised_also_with_changed_words(documents):
+    rows = []
+    for t in TEMPLATES:
+        words = t.text.split()
+        middle = len(words) // 2
+        changed = [*words[:middle], "really", *words[middle:]]  # a word put in, in the middle
+        rows += [(t.label, "A file. " * 40 + t.text.upper() + " The end."), (t.label, " * ".join(changed))]
+    chance = np.random.default_rng(1)
+    shuffled = [" ".join(chance.permutation(t.text.split())) for t in TEMPLATES]
+    table = documents(rows + [(None, text) for text in shuffled], "label string, text string")
+    names = {"gpl", "lgpl", "agpl", "mpl"}
+    found = [(r["label"], set(r["licences"]["labels"]) - names, r["licences"]["score"]) for r in scan_licences(table).collect()]
+    assert len({t.label for t in TEMPLATES}) > 20
+    assert [f for f in found if f[0] and (f[1] != {f[0]} or f[2] != 1)] == []
+    assert [f for f in found if not f[0] and f[1]] == []
+
+
+FULL_TEXTS = Path("/usr/share/common-licenses")  # on Debian systems
+
+
+@pytest.mark.skipif(not FULL_TEXTS.exists(), reason="no licence texts on this system")
+def test_full_licence_texts_are_recognised(documents):
+    labels = {
+        "Apache-2.0": "apache-2", "Artistic": "artistic-1.0", "BSD": "bsd-3-clause", "CC0-1.0": "cc0-1.0", "GFDL-1.2": "gfdl-1.2",
+        "GFDL-1.3": "gfdl-1.3", "GPL-1": "gpl-1", "GPL-2": "gpl-2", "GPL-3": "gpl-3", "LGPL-2": "lgpl-2", "LGPL-2.1": "lgpl-2.1",
+        "LGPL-3": "lgpl-3", "MPL-1.1": "mpl-1.1", "MPL-2.0": "mpl-2.0",
+    }
+    rows = [(label, (FULL_TEXTS / name).read_text()) for name, label in labels.items() if (FULL_TEXTS / name).exists()]
+    names = {"gpl", "lgpl", "agpl", "mpl", "cc-by-sa"}
+    found = scan_licences(documents(rows, "label string, text string")).collect()
+    assert {r["label"]: set(r["licences"]["labels"]) - names for r in found} == {label: {label} for label, _ in rows}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     chance = np.random.default_rng(4)
     points = chance.normal(size=(300, 8)).round(2)
