@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
+from quarry.operators.ordering import sort_by_key
 from quarry.sources.tables import read_table
 
 BUCKETS = (10, 100, 1000)
@@ -90,6 +91,37 @@ def text_logistic_fit_score(spark: SparkSession, root: str) -> DataFrame:
     return score(model, read_table(spark, root, "text_score"))
 
 
+def label_review(train: DataFrame, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """Labelled texts, the most doubtful label first, each judged by a classifier that never saw the text.
+
+    Texts are dealt to parts 0 and 1 by a hash of their tokens, so that equal ones share a part, and each part is scored by
+    a model of the other.  Columns: id, label, part, probability (of label 1) and review_rank, which ascends
+    with the probability of the text's own label, then with id.  Null texts count as empty.  Where the other part is
+    empty, the probability is 0.5.
+    """
+    tokens = whitespace_tokens(F.coalesce("text", F.lit("")))
+    dealt = train.select("id", "label", "text", F.pmod(F.xxhash64(F.lit(seed), tokens), F.lit(2)).cast("int").alias("part"))
+    filled = {r["part"] for r in dealt.select("part").distinct().collect()}
+
+    def judged(part: int) -> DataFrame:
+        texts = dealt.where(F.col("part") == part)
+        if 1 - part not in filled:
+            return texts.select("id", "label", "part", F.lit(0.5).alias("probability"))
+        model = pipeline()[0].fit(dealt.where(F.col("part") == 1 - part))
+        return model.transform(texts).select("id", "label", "part", vector_to_array("probability")[1].alias("probability"))
+
+    own = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    keyed = judged(0).unionByName(judged(1)).withColumn("doubt", F.struct(own.alias("own"), "id"))
+    partitions = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = sort_by_key(keyed, "doubt", partitions, "review_rank")
+    return ranked.select("id", "label", "part", "probability", "review_rank")
+
+
+def text_label_review(spark: SparkSession, root: str) -> DataFrame:
+    """Training texts by how doubtful their label is."""
+    return label_review(read_table(spark, root, "text_train"))
+
+
 def token_label_counts(train: DataFrame) -> DataFrame:
     """Per non-empty token: positive and negative training texts containing it (once per text)."""
     toks = train.select("label", F.explode(F.array_distinct(whitespace_tokens(F.col("text")))).alias("token")).where(F.col("token") != "")

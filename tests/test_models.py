@@ -154,3 +154,23 @@ def test_tuned_passenger_forest_beats_the_majority_on_held_out_passengers(spark,
     truth = hidden.select("PassengerId", F.col("Survived").alias("truth"))
     hits = predicted.join(truth, "PassengerId").agg(F.avg((F.col("Survived") == F.col("truth").cast("string")).cast("int")), F.avg("truth")).first()
     assert hits[0] > max(hits[1], 1 - hits[1]) + 0.03
+
+
+def test_label_review_finds_swapped_labels(spark, data_root):
+    texts = read_table(spark, f"{data_root}/sf0.1", "text_train")
+    swapped = F.pmod(F.xxhash64("id"), F.lit(20)) == 0  # made up for the test: one label in twenty is wrong
+    reviewed = tc.label_review(texts.withColumn("label", F.when(swapped, 1 - F.col("label")).otherwise(F.col("label")))).toPandas()
+    own = reviewed.probability.where(reviewed.label == 1, 1 - reviewed.probability)
+    order = reviewed.assign(own=own).sort_values(["own", "id"])
+    assert order.review_rank.tolist() == list(range(1, texts.count() + 1))
+    wrong = {r["id"] for r in texts.where(swapped).collect()}
+    first = order.id.head(len(wrong)).isin(wrong).mean()
+    assert first > 4 * len(wrong) / len(reviewed)
+    assert 0.4 < reviewed.part.mean() < 0.6
+
+
+def test_label_review_of_few_texts(spark):
+    rows = [(1, 1.0, "Good  day"), (2, 0.0, "good  DAY"), (3, 1.0, "good  day")]
+    texts = spark.createDataFrame(rows, "id bigint, label double, text string")
+    assert [(r["id"], r["probability"], r["review_rank"]) for r in tc.label_review(texts).collect()] == [(1, 0.5, 1), (2, 0.5, 2), (3, 0.5, 3)]
+    assert tc.label_review(texts.limit(0)).count() == 0
