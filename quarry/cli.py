@@ -13,12 +13,39 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans import access_logs, dense, documents, keyed, merges, passengers, regression, sparse, text, text_classifier
+from quarry.plans import (
+    access_logs,
+    dense,
+    documents,
+    keyed,
+    merges,
+    passenger_groups,
+    passengers,
+    regression,
+    sparse,
+    text,
+    text_classifier,
+    traffic_forecast,
+)
 from quarry.sources.sinks import write_table
 from quarry.streaming import jobs as streams
 
 # Jobs runnable over a folder of Parquet tables (``run <job> --root``).
-MODULES = (access_logs, dense, documents, keyed, merges, passengers, regression, sparse, text, text_classifier, streams)
+MODULES = (
+    access_logs,
+    dense,
+    documents,
+    keyed,
+    merges,
+    passenger_groups,
+    passengers,
+    regression,
+    sparse,
+    text,
+    text_classifier,
+    traffic_forecast,
+    streams,
+)
 
 
 def _is_job(name: str, member: object) -> bool:
