@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import space_tokens, whitespace_tokens
 from quarry.plans import text
+from quarry.plans.text_classifier import token_label_counts
 from quarry.sources.tables import read_table
 
 
@@ -93,3 +94,9 @@ def test_distinct_words_within_two_percent(spark, data_root, dataset):
     exact = text.weighted_word_count(spark, root).count()
     est = text.distinct_words_approx(spark, root).first()["distinct_words"]
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_token_label_counts(spark):
+    rows = [(1, 1.0, "Good good\tday"), (2, 0.0, "good  night "), (3, 0.0, None), (4, 1.0, ""), (5, 1.0, "DAY")]
+    counts = token_label_counts(spark.createDataFrame(rows, "id bigint, label double, text string"))
+    assert sorted(map(tuple, counts.collect())) == [("day", 2, 0), ("good", 1, 1), ("night", 0, 1)]
