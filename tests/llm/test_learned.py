@@ -97,6 +97,24 @@ def test_one_edit_is_found():
     assert found == [(0, 0), (0, 1), (0, 1), (0, 1), None, (1, 0), None]
 
 
+def test_finds_equal_plain_edit_distance():
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    words = ["".join(w) for n in range(3, 7) for w in itertools.product("ab", repeat=n)]
+    terms = tuple(words[5::9])
+    trie = FuzzyTrie(terms)
+    for word in words:
+        near = [(edits(word, t), n) for n, t in enumerate(terms)]
+        best = min((e for e in near if e[0] == 0 or e[0] == 1 and len(terms[e[1]]) >= 5), default=None)
+        assert trie[word] == (best and (best[1], best[0])), word
+
+
 def test_an_accent_is_one_edit():
     trie = FuzzyTrie(("blockhead", "crétin"))  # a made-up word list
     texts = ["cretin", "CRÉTIN", "cre\u0301tin", "crétîn", "crtin", "blóckhead", "blockheadé", "“Blockhead”", "crètîn"]

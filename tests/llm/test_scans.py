@@ -4,6 +4,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from quarry.llm import vector_search
 from quarry.llm.decontaminate import drop_contaminated, scan_documents
 from quarry.llm.licence_texts import TEMPLATES
 from quarry.llm.licenses import scan_licences
@@ -83,7 +84,11 @@ def test_full_licence_texts_are_recognised(documents):
     assert {r["label"]: set(r["licences"]["labels"]) - names for r in found} == {label: {label} for label, _ in rows}
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("blocks", [None, (2, 37)])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, blocks):
+    if blocks:
+        monkeypatch.setattr(vector_search, "QUERY_BLOCK", blocks[0])
+        monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", blocks[1])
     chance = np.random.default_rng(4)
     points = chance.normal(size=(300, 8)).round(2)
     points[50:90] = points[50]  # ties
