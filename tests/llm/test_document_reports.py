@@ -81,7 +81,7 @@ def test_contamination(spark, tables):
 
 def test_licence_names(spark, tables):
     root, rows, _ = tables
-    phrases = {"the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     expected = {}
     for doc_id, text in rows:
         words = ASCII_WORD.findall(lowered(text))

@@ -40,7 +40,7 @@ def test_licence_places_equal_a_plain_search(documents):
         None,
     ]
     table = documents(list(enumerate(texts)), "doc_id bigint, text string")
-    phrases = ("the mit license", "apache license version 2", "cc by nc")
+    phrases = ("under the mit license", "apache license version 2", "cc by nc")
     for row in scan_licences(table).collect():
         lowered = re.sub("[A-Z]", lambda m: m[0].lower(), row["text"] or "")
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
@@ -51,6 +51,12 @@ def test_licence_places_equal_a_plain_search(documents):
     assert scan_licences(table.limit(0)).count() == 0
 
 
+def test_only_text_under_the_mit_license_has_a_place(documents):
+    texts = ["Released under the MIT License.", "The MIT License is short."]
+    found = [r["licences"] for r in scan_licences(documents(list(enumerate(texts)))).orderBy("doc_id").collect()]
+    assert [(f["places"], f["named_labels"], f["labels"]) for f in found] == [([1], ["mit"], ["mit"]), ([], [], ["mit"])]
+
+
 def test_licence_texts_are_recognised_also_with_changed_words(documents):
     rows = []
     for t in TEMPLATES:
