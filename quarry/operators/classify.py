@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -63,6 +65,23 @@ def used_features(lines: DataFrame, most: int = 1 << 20) -> list[int]:
     return sorted(r["i"] - 1 for r in found)
 
 
+# Trees hold a bin number for each feature of each row; a task reads no more of them than this at once.
+BINS_PER_TASK = 1 << 23
+
+
+def spread_for_trees(rows: DataFrame, features: int) -> DataFrame:
+    """``rows`` in partitions that are small enough for trees over so many features; as they are if they already fit.
+
+    Sparse rows take little room, so a file split can hold a lot of them; their bins take far more.
+    ``rows`` should be persisted, since they are counted first.
+    """
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    most, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if (most or 0) * features <= BINS_PER_TASK:
+        return rows
+    return rows.repartition(math.ceil(total * features / BINS_PER_TASK))
+
+
 def fit_forest(
     train: DataFrame,
     num_trees: int,

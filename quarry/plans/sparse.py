@@ -118,7 +118,8 @@ def fit_forest(train: DataFrame, num_trees: int = 3, max_depth: int = 10, seed:
         raise ValueError(f"forests tell at most {MOST_CLASSES} labels apart")
     features = classify.used_features(tr) or [0]
     to_index = F.create_map(*[F.lit(x) for i, v in enumerate(labels) for x in (float(v), float(i))])
-    vectors = sliced_vectors(tr, features, to_index[F.col("label")].alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = classify.spread_for_trees(tr, len(features))
+    vectors = sliced_vectors(spread, features, to_index[F.col("label")].alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     model = classify.fit_forest(vectors, num_trees, max_depth, 32, "gini", "sqrt", seed)
     vectors.unpersist()
     tr.unpersist()

@@ -144,6 +144,20 @@ def test_sparse_vectors_hold_only_their_entries(spark):
     assert got == [Vectors.sparse(4, [0, 2], [2.0, 0.1]), Vectors.sparse(4, []), Vectors.sparse(4, [])]
 
 
+def test_forest_tasks_read_a_bounded_number_of_bins(spark, monkeypatch):
+    fit, sizes = classify.fit_forest, []
+
+    def seen(rows, *settings):
+        sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(rows, *settings)
+
+    monkeypatch.setattr(classify, "fit_forest", seen)
+    monkeypatch.setattr(classify, "BINS_PER_TASK", 1000, raising=False)
+    lines = [(i, f"{i % 2} {1 + i % 10}:1 11:{i}") for i in range(900)]
+    sparse.fit_forest(spark.createDataFrame(lines, "line_id bigint, line string").coalesce(1))
+    assert sum(sizes) == 900 and max(sizes) * 11 <= 1000
+
+
 def test_forest_takes_a_very_wide_line(spark):
     # Made-up lines: feature 2 gives the label away, and one line uses an index far beyond the others.
     lines = [(i, f"{i % 2} 1:{i % 7} {2 + i % 2}:1") for i in range(10000)] + [(10000, "1 3:1 1000000:5")]
