@@ -158,6 +158,23 @@ def test_forest_tasks_read_a_bounded_number_of_bins(spark, monkeypatch):
     assert sum(sizes) == 900 and max(sizes) * 11 <= 1000
 
 
+@pytest.mark.parametrize("job", [sparse.forest_vote_comparison])
+def test_jobs_with_forests_deal_long_tables_out(spark, monkeypatch, workdir, job):
+    fit, sizes = classify.RandomForestClassifier.fit, []
+
+    def seen(trees, rows):
+        sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(trees, rows)
+
+    monkeypatch.setattr(classify.RandomForestClassifier, "fit", seen)
+    monkeypatch.setattr(classify, "BINS_PER_TASK", 3000, raising=False)
+    lines = spark.createDataFrame([(i, f"{i % 2} {1 + i % 10}:1 11:{i}") for i in range(900)], "line_id bigint, line string")
+    for table in ("sparse_train", "sparse_score"):
+        lines.coalesce(1).write.parquet(f"{workdir}/{table}.parquet")
+    assert job(spark, workdir).count() > 0
+    assert sum(sizes) == 900 and max(sizes) * 11 <= 3000
+
+
 def test_forest_takes_a_very_wide_line(spark):
     # Made-up lines: feature 2 gives the label away, and one line uses an index far beyond the others.
     lines = [(i, f"{i % 2} 1:{i % 7} {2 + i % 2}:1") for i in range(10000)] + [(10000, "1 3:1 1000000:5")]
