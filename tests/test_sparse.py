@@ -158,7 +158,7 @@ def test_forest_tasks_read_a_bounded_number_of_bins(spark, monkeypatch):
     assert sum(sizes) == 900 and max(sizes) * 11 <= 1000
 
 
-@pytest.mark.parametrize("job", [sparse.forest_vote_comparison])
+@pytest.mark.parametrize("job", [sparse.forest_vote_comparison, sparse.sparse_classifier_comparison])
 def test_jobs_with_forests_deal_long_tables_out(spark, monkeypatch, workdir, job):
     fit, sizes = classify.RandomForestClassifier.fit, []
 
